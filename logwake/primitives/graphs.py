@@ -38,7 +38,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
                 F.sum(F.when(is_sink, score).otherwise(0.0)),
                 F.max(F.abs(score / F.col("before") - 1)),
             ).first()
-    return scores.select("node", (score / total).alias("score"))
+    return scores.select("node", F.try_divide(score, F.lit(total)).alias("score"))
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:

@@ -50,8 +50,9 @@ def with_neighbours(
     reach = max(abs(offset) for offset in offsets.values())
     window = Window.partitionBy(*keys, "_chunk").orderBy(*EVENT_ORDER)
     before, after = (F.lead("second", offset).over(window) for offset in (-reach, reach))
+    # The struct tells a neighbour whose value is null from one that has not been found yet.
     found = {
-        name: F.coalesce(name, F.lead(column, offset).over(window))
+        name: F.coalesce(name, F.lead(F.struct(column), offset).over(window))
         for name, offset in offsets.items()
     }
 
@@ -65,7 +66,7 @@ def with_neighbours(
     by_hour = look_around(first_pass.where(unsettled), hour_chunk())
     # Rows settled within their hour stay there, so only the edges of the hours meet in one task.
     overall = look_around(by_hour, F.when(~F.col("_at_edge"), hour_chunk()))
-    columns = [*events.columns, *offsets]
+    columns = [*events.columns, *(F.col(name)[column].alias(name) for name in offsets)]
     return first_pass.where(~unsettled).select(columns).unionByName(overall.select(columns))
 
 
