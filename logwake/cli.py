@@ -12,6 +12,7 @@ from logwake.jobs import daily_summary, date_store, feed_merge, file_loader, hos
 from logwake.plans.catalog import all_queries
 from logwake.session import build_session
 from logwake.sources.feed import read_feed
+from logwake.sources.store import Store
 from logwake.sources.tables import SCHEMAS
 from logwake.streaming import (
     daily_hosts,
@@ -98,7 +99,14 @@ def _stream(args: argparse.Namespace) -> None:
         if not args.site_files:
             raise SystemExit("missing-files needs --site-files")
         tables["site_files"] = spark.read.schema(SCHEMAS["site_files"]).parquet(args.site_files)
-    job.start(read_feed(spark, args.feed), args.folder, args.every, **tables).awaitTermination()
+    feed = read_feed(spark, args.feed, repeats_within=args.repeats_within)
+    job.start(feed, args.folder, args.every, **tables).awaitTermination()
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """Print the folders of a stored table that updates have replaced, for a retention job."""
+    for folder in Store(_session(args), args.folder).superseded():
+        print(folder)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -147,5 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("feed", help="folder in which log_feed files arrive")
     command.add_argument("folder", help="folder for the output and the saved progress")
     command.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    command.add_argument("--repeats-within", help='forget line ids after a time such as "7 days"')
     command.add_argument("--site-files", help="site_files table, for missing-files")
+
+    command = add("superseded", _superseded)
+    command.add_argument("folder", help="folder of the stored table")
     return parser

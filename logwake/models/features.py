@@ -15,7 +15,7 @@ PRIOR_REQUESTS = 3
 
 
 def host_activity(requests: DataFrame) -> DataFrame:
-    """One row of counts per host. Spark computes only the columns that the caller goes on to use."""
+    """One row of counts per host. Spark computes only the columns that the caller uses."""
     path, has_time = F.col("path"), F.isnotnull("time")
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("time"))
     per_path = (

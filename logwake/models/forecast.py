@@ -12,7 +12,8 @@ HISTORY_WEEKS = 8
 
 def hourly_requests(requests: DataFrame) -> DataFrame:
     """The ``requests`` of each ``server`` in the hour that starts at each ``second``."""
-    return timeline(requests).groupBy("server", hour_chunk().alias("second")).agg(measures.requests())
+    hour = hour_chunk().alias("second")
+    return timeline(requests).groupBy("server", hour).agg(measures.requests())
 
 
 def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
@@ -34,7 +35,8 @@ def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
     )
     by_hour = history.groupBy("server", "hour").agg(F.sum("requests").alias("in_hour"))
     forecast = F.coalesce("on_weekday", "on_any_day") * F.col("in_hour") / F.col("in_all_hours")
-    hours = F.sequence(F.lit(start).cast("bigint"), F.lit(start + clock.WEEK - 1), F.lit(clock.HOUR))
+    first_hour = F.lit(start).cast("bigint")
+    hours = F.sequence(first_hour, first_hour + clock.WEEK - 1, F.lit(clock.HOUR))
     return (
         earlier.select("server")
         .distinct()

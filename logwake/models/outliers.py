@@ -25,11 +25,17 @@ class Profile:
     @classmethod
     def fit(cls, hosts: DataFrame, size: int) -> "Profile":
         """Estimate both from one aggregation over ``size`` features."""
-        traits = [f"features[{index}]" for index in range(size)]
-        terms = [*traits, *(f"{a} * {b}" for a in traits for b in traits)]
-        averages = hosts.selectExpr(*(f"coalesce(avg({term}), 0)" for term in terms)).first()
-        mean, products = np.array(averages[:size]), np.reshape(averages[size:], (size, size))
-        return cls(mean, products - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(size))
+        value = F.col("value")
+        products = F.array(*(F.avg(value * F.col("features")[index]) for index in range(size)))
+        moments = (
+            hosts.select("features", F.posexplode("features").alias("index", "value"))
+            .groupBy("index")
+            .agg(F.avg(value), products)
+        )
+        mean, mean_products = np.zeros(size), np.zeros((size, size))
+        for index, *row in moments.collect():
+            mean[index], mean_products[index] = row
+        return cls(mean, mean_products - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(size))
 
     def distance(self) -> Column:
         """A host's Mahalanobis distance from the mean."""

@@ -21,7 +21,7 @@ _WHOLE_SITE = "/"
 
 
 def split_views(requests: DataFrame, test_days: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``host`` and ``page`` viewed before the last ``test_days`` dates, and on them."""
+    """Each ``host`` and ``page`` viewed before the last ``test_days`` dates, and each on them."""
     date = F.col("time").cast("date")
     viewed = checkpoint(
         page_views(requests)
@@ -63,7 +63,7 @@ def recommendation_hits(recommended: DataFrame, test: DataFrame) -> dict[str, in
     return (
         recommended.join(test.select("host").distinct(), "host", "left_semi")
         .join(test.withColumn("is_hit", F.lit(True)), ["host", "page"], "left")
-        .agg(F.count_if(F.col("rank") == 1).alias("returning_hosts"), F.count("is_hit").alias("hits"))
+        .selectExpr("count_if(rank = 1) AS returning_hosts", "count(is_hit) AS hits")
         .first()
         .asDict()
     )
@@ -79,6 +79,5 @@ def _shelved_pages(viewed: DataFrame) -> DataFrame:
     shelved = with_running_totals(
         pages.select("*", _shelves()), ["shelf"], [F.desc("hosts"), "page"], ["place", "hosts"]
     )
-    return materialize(
-        shelved.select("shelf", F.col("running_place").alias("place"), "page", "hosts", "total_hosts")
-    )
+    place = F.col("running_place").alias("place")
+    return materialize(shelved.select("shelf", place, "page", "hosts", "total_hosts"))

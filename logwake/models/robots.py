@@ -30,15 +30,12 @@ def classify_robots(requests: DataFrame, host_labels: DataFrame) -> DataFrame:
     learnt from. Unless those include both robots and people, every score is 0.5.
     """
     held_out = F.col("held_out")
+    split = F.when(held_out, "test").when(~held_out, "train").otherwise("unlabelled")
+    features = array_to_vector(F.array(*behaviour().values()))
     hosts = checkpoint(
         host_activity(requests)
         .join(latest_labels(host_labels), "host", "left")
-        .select(
-            "host",
-            F.when(held_out, "test").when(~held_out, "train").otherwise("unlabelled").alias("split"),
-            "label",
-            array_to_vector(F.array(*behaviour().values())).alias("features"),
-        )
+        .select("host", split.alias("split"), "label", features.alias("features"))
     )
     training = hosts.where("split = 'train'").select("features", F.col("label").cast("double"))
     if training.select("label").distinct().count() < 2:

@@ -10,7 +10,7 @@ from logwake.sources.scratch import checkpoint
 
 
 def host_segments(requests: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each host's totals and its ``segment`` from 0, by k-means on its volume and mix of requests."""
+    """Each host's totals and its ``segment`` from 0, by k-means on its volume and mix."""
     totals = ["host", "requests", "paths", "bytes", "not_found", "page_views"]
     hosts = checkpoint(host_activity(requests).select(totals))
     features = {

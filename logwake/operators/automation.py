@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions import clock, measures, outcomes
+from logwake.primitives.components import connected_components
 from logwake.primitives.filters import where_known
-from logwake.primitives.graphs import connected_components
 from logwake.primitives.sequences import timeline, with_overlap
 from logwake.sources.scratch import checkpoint, materialize
 

@@ -8,6 +8,7 @@ from logwake.functions.text import ascii_lower
 from logwake.operators.not_found import not_found_requests
 from logwake.operators.site_files import file_requests, version_lookup
 from logwake.primitives.filters import computed_once
+from logwake.primitives.joins import skew_join
 from logwake.primitives.sequences import small_chunk, timeline, with_overlap
 from logwake.primitives.similarity import near_matches
 from logwake.sources.scratch import checkpoint, materialize
@@ -58,9 +59,9 @@ def not_found_causes(requests: DataFrame, site_files: DataFrame) -> DataFrame:
     )
     return (
         failures.transform(version_lookup(site_files))
-        .join(materialize(listed), "file", "left")
+        .transform(skew_join, materialize(listed), "file", "left")
         .withColumn("folded", ascii_lower(F.col("file")))
-        .join(materialize(spellings.distinct()), "folded", "left")
+        .transform(skew_join, materialize(spellings.distinct()), "folded", "left")
         .groupBy("file", cause.alias("cause"))
         .agg(F.sum("count").alias("not_found"), measures.unique_hosts())
     )

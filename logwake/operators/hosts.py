@@ -32,7 +32,7 @@ def sample_hosts(requests: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
     A host's fate depends on its name and the seed alone: reruns and new lines never change it.
     """
     draw = F.xxhash64("host", F.lit(seed)) / 2.0**64 + 0.5
-    return where_known(requests, "host").where(draw <= fraction)
+    return where_known(requests.where(draw <= fraction), "host")
 
 
 def traffic_by_domain(requests: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ Parsing and cleaning are projections: they keep every row, work on streams too,
 columns of the lines, such as ``line_id`` and ``server``, through.
 """
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions import clf
@@ -16,15 +18,8 @@ REQUEST_SCHEMA = "host string, path string, status int, content_size bigint, tim
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Replace ``value`` with its five fields. One that is not there is null, or '' for the path."""
-    line = F.col("value")
-    fields = {
-        "host": clf.host(line),
-        "timestamp": clf.timestamp(line),
-        "path": clf.path(line),
-        "status": clf.status(line),
-        "content_size": clf.content_size(line),
-    }
-    return lines.withColumns(fields).drop("value")
+    fields = _expressions(lines.sparkSession)
+    return lines.withColumns({name: fields[name] for name in PARSED_FIELDS}).drop("value")
 
 
 def fill_missing_size(parsed: DataFrame, default: int = 0) -> DataFrame:
@@ -34,7 +29,7 @@ def fill_missing_size(parsed: DataFrame, default: int = 0) -> DataFrame:
 
 def with_request_time(parsed: DataFrame) -> DataFrame:
     """Replace the ``timestamp`` text with ``time``, as the server's own clock showed it."""
-    return parsed.withColumn("time", clf.wall_time(F.col("timestamp"))).drop("timestamp")
+    return parsed.withColumn("time", _expressions(parsed.sparkSession)["time"]).drop("timestamp")
 
 
 def prepare_requests(lines: DataFrame, cache: bool = False) -> DataFrame:
@@ -49,7 +44,23 @@ def prepare_requests(lines: DataFrame, cache: bool = False) -> DataFrame:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per ``line_id`` of a feed that may deliver a line many times.
 
-    On a stream the ids are kept in the state store without a watermark, because a repeat or a
-    first delivery can come any time later and a watermark would double the one or drop the other.
+    A repeat can come any time later, so a stream remembers every id, unless it was given a
+    watermark on ``received_at`` as ``read_feed`` can do.
     """
+    if feed.isStreaming and "received_at" in feed.columns:
+        return feed.dropDuplicatesWithinWatermark(["line_id"]).drop("received_at")
     return feed.dropDuplicates(["line_id"])
+
+
+@lru_cache(maxsize=1)
+def _expressions(spark: SparkSession) -> dict[str, Column]:
+    """The parser's columns, built once per session because that takes many calls to the JVM."""
+    line = F.col("value")
+    return {
+        "host": clf.host(line),
+        "timestamp": clf.timestamp(line),
+        "path": clf.path(line),
+        "status": clf.status(line),
+        "content_size": clf.content_size(line),
+        "time": clf.wall_time(F.col("timestamp")),
+    }

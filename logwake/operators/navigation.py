@@ -32,11 +32,15 @@ def page_transitions(requests: DataFrame) -> DataFrame:
 
     ``share`` is the part of all moves from ``from_page`` that went this way.
     """
-    return _with_share(
+    counts = checkpoint(
         _moves(requests)
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("transitions"), measures.unique_hosts())
     )
+    # A window in place of this join would gather all of the home page's successors in one task.
+    leaving = materialize(counts.groupBy("from_page").agg(F.sum("transitions").alias("leaving")))
+    share = F.col("transitions") / F.col("leaving")
+    return counts.join(leaving, "from_page").select(*counts.columns, share.alias("share"))
 
 
 def top_page_routes(requests: DataFrame, k: int = 100) -> DataFrame:
@@ -127,9 +131,7 @@ def frequent_page_sets(
 
 def page_rank(requests: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each page in the graph of moves, weighted by their frequency."""
-    counts = _moves(requests).groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
-    edges = _with_share(counts).withColumnsRenamed({"from_page": "source", "to_page": "target"})
-    return graphs.page_rank(edges, damping).withColumnRenamed("node", "page")
+    return graphs.page_rank(_edges(requests), damping).toDF("page", "score")
 
 
 def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
@@ -137,8 +139,7 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
 
     ``previous_page`` is the smallest page one step closer. Both are null if no way leads there.
     """
-    edges = _moves(requests).select("from_page", "to_page").distinct().toDF("source", "target")
-    ways = graphs.shortest_hops(edges, start).toDF("page", "depth", "previous_page")
+    ways = graphs.shortest_hops(_edges(requests), start).toDF("page", "depth", "previous_page")
     pages = page_views(requests).select("page").distinct()
     depth = F.when(F.col("page") == start, 0).otherwise(F.col("depth"))
     return pages.join(ways, "page", "left").withColumn("depth", depth)
@@ -157,9 +158,6 @@ def _moves(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_share(counts: DataFrame) -> DataFrame:
-    """Add ``share`` by a join, since a window would gather all of the home page's successors."""
-    counts = checkpoint(counts)
-    leaving = materialize(counts.groupBy("from_page").agg(F.sum("transitions").alias("leaving")))
-    share = F.col("transitions") / F.col("leaving")
-    return counts.join(leaving, "from_page").select(*counts.columns, share.alias("share"))
+def _edges(requests: DataFrame) -> DataFrame:
+    counts = _moves(requests).groupBy("from_page", "to_page").count()
+    return counts.toDF("source", "target", "weight")

@@ -7,6 +7,7 @@ from logwake.functions import measures, outcomes, urls
 from logwake.functions.text import after_first
 from logwake.operators.daily import dated
 from logwake.primitives.filters import computed_once
+from logwake.primitives.joins import skew_join
 from logwake.primitives.ranking import ranked_top, top_per_group, with_global_rank
 from logwake.sources.scratch import checkpoint, materialize
 
@@ -64,7 +65,7 @@ def daily_top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
     standings = day_before.join(leaders, ["date", "path"], "left_semi")
     previous_ranks = (
         day_before.select("date", F.col("standing").alias("rival"))
-        .join(materialize(standings), "date")
+        .transform(skew_join, materialize(standings), "date")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("date", "path")
         .agg(F.count("*").alias("previous_rank"))
@@ -124,8 +125,7 @@ def query_parameter_counts(requests: DataFrame) -> DataFrame:
     """How often and by how many hosts each file was given each decoded query-string argument."""
     path, piece = F.col("path"), F.col("piece")
     return (
-        computed_once(requests, "path")
-        .where(path.contains("?"))
+        requests.where(path.contains("?"))
         .withColumn("piece", F.explode(F.split(urls.query_string(path), "&")))
         .where(piece != "")
         .groupBy(

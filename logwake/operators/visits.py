@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from logwake.functions import clock, measures, outcomes, urls
 from logwake.primitives.filters import computed_once
-from logwake.primitives.sequences import EVENT_ORDER, timeline
+from logwake.primitives.sequences import EVENT_ORDER, line_block, timeline
 
 IDLE_SECONDS = 30 * clock.MINUTE
-LONG_VISIT_REQUESTS = 100_000
+LONG_VISIT_REQUESTS = 50_000
+SLICE_SALTS = 32
 VISIT = ("host", "visit_no")
 HOME_PAGE = "/"
 
@@ -27,18 +28,22 @@ def page_views(requests: DataFrame) -> DataFrame:
 def visit_page_views(requests: DataFrame) -> DataFrame:
     """The page views with the ``visit_no`` they belong to, and whether that visit ``is_long``."""
     visit_requests = F.sum("requests").over(Window.partitionBy(*VISIT))
-    slices = number_visits(activity_slices(requests)).select(
+    slices = number_visits(activity_slices(requests, salted=True)).select(
         *VISIT, "slice", (visit_requests > LONG_VISIT_REQUESTS).alias("is_long")
     )
-    views = page_views(requests).select("host", _slice(), *EVENT_ORDER, "page")
+    views = page_views(requests).select("host", _slice(salted=True), *EVENT_ORDER, "page")
     return views.join(slices, ["host", "slice"]).drop("slice")
 
 
-def activity_slices(requests: DataFrame, *aggregates: Column) -> DataFrame:
-    """A row per host and half hour: ``first_second``, ``last_second``, ``requests`` and more."""
+def activity_slices(requests: DataFrame, *aggregates: Column, salted: bool = False) -> DataFrame:
+    """A row per host and half hour: ``first_second``, ``last_second``, ``requests`` and more.
+
+    Slices that are to be joined back to their requests should be ``salted``, which splits each by
+    line id so that a flood within one half hour is not a single join key.
+    """
     return (
         timeline(requests, "host")
-        .groupBy("host", _slice())
+        .groupBy("host", _slice(salted))
         .agg(
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),
@@ -131,6 +136,7 @@ def download_funnel(requests: DataFrame) -> DataFrame:
         requests,
         F.min(F.when(is_view & is_home, position)).alias("first_home"),
         F.max(F.when(outcomes.is_document_download(), position)).alias("last_download"),
+        salted=True,
     )
     visit = Window.partitionBy(*VISIT)
     milestones = number_visits(slices).select(
@@ -140,17 +146,16 @@ def download_funnel(requests: DataFrame) -> DataFrame:
         F.min("first_home").over(visit).alias("first_home"),
         F.max("last_download").over(visit).alias("last_download"),
     )
-    other_view = F.col("other_view")
+    other_view, first_home = F.col("other_view"), F.col("first_home")
     return (
         timeline(requests, "host")
-        .select("host", _slice(), F.when(is_view & ~is_home, position).alias("other_view"))
+        .withColumn("other_view", F.when(is_view & ~is_home, position))
+        .select("host", _slice(salted=True), "other_view")
         .join(milestones, ["host", "slice"])
-        .groupBy("date", *VISIT, F.isnotnull("first_home").alias("saw_home"))
+        .groupBy("date", *VISIT, first_home.isNotNull().alias("saw_home"))
         .agg(
-            F.bool_or(other_view > F.col("first_home")).alias("browsed"),
-            F.bool_or(other_view.between(F.col("first_home"), F.col("last_download"))).alias(
-                "downloaded"
-            ),
+            F.bool_or(other_view > first_home).alias("browsed"),
+            F.bool_or(other_view.between(first_home, F.col("last_download"))).alias("downloaded"),
         )
         .groupBy("date")
         .agg(
@@ -164,5 +169,7 @@ def _page() -> Column:
     return urls.file(F.col("path"))
 
 
-def _slice() -> Column:
-    return clock.floor_to(F.col("second"), IDLE_SECONDS).alias("slice")
+def _slice(salted: bool) -> Column:
+    """Identifies a slice by its first second, plus any salt."""
+    salt = F.pmod(line_block(), F.lit(SLICE_SALTS)) if salted else 0
+    return (clock.floor_to(F.col("second"), IDLE_SECONDS) + salt).alias("slice")

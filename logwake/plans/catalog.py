@@ -26,8 +26,8 @@ def all_queries() -> dict[str, Query]:
 
 def all_sql() -> dict[str, str]:
     """A complete DuckDB statement over the input tables for each query that has one."""
-    names = (entry.name.removesuffix(".sql") for entry in _SQL.iterdir())
-    return {name: with_shared_tables(_sql(name)) for name in sorted(names) if name != _SHARED_TABLES}
+    names = {entry.name.removesuffix(".sql") for entry in _SQL.iterdir()} - {_SHARED_TABLES}
+    return {name: with_shared_tables(_sql(name)) for name in sorted(names)}
 
 
 def with_shared_tables(statement: str) -> str:

@@ -41,7 +41,7 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly requests in the last week, and their forecast from the time before."""
-    week = forecast.hourly_traffic_forecast(load_requests(spark, data_dir, "server"))
+    week = checkpoint(forecast.hourly_traffic_forecast(load_requests(spark, data_dir, "server")))
     log.info("Forecast on the held-out week: %s", forecast.forecast_error(week))
     return week
 

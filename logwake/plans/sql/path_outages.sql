@@ -1,9 +1,9 @@
 WITH judged AS (
-    SELECT *, status < 400 AS is_good,
-        count(*) FILTER (status < 400) OVER (PARTITION BY path ORDER BY "time", line_id) AS successes
+    SELECT *, status < 400 AS is_good, count(*) FILTER (status < 400) OVER history AS successes
     FROM requests
     WHERE "time" IS NOT NULL AND path <> ''
         AND (status BETWEEN 200 AND 399 OR status = 404 OR status BETWEEN 500 AND 599)
+    WINDOW history AS (PARTITION BY path ORDER BY "time", line_id)
 )
 SELECT bad.path,
     first(bad.line_id ORDER BY bad."time", bad.line_id) AS first_line_id,

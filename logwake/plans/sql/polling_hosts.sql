@@ -1,7 +1,7 @@
 WITH pauses AS (
-    SELECT host, path,
-        datediff('second', lag("time") OVER (PARTITION BY host, path ORDER BY "time"), "time") AS gap
+    SELECT host, path, datediff('second', lag("time") OVER history, "time") AS gap
     FROM (SELECT DISTINCT host, path, "time" FROM requests WHERE host IS NOT NULL)
+    WINDOW history AS (PARTITION BY host, path ORDER BY "time")
     QUALIFY gap IS NOT NULL
 ),
 periods AS (

@@ -10,7 +10,9 @@ probes AS (
     FROM requests SEMI JOIN scanners USING (host)
     WHERE status = 404 AND path <> ''
 ),
-links AS (SELECT DISTINCT a.host AS source, b.host AS target FROM probes a JOIN probes b USING (path)),
+links AS (
+    SELECT DISTINCT a.host AS source, b.host AS target FROM probes a JOIN probes b USING (path)
+),
 reach (host, other) AS (
     SELECT host, host FROM scanners
     UNION

@@ -61,6 +61,7 @@ versions_online AS (
     SELECT origin, line_id, file_id, size_bytes
     FROM cleaned_lines r
     JOIN site_files f ON f.path = r.file
-    WHERE "time" >= coalesce(published_at, '-infinity') AND "time" < coalesce(removed_at, 'infinity')
+    WHERE "time" >= coalesce(published_at, '-infinity')
+        AND "time" < coalesce(removed_at, 'infinity')
     QUALIFY file_id = max(file_id) OVER (PARTITION BY origin, line_id)
 )

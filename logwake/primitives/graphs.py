@@ -1,44 +1,43 @@
-"""Graph algorithms over a table of edges from ``source`` to ``target``."""
+"""Algorithms that pass values along the edges of a directed graph, one shuffle per step.
 
-from collections.abc import Callable, Iterator
+Edges are distinct pairs of ``source`` and ``target``, with a positive ``weight``.
+"""
+
+import math
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.session import side_session
 from logwake.sources.scratch import cached, checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 8
-EDGES_PER_SHARD = 100_000
+LINKS_PER_TASK = 50_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
-    """The PageRank ``score`` of each ``node``. The ``share`` of a source's edges must sum to 1.
+    """The weighted PageRank ``score`` of each ``node``.
 
-    A node that no edge leaves spreads its score evenly. The iteration ends when a run of steps
-    changes no score by more than the fraction ``tolerance``.
+    The iteration ends when a run of steps changes no score by more than the fraction
+    ``tolerance``. It lets the score of a node that no edge leaves drain away: scaling the result
+    to a sum of 1 gives the same as spreading that score evenly at every step.
     """
-    edges = checkpoint(edges.select("source", "target", "share"))
-    nodes = _nodes(edges)
-    score, is_sink = F.col("score"), F.col("degree") == 0
-    node_count, sink_count = nodes.agg(F.count("*"), F.count_if(is_sink)).first()
-    scores = nodes.select("*", F.lit(1.0).alias("score"))
-    total, sink_total, change = node_count, sink_count, float(node_count)
-    with _following(edges, nodes) as follow:
+    value = F.col("value")
+    gathered = (1 - damping) + damping * F.sum(F.col("share") * value)
+    with _prepared(edges) as graph:
+        scores, change = graph.start(F.lit(1.0)), math.inf
         while change > tolerance:
-            # Scores are scaled to sum to 1 only at the end, so one jump weight serves a whole run.
-            jump = ((1 - damping) * total + damping * sink_total) / node_count
-            received = F.when(F.col("is_loop"), jump).otherwise(damping * F.col("share") * score)
-            scores = scores.withColumn("before", score)
+            before = scores.toDF("id", "before")
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _gather(follow(scores), F.sum(received).alias("score"), "before")
+                scores = graph.step(scores, gathered)
             scores = checkpoint(scores)
-            total, sink_total, change = scores.agg(
-                F.sum(score),
-                F.sum(F.when(is_sink, score).otherwise(0.0)),
-                F.max(F.abs(score / F.col("before") - 1)),
-            ).first()
-    return scores.select("node", F.try_divide(score, F.lit(total)).alias("score"))
+            changes = scores.join(before, "id").agg(F.max(F.abs(value / F.col("before") - 1)))
+            change = changes.first()[0] or 0
+        total = scores.agg(F.sum(value)).scalar()
+        return graph.finish(scores.withColumn("value", value / total)).toDF("node", "score")
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
@@ -46,95 +45,100 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
 
     ``previous`` is the smallest node that comes just before it on a way of that length.
     """
-    edges = checkpoint(edges.select("source", "target"))
-    nodes = _nodes(edges)
-    origin = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("previous"))
-    ways = nodes.withColumn("way", F.when(F.col("node") == start, origin))
-    depth = 0
-    with _following(edges, nodes) as follow:
-        while not ways.where(F.col("way.depth") == depth).isEmpty():
+    value = F.col("value")
+    nearest = F.min(F.when(F.col("id") == F.col("target"), value).otherwise(value + 1))
+    with _prepared(edges) as graph:
+        depths, steps = graph.start(F.when(F.col("node") == start, 0)), 0
+        while not depths.where(value == steps).isEmpty():
             for _ in range(STEPS_PER_CHECKPOINT):
-                walked = follow(ways).where(F.col("is_loop") | (F.col("way.depth") == depth))
-                depth += 1
-                onward = F.struct(F.lit(depth).alias("depth"), F.col("node").alias("previous"))
-                way = F.when(F.col("is_loop"), F.col("way")).otherwise(onward)
-                ways = _gather(walked, F.min(way).alias("way"))
-            ways = checkpoint(ways)
-    return ways.dropna(subset="way").select("node", "way.*")
+                depths = graph.step(depths, nearest)
+            depths, steps = checkpoint(depths), steps + STEPS_PER_CHECKPOINT
+        reached = graph.finish(depths.dropna()).toDF("node", "depth")
+    last_steps = (
+        graph.edges.join(reached.toDF("source", "depth"), "source")
+        .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+        .agg(F.min("source").alias("previous"))
+    )
+    return reached.join(last_steps, ["node", "depth"], "left")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """A graph laid out for many steps over a state of one ``value`` per node ``id``.
+
+    ``links`` are the edges between ids, each with its ``share`` of the source's weight, and for
+    every node a loop of share 0 that keeps it in the state. The links of ``hubs`` are sharded.
+    """
 
+    edges: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+    hubs: DataFrame | None
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` a ``component`` that it shares with exactly the nodes linked to it.
+    def start(self, value: Column) -> DataFrame:
+        """The state in which each ``node`` has the given value."""
+        return materialize(self.nodes.select("id", value.alias("value")), self.links.sparkSession)
 
-    In each pass every node merges into the neighbour with the least hash, or stays if its own is
-    less. A new hash per pass shrinks even a long chain in logarithmically many passes (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
-    edges = materialize(_both_ways(edges))
-    labelled = nodes.withColumn("component", F.col("node"))
-    passes = 0
-    while not edges.isEmpty():
-        passes += 1
-        own, other = (
-            F.struct(F.xxhash64(F.lit(passes), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        merges = materialize(
-            edges.groupBy("source").agg(F.min(F.least(own, other)).node.alias("into"))
-        )
-        labelled = _relabel(labelled, "component", merges)
-        edges = materialize(
-            _both_ways(_relabel(_relabel(edges, "source", merges), "target", merges))
-        )
-    return labelled
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forward = F.struct("source", "target")
-    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.where("source != target").select(F.inline(F.array(forward, backward))).distinct()
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "into"), column, "left")
-    return joined.withColumn(column, F.coalesce("into", column)).drop("into")
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Each ``node`` at either end of an edge, with the number of edges that leave it."""
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    return checkpoint(ends.groupBy("node").agg(F.count_if(F.col("end") == 0).alias("degree")))
+    def step(self, state: DataFrame, gathered: Column) -> DataFrame:
+        """The next state: an aggregate of the values on the links that lead to each node."""
+        keys = ["id"]
+        if self.hubs is not None:
+            shards = F.sequence(F.lit(0), F.coalesce(F.col("shards") - 1, F.lit(0)))
+            state = state.join(self.hubs, "id", "left").withColumn("shard", F.explode(shards))
+            keys.append("shard")
+        sent = self.links.join(state.hint("shuffle_hash"), keys)
+        return sent.groupBy("target").agg(gathered).toDF("id", "value")
+
+    def finish(self, state: DataFrame) -> DataFrame:
+        """The ``node`` and ``value`` of a state, in the session that the edges came from."""
+        values = materialize(state, self.nodes.sparkSession)
+        return self.nodes.join(values, "id").select("node", "value")
 
 
 @contextmanager
-def _following(edges: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins rows of ``node`` and ``degree`` to the edges leaving the node.
+def _prepared(edges: DataFrame) -> Iterator[_Graph]:
+    """Number the nodes, and keep the links partitioned by source for as long as the block runs.
 
-    Each node also gets a loop, on which its own state travels, so a step reads the state once.
-    The edges are partitioned once for all steps; those of a hub are split into shards.
+    Every step has the same size, so the steps run in a session of their own, with a partition
+    count that fits the graph and without planning each of them anew.
     """
-    shards = F.floor(F.col("degree") / EDGES_PER_SHARD) + 1
-    has_hubs = not nodes.where(shards > 1).isEmpty()
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(True).alias("is_loop"))
-    links = edges.withColumnRenamed("source", "node").withColumn("is_loop", F.lit(False))
-    links = links.unionByName(loops, allowMissingColumns=True)
-    keys = ["node", "shard"] if has_hubs else ["node"]
-    if has_hubs:
-        shard = F.pmod(F.xxhash64("target"), shards)
-        links = links.join(nodes, "node").withColumn("shard", shard).drop("degree")
-
-    with cached(links.repartition(*keys)) as partitioned:
-
-        def follow(state: DataFrame) -> DataFrame:
-            if has_hubs:
-                state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-            return partitioned.join(state.hint("shuffle_hash"), keys)
-
-        yield follow
-
-
-def _gather(sent: DataFrame, aggregate: Column, *carry: str) -> DataFrame:
-    """Aggregate what reaches each node, and take its ``degree`` and ``carry`` from its loop."""
-    is_loop = F.col("is_loop")
-    carried = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("degree", *carry)]
-    return sent.groupBy("target").agg(aggregate, *carried).withColumnRenamed("target", "node")
+    spark, edges = edges.sparkSession, checkpoint(edges)
+    nodes = materialize(_numbered_nodes(edges))
+    link_count, hub_count = nodes.selectExpr("sum(degree + 1)", "count_if(shards > 1)").first()
+    tasks = min(
+        math.ceil((link_count or 1) / LINKS_PER_TASK),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    session = side_session(
+        spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    )
+    hubs, keys = None, ["id"]
+    if hub_count:
+        hubs = materialize(nodes.where("shards > 1").select("id", "shards"), session)
+        keys.append("shard")
+    with cached(materialize(_links(edges, nodes), session).repartition(*keys)) as links:
+        yield _Graph(edges, nodes, links, hubs)
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    leaving = F.when(F.col("end") == 0, F.col("weight"))
+    return (
+        edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
+        .groupBy("node")
+        .agg(F.count(leaving).alias("degree"), F.sum(leaving).alias("outflow"))
+        .withColumn("shards", F.floor(F.col("degree") / LINKS_PER_TASK) + 1)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    links = edges.join(sources, "source").join(targets, "target")
+    links = links.select(
+        "id",
+        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+        F.col("target_id").alias("target"),
+        (F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    return links.union(nodes.select("id", F.lit(0), "id", F.lit(0.0)))

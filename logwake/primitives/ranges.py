@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.primitives.joins import skew_join
 from logwake.sources.scratch import materialize
 
 Lookup = Callable[[DataFrame], DataFrame]
@@ -59,7 +60,7 @@ def keyed_lookup(ranges: DataFrame, key: str) -> Lookup:
     tiled = tiled_lookup(ranges.join(crowded, key, "left_semi"), key)
 
     def look_up(points: DataFrame) -> DataFrame:
-        few, many = (points.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+        few, many = (skew_join(points, crowded, key, how) for how in ("left_anti", "left_semi"))
         return listed(few).unionByName(tiled(many))
 
     return look_up
@@ -72,7 +73,7 @@ def _listed_lookup(ranges: DataFrame, key: str) -> Lookup:
     choices = F.transform("_all", lambda r: F.when(F.col("point").between(r.low, r.high), r.choice))
 
     def look_up(points: DataFrame) -> DataFrame:
-        joined = points.join(lists, key, "left")
+        joined = skew_join(points, lists, key, "left")
         return joined.select(*points.columns, F.array_max(choices).alias("choice"))
 
     return look_up
@@ -87,8 +88,11 @@ def _tile(ranges: DataFrame) -> DataFrame:
         F.sequence(first, F.least(first + _LAST_CHILD, last)),
         F.sequence(F.greatest(first, last - _LAST_CHILD), last),
     )
+    # A range becomes some hundred cells, so a table that is small to read is spread out first.
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranges.withColumn("_level", F.explode(F.lit(_LEVELS)))
+        ranges.repartition(tasks, "choice")
+        .withColumn("_level", F.explode(F.lit(_LEVELS)))
         .withColumns({"_first": _cell_of(low - 1) + 1, "_last": _cell_of(high + 1) - 1})
         .where(first <= last)
         .withColumn("_cell", F.explode(near_ends))

@@ -1,4 +1,4 @@
-"""A Spark session with the settings these jobs work best with."""
+"""Spark sessions with the settings that these jobs work best with."""
 
 from collections.abc import Mapping
 
@@ -9,7 +9,6 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +22,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` on the same cluster, with some ``settings`` of its own."""
+    session = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*changed_since_start, *settings.items()]:
+        session.conf.set(name, value)
+    return session

@@ -1,6 +1,7 @@
 """The live feed of shipped lines as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwake.sources.folders import Folder, literal_glob
 from logwake.sources.log_files import ANY_FILE_AGE
@@ -9,16 +10,27 @@ from logwake.sources.tables import SCHEMAS
 MAX_BATCH_BYTES = 16 * 2**30
 
 
-def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    repeats_within: str | None = None,
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one such file, as ``log_feed`` rows.
 
-    A backlog is worked off in batches of about ``max_batch_bytes`` of files.
+    A backlog is worked off in batches of about ``max_batch_bytes`` of files. If the shipper never
+    repeats a line after ``repeats_within``, such as ``"7 days"``, jobs forget older ids and their
+    state stops growing. That time runs from arrival, so a late line is still never dropped.
     """
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a glob, but not the plain name of a file.
         path = literal_glob(path)
-    return (
+    feed = (
         spark.readStream.schema(SCHEMAS["log_feed"])
         .options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
         .parquet(path)
     )
+    if repeats_within is None:
+        return feed
+    received = feed.withColumn("received_at", F.current_timestamp())
+    return received.withWatermark("received_at", repeats_within)

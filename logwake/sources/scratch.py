@@ -38,15 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, for one side of a join.
 
     Spark then knows the true size, and broadcasts the table only if it is small. If it is not,
     the table gets a shuffle of its own, which adaptive execution needs to split a hot join key.
+    The table is read back in ``session`` if one is given.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

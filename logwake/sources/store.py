@@ -26,6 +26,9 @@ NULL_PARTITION = "none"
 
 _PART = "part"
 
+# For each table and each of its partitions, the folders that hold the rows.
+Layout = dict[str, dict[str, list[str]]]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -63,9 +66,9 @@ class Store:
         self._folder = Folder(spark, folder)
         self._manifests = self._folder / "_manifests"
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        manifest = json.loads(self._manifests.read_text(max(names))) if names else {}
-        self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
-        self.version: int = manifest.get("version", 0)
+        self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        manifest = self._manifest(self.version) if self.version else {}
+        self._tables: Layout = manifest.get("tables", {})
         self.last_batch: int = manifest.get("last_batch", -1)
 
     def partitions(self, table: Table) -> set[str]:
@@ -121,7 +124,20 @@ class Store:
         if batch_id is not None:
             self.last_batch = batch_id
         manifest = {"version": self.version, "last_batch": self.last_batch, "tables": self._tables}
-        self._manifests.publish_text(f"{self.version:012d}.json", json.dumps(manifest))
+        self._manifests.publish_text(f"{self.version}.json", json.dumps(manifest))
+
+    def superseded(self) -> list[str]:
+        """The folders that earlier commits used and the tables no longer do.
+
+        They can be deleted once the readers that started before the last commit have finished.
+        """
+        earlier = set()
+        for version in range(1, self.version):
+            earlier |= _folders(self._manifest(version)["tables"])
+        return [f"{self._folder}/{path}" for path in sorted(earlier - _folders(self._tables))]
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self._manifests.read_text(f"{version}.json"))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the path of each partition in it."""
@@ -138,3 +154,7 @@ class Store:
             for name in target.names()
             if name.startswith(prefix)
         }
+
+
+def _folders(layout: Layout) -> set[str]:
+    return {path for table in layout.values() for paths in table.values() for path in paths}

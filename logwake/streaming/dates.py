@@ -10,6 +10,6 @@ def dates_around(requests: DataFrame, seconds_before: int, seconds_after: int) -
     """The dates, as partition names, that lie within the given reach of any request's time."""
     second = clock.to_seconds(F.col("time"))
     first, last = clock.date_of(second - seconds_before), clock.date_of(second + seconds_after)
-    reaches = requests.select(first.alias("first"), F.datediff(last, first).alias("days")).distinct()
-    dates = reaches.withColumn("day", F.explode(F.sequence(F.lit(0), "days")))
+    reaches = requests.select(first.alias("first"), F.datediff(last, first).alias("days"))
+    dates = reaches.distinct().withColumn("day", F.explode(F.sequence(F.lit(0), "days")))
     return {name for (name,) in dates.select(F.date_add("first", "day").cast("string")).collect()}

@@ -1,4 +1,4 @@
-"""Alerts for 404s on files that the publishing system lists as online, the mark of a bad release."""
+"""Catch bad releases: alerts for 404s on files that the publishing system lists as online."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +25,9 @@ def start(
     def append_alerts(store: Store, failures: DataFrame) -> None:
         store.append(ALERTS, with_online_version(failures).dropna(subset="file_id"))
 
-    failures = file_requests(not_found_requests(prepare_requests(feed)))
-    failures = first_deliveries(failures.select("line_id", "server", "time", "file"))
-    return start_into_store(failures, folder, append_alerts, every)
+    failures = file_requests(first_deliveries(not_found_requests(prepare_requests(feed))))
+    columns = ["line_id", "server", "time", "file"]
+    return start_into_store(failures.select(columns), folder, append_alerts, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

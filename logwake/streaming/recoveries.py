@@ -30,7 +30,7 @@ SUCCESSES = Table("successes", "host string, path string, time timestamp_ntz", "
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each error at once, and fill in its recovery whichever of the two arrives first."""
     requests = where_known(prepare_requests(feed), "status", "host", "path", "time")
-    attempts = requests.where(F.col("path") != "").select("line_id", "host", "path", "status", "time")
+    attempts = requests.where("path != ''").select("line_id", "host", "path", "status", "time")
     return start_into_store(attempts, folder, _match_batch, every)
 
 
@@ -41,7 +41,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def _match_batch(store: Store, attempts: DataFrame) -> None:
     nearby = dates_around(attempts, RETRY_SECONDS, RETRY_SECONDS)
-    store.append(SUCCESSES, attempts.where(outcomes.is_served()))
+    successes = attempts.where(outcomes.is_served()).select(SUCCESSES.columns)
+    store.append(SUCCESSES, successes.distinct())
     new_errors = attempts.where(outcomes.is_server_error()).withColumnRenamed("time", "failed_at")
     # Grouping by all of an error's own columns also drops its repeated deliveries.
     errors = (
@@ -52,7 +53,9 @@ def _match_batch(store: Store, attempts: DataFrame) -> None:
     )
     retries = _first_retries(errors, store.read(SUCCESSES, nearby))
     matched = errors.join(retries, ["host", "path", "failed_at"], "left")
-    store.replace(ERRORS, matched.withColumn("recovered_at", F.least("recovered_at", "retry")), nearby)
+    # An earlier batch may have found a retry on a date that this one has not read.
+    recovered_at = F.least("recovered_at", "retry")
+    store.replace(ERRORS, matched.withColumn("recovered_at", recovered_at), nearby)
 
 
 def _first_retries(errors: DataFrame, successes: DataFrame) -> DataFrame:

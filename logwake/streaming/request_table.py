@@ -12,7 +12,7 @@ SCHEMA = f"line_id bigint, server string, {REQUEST_SCHEMA}, date date"
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each line's request exactly once. Broken lines are kept, under a null date."""
-    requests = prepare_requests(first_deliveries(feed.select("line_id", "server", "value")))
+    requests = prepare_requests(first_deliveries(feed).select("line_id", "server", "value"))
     writer = (
         requests.withColumn("date", F.col("time").cast("date"))
         .writeStream.format("parquet")

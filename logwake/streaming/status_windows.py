@@ -41,7 +41,7 @@ def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQu
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hour and status, the requests and bytes that came on time and the requests that did not."""
+    """Per hour and status, the requests and bytes that came on time, and the late requests."""
     return Store(spark, folder).read(HOURLY_STATUS)
 
 

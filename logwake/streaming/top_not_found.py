@@ -15,7 +15,7 @@ TOP_LIST = Table("top_not_found_paths", "rank int, path string, count bigint")
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count every path's 404s exactly, and publish the list after each batch."""
-    missing = first_deliveries(not_found_requests(prepare_requests(feed)).select("line_id", "path"))
+    missing = first_deliveries(not_found_requests(prepare_requests(feed)))
     return start_into_store(missing.groupBy("path").count(), folder, _publish, every, cache=False)
 
 

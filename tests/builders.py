@@ -16,6 +16,8 @@ START = datetime(2024, 3, 4, 9, 0, 0)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -34,7 +36,7 @@ def line(host="a.example", time=START, path="/", status=200, size=100, offset="-
 
 def lines_of(spark: SparkSession, values: list[str | None]) -> DataFrame:
     """Raw lines with ids from 0."""
-    return spark.createDataFrame(arrow_table("line_id bigint, value string", list(enumerate(values))))
+    return frame(spark, "line_id bigint, value string", list(enumerate(values)))
 
 
 def requests_of(spark: SparkSession, values: list[str | None]) -> DataFrame:
@@ -44,7 +46,7 @@ def requests_of(spark: SparkSession, values: list[str | None]) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is a list of columns or the name of an input table."""
-    return spark.createDataFrame(rows, SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
 
 
 def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:

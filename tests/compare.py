@@ -27,7 +27,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:
         path = table_path(data_dir, name)
-        database.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
+        files = f"{path}/*.parquet" if Path(path).is_dir() else path
+        database.read_parquet(files).create_view(name)
     return database
 
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",

@@ -61,11 +61,13 @@ def test_store(spark, data_dir, output):
     assert_rows(date_store.inventory(spark, output), [("requests", "2024-03-04", 2, 0, 1)])
 
 
-def test_update(spark, data_dir, output):
+def test_update_and_superseded(spark, data_dir, output, capsys):
     archive, feed = table_path(data_dir, "access_log"), table_path(data_dir, "log_feed")
     main(["update", "host-profiles", output, "--archive", archive, "--feed", feed])
     profiles = host_profiles.read_profiles(spark, output)
     assert_rows(profiles.select("host", "requests"), [("a", 1), ("b", 2)])
+    main(["superseded", output])
+    assert capsys.readouterr().out.count(f"{output}/host_profiles/") == 1
 
 
 def test_stream(spark, data_dir, output):

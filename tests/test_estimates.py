@@ -30,7 +30,8 @@ def test_unique_hosts_of_every_period(spark, data_dir):
 
 
 def test_hosts_per_path(spark, data_dir):
-    exact = exact_rows(data_dir, "SELECT path, count(*), count(DISTINCT host) FROM requests GROUP BY 1")
+    by_path = "SELECT path, count(*), count(DISTINCT host) FROM requests GROUP BY 1"
+    exact = exact_rows(data_dir, by_path)
     found = {row.path: row for row in sketches.approx_hosts_per_path(spark, data_dir).collect()}
     assert len(found) == len(exact)
     for path, requests, hosts in exact:

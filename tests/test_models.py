@@ -18,7 +18,8 @@ from tests.compare import assert_rows, exact_rows
 def test_robot_scores_separate_the_held_out_hosts(spark, large_dir):
     scored = learning.robot_host_classifier(spark, large_dir)
     rows = scored.collect()
-    assert all(0 <= row.robot_score <= 1 and row.predicted == (row.robot_score >= 0.5) for row in rows)
+    assert all(0 <= row.robot_score <= 1 for row in rows)
+    assert all(row.predicted == (row.robot_score >= 0.5) for row in rows)
     people, bots = (
         np.array([row.robot_score for row in rows if row.split == "test" and row.label == label])
         for label in (False, True)
@@ -30,7 +31,8 @@ def test_robot_scores_separate_the_held_out_hosts(spark, large_dir):
 
 def test_each_host_gets_its_last_decided_label(spark, awkward_dir):
     expected = """
-        SELECT host, CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'unlabelled' END,
+        SELECT host,
+            CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'unlabelled' END,
             is_robot
         FROM (SELECT DISTINCT host FROM requests WHERE host IS NOT NULL)
         LEFT JOIN (
@@ -42,7 +44,8 @@ def test_each_host_gets_its_last_decided_label(spark, awkward_dir):
 
 
 def test_held_out_labels_do_not_move_a_score(spark, sample_dir):
-    requests, labels = load_requests(spark, sample_dir), read_table(spark, sample_dir, "host_labels")
+    requests = load_requests(spark, sample_dir)
+    labels = read_table(spark, sample_dir, "host_labels")
     flipped = labels.withColumn("is_robot", F.col("is_robot") != F.col("held_out"))
     first, second = (
         dict(robots.classify_robots(requests, given).select("host", "robot_score").collect())
@@ -61,7 +64,8 @@ def test_scores_are_undecided_without_both_classes(spark):
 def test_segments_are_compact(spark, request, data):
     rows = learning.host_segments(spark, request.getfixturevalue(data)).collect()
     requests, paths, size, missing, views, segment = np.array([row[1:] for row in rows]).T
-    points = np.c_[np.log(requests), np.log(paths), np.log1p(size), missing / requests, views / requests]
+    volumes = np.log([requests, paths, 1 + size])
+    points = np.column_stack([*volumes, missing / requests, views / requests])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(5))
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -72,7 +76,8 @@ def test_segments_are_compact(spark, request, data):
 
 def test_segments_come_with_each_hosts_totals(spark, awkward_dir):
     expected = """
-        SELECT host, count(*), count(DISTINCT path), sum(content_size), count(*) FILTER (status = 404),
+        SELECT host, count(*), count(DISTINCT path), sum(content_size),
+            count(*) FILTER (status = 404),
             (SELECT count(*) FROM page_views WHERE page_views.host = requests.host)
         FROM requests WHERE host IS NOT NULL GROUP BY host"""
     hosts = learning.host_segments(spark, awkward_dir).where("segment BETWEEN 0 AND 4")
@@ -92,7 +97,7 @@ def test_planted_oddities_rank_first_among_ordinary_hosts(spark):
         for path in (f"/{(person + step) % 9}/", "/site.css")
     ]
     scanners = [line(f"scanner{n % 20}", at(n), f"/{n}.php", 404, 900) for n in range(300)]
-    ranked = outliers.unusual_hosts(requests_of(spark, ordinary + scanners)).orderBy("rank").collect()
+    ranked = sorted(outliers.unusual_hosts(requests_of(spark, ordinary + scanners)).collect())
     assert [row["rank"] for row in ranked] == list(range(1, 321))
     assert all(row.host.startswith("scanner") for row in ranked[:20])
     assert {row.reason for row in ranked[:20]} == {"high not_found_share"}
@@ -106,7 +111,7 @@ def test_unusual_hosts_are_mostly_those_labelled_as_robots(spark, large_dir):
 
 def views_by_host(data_dir):
     """Each host's pages before the last seven dates, and on them."""
-    views = "SELECT DISTINCT host, page, date > (SELECT max(date) - 7 FROM page_views) FROM page_views"
+    views = "SELECT DISTINCT host, page, date > max(date) OVER () - 7 FROM page_views"
     training, test = defaultdict(set), defaultdict(set)
     for host, page, is_recent in exact_rows(data_dir, views):
         (test if is_recent else training)[host].add(page)
@@ -148,6 +153,15 @@ def test_recommendations_beat_the_most_popular_pages(spark, large_dir):
     assert personal_lists >= 0.75 * len(training)
 
 
+def test_recent_views_are_only_scored_against(spark):
+    history = [line("a", path="/x/"), line("b", path="/y/"), line("c", path="/y/")]
+    recent = [line(host, at(days=7), path) for host in "ad" for path in ("/y/", "/new/")]
+    training, test = recommendations.split_views(requests_of(spark, history + recent))
+    recommended = recommendations.recommend_pages(training)
+    assert_rows(recommended.select("host", "page"), [("a", "/y/"), ("b", "/x/"), ("c", "/x/")])
+    assert recommendations.recommendation_hits(recommended, test) == dict(returning_hosts=1, hits=1)
+
+
 def test_the_forecast_beats_the_mean_of_the_preceding_weeks(spark, large_dir):
     preceding = """
         SELECT count(*) / 672 FROM requests
@@ -162,8 +176,9 @@ def test_the_forecast_beats_the_mean_of_the_preceding_weeks(spark, large_dir):
 
 def test_the_forecast_covers_each_known_server_and_ignores_the_test_week(spark):
     daily = [line("old", at(days=day)) for day in range(14)]
-    others = [line("gone", at(days=-400)), line("new", at(days=13)), *[line("old", at(days=13))] * 9]
-    requests = requests_of(spark, daily + others).withColumn("server", F.col("host"))
+    rush = [line("old", at(days=13))] * 9
+    others = [line("gone", at(days=-400)), line("new", at(days=13))]
+    requests = requests_of(spark, daily + rush + others).withColumn("server", F.col("host"))
     week = forecast.hourly_traffic_forecast(requests)
     assert_rows(week.groupBy("server").count(), [("old", 168), ("gone", 168)])
     expected = [("old", at(days=day), 10 if day == 13 else 1, 1.0) for day in range(7, 14)]
@@ -192,6 +207,7 @@ def test_templates_keep_structure_and_replace_what_varies(spark):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_templates_count_every_request_once(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    totals = learning.path_templates(spark, data_dir).groupBy().sum("files", "requests", "not_found")
+    learnt = learning.path_templates(spark, data_dir)
+    totals = learnt.groupBy().sum("files", "requests", "not_found")
     expected = "SELECT count(DISTINCT file), count(*), count(*) FILTER (status = 404) FROM requests"
     assert_rows(totals, exact_rows(data_dir, expected))

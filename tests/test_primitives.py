@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logwake.plans import behaviour
 from logwake.plans.catalog import all_sql
 from logwake.primitives import graphs, ranges
+from logwake.primitives.components import connected_components
 from logwake.primitives.ranking import with_running_totals
 from logwake.primitives.sequences import with_neighbours
 from logwake.primitives.similarity import near_matches
@@ -39,7 +40,7 @@ def test_running_totals_carry_across_ranges(spark, rng, many_partitions):
 
 
 def test_neighbours_are_found_across_every_kind_of_chunk(spark, rng):
-    seconds = [rng.choice([0, rng.randrange(60), rng.randrange(-90_000, 90_000)]) for _ in range(900)]
+    seconds = [rng.randint(-spread, spread) for spread in (0, 30, 90_000) for _ in range(300)]
     ids = rng.sample(range(-300_000, 300_000), len(seconds))
     data = [(rng.choice("aaabc"), *row, rng.choice([None, row[1]])) for row in zip(seconds, ids)]
     events = frame(spark, "key string, second bigint, line_id bigint, value bigint", data)
@@ -58,16 +59,16 @@ def test_points_get_the_best_range_that_holds_them(spark, rng, lookup):
     spans = [(rng.choice("aaaaaaab"), somewhere(), somewhere(), choice) for choice in range(150)]
     ends = [end + step for _, low, high, _ in spans for end in (low, high) for step in (-1, 0, 1)]
     points = list(itertools.product("abc", {*ends, -ranges.POINT_LIMIT, ranges.POINT_LIMIT}))
-    expected = [
-        (key, point, max((c for k, lo, hi, c in spans if k == key and lo <= point <= hi), default=None))
-        for key, point in points
-    ]
+    expected = []
+    for key, point in points:
+        choices = [choice for of, low, high, choice in spans if of == key and low <= point <= high]
+        expected.append((key, point, max(choices, default=None)))
     look_up = lookup(frame(spark, "key string, low bigint, high bigint, choice int", spans), "key")
     assert_rows(look_up(frame(spark, "key string, point bigint", points)), expected)
 
 
 @pytest.mark.parametrize("max_distance, small_block", [(1, 2), (2, 3), (2, 1000)])
-def test_no_near_match_is_missed_however_often_blocks_are_cut(spark, rng, max_distance, small_block):
+def test_no_near_match_is_missed_however_blocks_are_cut(spark, rng, max_distance, small_block):
     def words():
         middles = ("".join(rng.choices("ab😀", k=rng.randrange(7))) for _ in range(250))
         long_word = "x" * 300 + rng.choice("ab") + "y" * 300
@@ -85,26 +86,28 @@ def test_no_near_match_is_missed_however_often_blocks_are_cut(spark, rng, max_di
     assert_rows(actual.distinct(), [row for row in distances if row[2] <= max_distance])
 
 
-@pytest.mark.parametrize("edges_per_shard", [3, graphs.EDGES_PER_SHARD])
-def test_page_rank_solves_its_equations_with_sinks_and_hubs(spark, rng, monkeypatch, edges_per_shard):
-    monkeypatch.setattr(graphs, "EDGES_PER_SHARD", edges_per_shard)
+@pytest.mark.parametrize("links_per_task", [3, graphs.LINKS_PER_TASK])
+def test_page_rank_with_sinks_and_hubs(spark, rng, monkeypatch, links_per_task):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
     targets = {node: rng.sample(range(30), 20 if node == 0 else 4) for node in range(22)}
     edges = [(str(a), str(b), 1 / len(targets[a])) for a in targets for b in targets[a]]
-    scores = graphs.page_rank(frame(spark, "source string, target string, share double", edges))
+    scores = graphs.page_rank(frame(spark, "source string, target string, weight double", edges))
     assert dict(scores.collect()) == pytest.approx(brute_force.page_rank(edges), rel=1e-6)
 
 
 def test_page_rank_of_a_site(spark, sample_dir):
     transitions = f"SELECT from_page, to_page, share FROM ({all_sql()['page_transitions']})"
     expected = brute_force.page_rank(exact_rows(sample_dir, transitions))
-    assert dict(behaviour.page_rank(spark, sample_dir).collect()) == pytest.approx(expected, rel=1e-6)
+    scores = behaviour.page_rank(spark, sample_dir)
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-6)
 
 
 def test_shortest_hops_follow_a_long_chain_to_its_end(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_SHARD", 2)
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 2)
     chain = [f"n{number}" for number in range(2 * graphs.STEPS_PER_CHECKPOINT + 2)]
     edges = [*itertools.pairwise(chain), *((node, "n0") for node in chain[1:]), ("apart", "n3")]
-    ways = graphs.shortest_hops(frame(spark, "source string, target string", edges), "n0")
+    weighted = frame(spark, "source string, target string", edges).withColumn("weight", F.lit(1))
+    ways = graphs.shortest_hops(weighted, "n0")
     assert_rows(ways, zip(chain, itertools.count(), [None, *chain]))
 
 
@@ -112,6 +115,6 @@ def test_components_span_long_chains_and_stars(spark):
     chain = [(number, number + 1) for number in range(999)]
     star = [(1000, number) for number in range(1001, 1300)]
     edges = frame(spark, "source bigint, target bigint", [*chain, *star, (1300, 1300)])
-    labelled = graphs.connected_components(spark.range(1302).toDF("node"), edges)
+    labelled = connected_components(spark.range(1302).toDF("node"), edges)
     groups = labelled.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
     assert_rows(groups, [(0, 1000), (1000, 300), (1300, 1), (1301, 1)])

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from logwake.operators import (
     automation,
@@ -55,7 +56,8 @@ def test_a_visit_ends_only_after_more_than_thirty_idle_minutes(spark):
     seen = [(0, "/"), (1800, "/logo.png"), (3600, "/b.html?x"), (5401, "/logo.png")]
     requests = requests_of(spark, [line("h", at(second), path) for second, path in seen])
     first = ("h", 1, at(0), at(3600), 3, 300, 2, "/", "/b.html")
-    assert_rows(visits.visits(requests), [first, ("h", 2, at(5401), at(5401), 1, 100, 0, None, None)])
+    second = ("h", 2, at(5401), at(5401), 1, 100, 0, None, None)
+    assert_rows(visits.visits(requests), [first, second])
     assert_rows(navigation.page_transitions(requests), [("/", "/b.html", 1, 1, 1.0)])
 
 
@@ -75,8 +77,9 @@ def test_an_outage_needs_an_earlier_success_and_may_still_last(spark):
 
 def test_a_burst_and_a_broken_link_are_followed_across_midnight(spark):
     midnight = 15 * 3600
-    seen = [(-30, "/", 200), (29, "/gone", 404), (30, "/gone", 404), (31, "/gone", 404)]
-    requests = requests_of(spark, [line("h", at(midnight + s), *rest) for s, *rest in seen[:1] + seen])
+    views = [line("h", at(midnight - 30))] * 2
+    failures = [line("h", at(midnight + second), "/gone", 404) for second in (29, 30, 31)]
+    requests = requests_of(spark, views + failures)
     assert_rows(automation.host_burst_rates(requests), [("h", 5, 3, at(midnight - 30))])
     sources = [("/", "/gone", 2, 1, at(midnight + 30)), (None, "/gone", 1, 1, at(midnight + 31))]
     assert_rows(broken_links.broken_link_sources(requests), sources)
@@ -93,7 +96,7 @@ def test_a_spike_is_judged_against_the_preceding_week(spark):
 def test_crawlers_with_equal_baskets_give_pairs_and_triples_only(spark):
     values = [line(f"crawler{host}", path=f"/{page}/") for host in range(5) for page in range(40)]
     sets = navigation.frequent_page_sets(requests_of(spark, values))
-    assert_rows(sets.selectExpr("size(pages) AS size").groupBy("size").count(), [(2, 780), (3, 9880)])
+    assert_rows(sets.groupBy(F.size("pages")).count(), [(2, 780), (3, 9880)])
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -103,7 +106,8 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark, request, data):
     missing = exact_rows(
         data_dir,
         """SELECT file, count(*) FROM requests
-        WHERE status = 404 AND file <> '' AND file NOT IN (SELECT path FROM site_files) GROUP BY 1""",
+        WHERE status = 404 AND file <> '' AND file NOT IN (SELECT path FROM site_files)
+        GROUP BY file""",
     )
     expected = []
     for file, count in missing:
@@ -118,7 +122,7 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark, request, data):
 
 def test_the_narrowest_block_with_the_lowest_id_gets_an_address(spark):
     blocks = frame(spark, "ip_blocks", [(3, 0, 255, "wide"), (2, 1, 2, "twin"), (1, 2, 3, "first")])
-    requests = requests_of(spark, [line(f"0.0.{address}") for address in ("0.1", "0.2", "0.9", "1.0")])
+    requests = requests_of(spark, list(map(line, ["0.0.0.1", "0.0.0.2", "0.0.0.9", "0.0.1.0"])))
     networks = hosts.traffic_by_network(requests, blocks).select("network", "addresses")
     assert_rows(networks, [("twin", 1), ("first", 1), ("wide", 1), (None, 1)])
 

@@ -68,6 +68,14 @@ def test_accumulating_adds_to_what_is_stored(spark, store):
     assert_rows(store.read(COUNTS, ["a/1"]), [("a/1", "x", 1), ("a/1", None, 7), ("a/1", "y", 6)])
 
 
+def test_replaced_folders_are_listed_and_left_in_place(spark, store):
+    [replaced] = store.read(COUNTS, ["none"]).inputFiles()
+    store.upsert(COUNTS, counts(spark, (None, "x", 4)))
+    store.commit()
+    [folder] = (Path(uri.removeprefix("file:")) for uri in store.superseded())
+    assert folder.is_dir() and replaced.startswith(f"file://{folder}/")
+
+
 def test_the_second_of_two_writers_is_refused(spark, store, tmp_path):
     Store(spark, str(tmp_path)).commit()
     with pytest.raises(FileExistsError):

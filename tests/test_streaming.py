@@ -36,12 +36,13 @@ FEED = awkward_data.tables()["log_feed"]
 class Harness:
     """A streaming job with its inbox and output folder."""
 
-    def __init__(self, spark, tmp_path, job, **tables):
-        self.spark, self.job, self.tables = spark, job, tables
+    def __init__(self, spark, tmp_path, job, repeats_within=None, **tables):
+        self.spark, self.job, self.repeats_within, self.tables = spark, job, repeats_within, tables
         self.inbox, self.folder = tmp_path / "inbox", tmp_path / "output"
 
     def start(self, every=None):
-        feed = read_feed(self.spark, str(self.inbox), max_batch_bytes=1)
+        """Start the job so that each delivery is a batch of its own."""
+        feed = read_feed(self.spark, str(self.inbox), 1, self.repeats_within)
         return self.job.start(feed, str(self.folder), every, **self.tables)
 
     def feed(self, rows):
@@ -73,7 +74,8 @@ def test_requests_are_stored_once_when_a_batch_is_replayed(spark, awkward_dir, t
     # Without this marker the stream looks as if it had died just after writing its first batch.
     for marker in (harness.folder / "_checkpoint" / "commits").iterdir():
         marker.unlink()
-    expected = 'SELECT line_id, server, host, path, status, content_size, "time", date FROM feed_requests'
+    expected = """
+        SELECT line_id, server, host, path, status, content_size, "time", date FROM feed_requests"""
     assert_rows(harness.feed(FEED), exact_rows(awkward_dir, expected))
 
 
@@ -92,6 +94,15 @@ def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+@pytest.mark.parametrize("repeats_within, counted", [("1 day", 6), ("1 millisecond", 11)])
+def test_ids_can_be_forgotten_without_dropping_late_lines(spark, tmp_path, repeats_within, counted):
+    harness = Harness(spark, tmp_path, not_found_alerts, repeats_within)
+    first, late = shipped(0, *[line(status=404)] * 5), shipped(5, line(status=404))
+    harness.feed(first)
+    harness.feed(shipped(6, line(time=at(days=30))))
+    assert_rows(harness.feed(first + late).select("not_found"), [(counted,), (counted,)])
+
+
 def test_later_lines_withdraw_an_alert(spark, tmp_path):
     harness = Harness(spark, tmp_path, not_found_alerts)
     alerts = harness.feed(shipped(0, *[line(status=404)] * 5))
