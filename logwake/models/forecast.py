@@ -1,6 +1,6 @@
 """Forecast each server's hourly requests from its daily and weekly rhythm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions import clock, measures
@@ -19,22 +19,27 @@ def hourly_requests(requests: DataFrame) -> DataFrame:
 def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
     """A ``forecast`` for each known server and each of the 168 hours from the second ``start``.
 
-    It is the server's median day on that weekday, which a rush or an outage hardly moves, times
-    the share of its traffic that falls in that hour of the day. Only the weeks before ``start``
+    It is the server's median day on that weekday times the mean share of a day's traffic that
+    falls in that hour, so a single rush or outage hardly moves it. Only the weeks before ``start``
     are used, and a server that was silent in all of them is expected to stay so.
     """
     time = clock.from_seconds(F.col("second"))
-    calendar = {"weekday": F.weekday(time), "hour": F.hour(time)}
+    calendar = {"date": time.cast("date"), "weekday": F.weekday(time), "hour": F.hour(time)}
     earlier = hourly.where(F.col("second") < start)
-    history = earlier.where(F.col("second") >= start - HISTORY_WEEKS * clock.WEEK)
-    history = history.withColumns(calendar)
-    days = history.groupBy("server", "weekday", time.cast("date")).agg(*measures.totals("requests"))
-    by_weekday = days.groupBy("server", "weekday").agg(F.median("requests").alias("on_weekday"))
+    history = (
+        earlier.where(F.col("second") >= start - HISTORY_WEEKS * clock.WEEK)
+        .withColumns(calendar)
+        .withColumn("that_day", F.sum("requests").over(Window.partitionBy("server", "date")))
+    )
+    days = history.select("server", "date", "weekday", "that_day").distinct()
+    by_weekday = days.groupBy("server", "weekday").agg(F.median("that_day").alias("on_weekday"))
     overall = days.groupBy("server").agg(
-        F.median("requests").alias("on_any_day"), F.sum("requests").alias("in_all_hours")
+        F.median("that_day").alias("on_any_day"), F.count("*").alias("days")
+    )
+    by_hour = history.groupBy("server", "hour").agg(
+        F.sum(F.col("requests") / F.col("that_day")).alias("summed_shares")
     )
-    by_hour = history.groupBy("server", "hour").agg(F.sum("requests").alias("in_hour"))
-    forecast = F.coalesce("on_weekday", "on_any_day") * F.col("in_hour") / F.col("in_all_hours")
+    forecast = F.coalesce("on_weekday", "on_any_day") * F.col("summed_shares") / F.col("days")
     first_hour = F.lit(start).cast("bigint")
     hours = F.sequence(first_hour, first_hour + clock.WEEK - 1, F.lit(clock.HOUR))
     return (

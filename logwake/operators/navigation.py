@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions import measures
-from logwake.operators.visits import HOME_PAGE, VISIT, page_views, visit_page_views
+from logwake.operators.visits import HOME_PAGE, VISIT, visit_page_views
 from logwake.primitives import graphs
 from logwake.primitives.ranking import ranked_top, top_per_group
 from logwake.primitives.sequences import with_neighbours
@@ -131,7 +131,8 @@ def frequent_page_sets(
 
 def page_rank(requests: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each page in the graph of moves, weighted by their frequency."""
-    return graphs.page_rank(_edges(requests), damping).toDF("page", "score")
+    edges = _steps(requests).where("source != target")
+    return graphs.page_rank(edges, damping).toDF("page", "score")
 
 
 def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
@@ -139,8 +140,10 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
 
     ``previous_page`` is the smallest page one step closer. Both are null if no way leads there.
     """
-    ways = graphs.shortest_hops(_edges(requests), start).toDF("page", "depth", "previous_page")
-    pages = page_views(requests).select("page").distinct()
+    steps = checkpoint(_steps(requests))
+    edges = steps.where("source != target")
+    ways = graphs.shortest_hops(edges, start).toDF("page", "depth", "previous_page")
+    pages = steps.select(F.col("target").alias("page")).distinct()
     depth = F.when(F.col("page") == start, 0).otherwise(F.col("depth"))
     return pages.join(ways, "page", "left").withColumn("depth", depth)
 
@@ -158,6 +161,7 @@ def _moves(requests: DataFrame) -> DataFrame:
     )
 
 
-def _edges(requests: DataFrame) -> DataFrame:
-    counts = _moves(requests).groupBy("from_page", "to_page").count()
-    return counts.toDF("source", "target", "weight")
+def _steps(requests: DataFrame) -> DataFrame:
+    """How many views of a ``target`` followed one of a ``source``, which is null for entries."""
+    views = _along_visit(visit_page_views(requests), "page", from_page=-1)
+    return views.groupBy("from_page", "page").count().toDF("source", "target", "weight")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions import clf
 from logwake.operators import ingest
+from logwake.primitives.filters import computed_once
 from logwake.sources.scratch import materialize
 
 
@@ -24,7 +25,8 @@ def lines_without_size(lines: DataFrame) -> DataFrame:
 
 def incomplete_rows(parsed: DataFrame) -> DataFrame:
     """The parsed rows that lack a field. Run it before sizes are filled."""
-    return parsed.where(_lacks_a_field())
+    marked = computed_once(parsed.withColumn("is_incomplete", _lacks_a_field()), "is_incomplete")
+    return marked.where("is_incomplete").drop("is_incomplete")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

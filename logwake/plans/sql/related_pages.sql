@@ -1,7 +1,10 @@
-WITH pairs AS (
+WITH nearby AS (
+    SELECT host, visit_no, page, view_no + unnest([-3, -2, -1, 1, 2, 3]) AS view_no FROM page_views
+),
+pairs AS (
     SELECT a.page, b.page AS related_page, count(DISTINCT (host, visit_no)) AS together
-    FROM page_views a JOIN page_views b USING (host, visit_no)
-    WHERE abs(a.view_no - b.view_no) <= 3 AND a.page <> b.page
+    FROM page_views a JOIN nearby b USING (host, visit_no, view_no)
+    WHERE a.page <> b.page
     GROUP BY ALL
 ),
 pages AS (SELECT page, count(DISTINCT (host, visit_no)) AS visits FROM page_views GROUP BY page)
