@@ -8,7 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from logwake.jobs import daily_summary, date_store, feed_merge, file_loader, host_profiles, report
+from logwake.jobs import (
+    daily_summary,
+    date_store,
+    feed_merge,
+    file_loader,
+    host_profiles,
+    host_sketches,
+    report,
+)
 from logwake.plans.catalog import all_queries
 from logwake.session import build_session
 from logwake.sources.feed import read_feed
@@ -30,6 +38,7 @@ STORED_TABLES = {
     "requests": (feed_merge.build_table, feed_merge.merge_feed),
     "daily-traffic": (daily_summary.add_archive, daily_summary.add_feed),
     "host-profiles": (host_profiles.add_archive, host_profiles.add_feed),
+    "host-sketches": (host_sketches.add_lines, host_sketches.add_lines),
 }
 STREAMS = {
     "requests": request_table,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.jobs.ledger import within_ids_of
+from logwake.jobs.ledger import near_ids_of
 from logwake.operators.ingest import (
     REQUEST_FIELDS,
     REQUEST_SCHEMA,
@@ -34,7 +34,7 @@ def merge_feed(feed: DataFrame, folder: str) -> None:
     """
     store = Store(feed.sparkSession, folder)
     fields = F.struct(*REQUEST_FIELDS)
-    known = within_ids_of(store.read(REQUESTS), feed).select(
+    known = near_ids_of(store.read(REQUESTS), feed).select(
         "line_id", fields.alias("before"), "change"
     )
     change = F.when(F.col("change") != "inserted", "updated").otherwise("inserted")

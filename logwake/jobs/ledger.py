@@ -7,18 +7,33 @@ from logwake.sources.scratch import checkpoint
 from logwake.sources.store import Store, Table
 
 COUNTED_LINES = Table("counted_lines", "line_id bigint")
+ID_BLOCK_BITS = 10
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def claim_new_lines(store: Store, lines: DataFrame) -> DataFrame:
     """The ``lines`` that are not counted yet. Once the store is committed, they are."""
     if store.partitions(COUNTED_LINES):
-        counted = within_ids_of(store.read(COUNTED_LINES), lines)
+        counted = near_ids_of(store.read(COUNTED_LINES), lines)
         lines = checkpoint(lines.join(counted, "line_id", "left_anti"))
     store.append(COUNTED_LINES, lines)
     return lines
 
 
-def within_ids_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows in the id range of ``lines``; Parquet skips the rest by its statistics."""
-    low, high = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    return stored.where(F.col("line_id").between(F.lit(low), F.lit(high)))
+def near_ids_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows that may share an id with ``lines``, so that a join shuffles few others.
+
+    Parquet statistics skip what lies outside the range of the ids. Within it, rows are filtered
+    by the blocks of ids that occur in ``lines``, if these are few enough to broadcast.
+    """
+    block = F.shiftright("line_id", ID_BLOCK_BITS)
+    blocks = checkpoint(
+        lines.groupBy(block.alias("block")).agg(
+            F.min("line_id").alias("low"), F.max("line_id").alias("high")
+        )
+    )
+    block_count, low, high = blocks.agg(F.count("*"), F.min("low"), F.max("high")).first()
+    in_range = stored.where(F.col("line_id").between(F.lit(low), F.lit(high)))
+    if block_count > MAX_BROADCAST_BLOCKS:
+        return in_range
+    return in_range.join(F.broadcast(blocks), block == F.col("block"), "left_semi")

@@ -7,8 +7,8 @@ from logwake.functions import clock, measures, outcomes
 from logwake.primitives.filters import computed_once, where_known
 from logwake.primitives.sequences import (
     EVENT_ORDER,
+    growing_chunks,
     hour_chunk,
-    small_chunk,
     timeline,
     with_overlap,
 )
@@ -70,8 +70,10 @@ def path_outages(requests: DataFrame, min_failures: int = 3) -> DataFrame:
         F.lit(False).alias("follows_success"),
     )
     is_long_enough = F.col("failures") >= min_failures
-    for chunk in (small_chunk(), hour_chunk(), F.lit("all time")):
-        spells = _merge_spells(spells, chunk).where(is_long_enough | ~_is_whole())
+    # Nothing more can join a spell that has a success on both sides.
+    is_whole = F.col("follows_success") & F.isnotnull("recovered")
+    for chunk in growing_chunks(settled=is_whole):
+        spells = _merge_spells(spells, chunk).where(is_long_enough | ~is_whole)
     return spells.where(is_long_enough & F.col("follows_success")).select(
         "path",
         F.col("line_id").alias("first_line_id"),
@@ -124,23 +126,15 @@ def server_silences(requests: DataFrame, longer_than: int = clock.HOUR) -> DataF
     )
 
 
-def _is_whole() -> Column:
-    """A spell has a success on both sides, so nothing more can join it."""
-    return F.col("follows_success") & F.isnotnull("recovered")
-
-
 def _merge_spells(spells: DataFrame, chunk: Column) -> DataFrame:
-    """Join each chunk's spells up to the next success; all but its first and last become whole.
-
-    Spells that are whole already get a chunk to themselves, so they never pile up in one task.
-    """
+    """Join each chunk's spells up to the next success; all but its first and last become whole."""
     earlier = (
         Window.partitionBy("path", "chunk")
         .orderBy(*EVENT_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        spells.withColumn("chunk", F.struct(chunk, F.when(_is_whole(), F.col("line_id"))))
+        spells.withColumn("chunk", chunk)
         .withColumn("successes", F.count("recovered").over(earlier))
         .groupBy("path", "chunk", "successes")
         .agg(

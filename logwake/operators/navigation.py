@@ -149,7 +149,7 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
 
 
 def _along_visit(views: DataFrame, column: str, **offsets: int) -> DataFrame:
-    return with_neighbours(views, VISIT, column, offsets, crowded=F.col("is_long"))
+    return with_neighbours(views, VISIT, column, offsets, crowded="is_long")
 
 
 def _moves(requests: DataFrame) -> DataFrame:

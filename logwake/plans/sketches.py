@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwake.jobs import host_sketches
 from logwake.operators import estimates
-from logwake.plans.inputs import load_requests
-from logwake.sources.scratch import materialize
+from logwake.plans.inputs import load_lines, load_requests
+from logwake.sources.scratch import scratch_folder
 
 
 def approx_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique hosts per date, week, month and overall, from a stored sketch per date."""
-    stored = materialize(estimates.daily_host_sketches(load_requests(spark, data_dir)))
-    return estimates.approx_unique_hosts(stored)
+    folder = scratch_folder(spark, "host-sketches")
+    host_sketches.add_lines(load_lines(spark, data_dir), folder)
+    return host_sketches.read_unique_hosts(spark, folder)
 
 
 def approx_hosts_per_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.session import side_session
+from logwake.session import shuffle_partitions, side_session
 from logwake.sources.scratch import cached, checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 8
@@ -105,10 +105,7 @@ def _prepared(edges: DataFrame) -> Iterator[_Graph]:
     spark, edges = edges.sparkSession, checkpoint(edges)
     nodes = materialize(_numbered_nodes(edges))
     link_count, hub_count = nodes.selectExpr("sum(degree + 1)", "count_if(shards > 1)").first()
-    tasks = min(
-        math.ceil((link_count or 1) / LINKS_PER_TASK),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    tasks = min(math.ceil((link_count or 1) / LINKS_PER_TASK), shuffle_partitions(spark))
     session = side_session(
         spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
     )

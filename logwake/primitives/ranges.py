@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.primitives.joins import skew_join
+from logwake.session import shuffle_partitions
 from logwake.sources.scratch import materialize
 
 Lookup = Callable[[DataFrame], DataFrame]
@@ -89,9 +90,8 @@ def _tile(ranges: DataFrame) -> DataFrame:
         F.sequence(F.greatest(first, last - _LAST_CHILD), last),
     )
     # A range becomes some hundred cells, so a table that is small to read is spread out first.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranges.repartition(tasks, "choice")
+        ranges.repartition(shuffle_partitions(ranges.sparkSession), "choice")
         .withColumn("_level", F.explode(F.lit(_LEVELS)))
         .withColumns({"_first": _cell_of(low - 1) + 1, "_last": _cell_of(high + 1) - 1})
         .where(first <= last)

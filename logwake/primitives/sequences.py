@@ -39,35 +39,29 @@ def hour_chunk() -> Column:
     return clock.floor_to(F.col("second"), clock.HOUR)
 
 
+def growing_chunks(settled: Column) -> list[Column]:
+    """The chunks for three passes over a key's events, the last of which spans all time.
+
+    A row that an earlier pass has ``settled`` gets a chunk to itself, so such rows never pile up.
+    """
+    apart = F.when(settled, F.col("line_id"))
+    return [F.struct(small_chunk(), apart), F.struct(hour_chunk(), apart), apart]
+
+
 def with_neighbours(
-    events: DataFrame, keys: Sequence[str], column: str, offsets: Mapping[str, int], crowded: Column
+    events: DataFrame, keys: Sequence[str], column: str, offsets: Mapping[str, int], crowded: str
 ) -> DataFrame:
     """Add the value that ``column`` has some events earlier or later within ``keys``, or null.
 
-    ``offsets`` maps each new column to its distance, negative for earlier events. ``crowded`` is
-    true on all rows of the keys that are too large for one task; other keys take a single pass.
+    ``offsets`` maps each new column to its distance, negative for earlier events. The column
+    ``crowded`` is true for the keys that are too large for one task, and only those are chunked.
     """
-    reach = max(abs(offset) for offset in offsets.values())
-    window = Window.partitionBy(*keys, "_chunk").orderBy(*EVENT_ORDER)
-    before, after = (F.lead("second", offset).over(window) for offset in (-reach, reach))
-    # The struct tells a neighbour whose value is null from one that has not been found yet.
-    found = {
-        name: F.coalesce(name, F.lead(F.struct(column), offset).over(window))
-        for name, offset in offsets.items()
-    }
-
-    def look_around(rows: DataFrame, chunk: Column) -> DataFrame:
-        at_edge = before.isNull() | after.isNull()
-        return rows.withColumn("_chunk", chunk).withColumns({**found, "_at_edge": at_edge})
-
-    blank = events.withColumns({name: F.lit(None) for name in offsets})
-    first_pass = look_around(blank, F.when(crowded, small_chunk()))
-    unsettled = crowded & F.col("_at_edge")
-    by_hour = look_around(first_pass.where(unsettled), hour_chunk())
-    # Rows settled within their hour stay there, so only the edges of the hours meet in one task.
-    overall = look_around(by_hour, F.when(~F.col("_at_edge"), hour_chunk()))
-    columns = [*events.columns, *(F.col(name)[column].alias(name) for name in offsets)]
-    return first_pass.where(~unsettled).select(columns).unionByName(overall.select(columns))
+    whole = Window.partitionBy(*keys, crowded).orderBy(*EVENT_ORDER)
+    ordinary = events.where(~F.col(crowded)).withColumns(
+        {name: F.lead(column, offset).over(whole) for name, offset in offsets.items()}
+    )
+    chunked = _with_chunked_neighbours(events.where(crowded), [*keys, crowded], column, offsets)
+    return ordinary.unionByName(chunked)
 
 
 def with_overlap(events: DataFrame, width: int, reach: int) -> DataFrame:
@@ -80,3 +74,21 @@ def with_overlap(events: DataFrame, width: int, reach: int) -> DataFrame:
     seen_from = clock.floor_to(F.col("second") - reach, width)
     spans = F.when(own == seen_from, F.array(own)).otherwise(F.array(own, seen_from))
     return events.withColumn("span", F.explode(spans)).withColumn("own", F.col("span") == own)
+
+
+def _with_chunked_neighbours(
+    events: DataFrame, keys: Sequence[str], column: str, offsets: Mapping[str, int]
+) -> DataFrame:
+    reach = max(abs(offset) for offset in offsets.values())
+    window = Window.partitionBy(*keys, "_chunk").orderBy(*EVENT_ORDER)
+    before, after = (F.lead("second", offset).over(window) for offset in (-reach, reach))
+    settled = F.col("_settled") | (before.isNotNull() & after.isNotNull())
+    # The struct tells a neighbour whose value is null from one that has not been found yet.
+    found = {
+        name: F.coalesce(name, F.lead(F.struct(column), offset).over(window))
+        for name, offset in offsets.items()
+    }
+    rows = events.withColumns({**dict.fromkeys(offsets, F.lit(None)), "_settled": F.lit(False)})
+    for chunk in growing_chunks(F.col("_settled")):
+        rows = rows.withColumn("_chunk", chunk).withColumns({**found, "_settled": settled})
+    return rows.select(*events.columns, *(F.col(name)[column].alias(name) for name in offsets))

@@ -31,3 +31,13 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in [*changed_since_start, *settings.items()]:
         session.conf.set(name, value)
     return session
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logwake.session import is_local
 from logwake.sources.scratch import cached
 from logwake.sources.store import Store
 
@@ -21,17 +22,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start a stream. Its state lives on disk in RocksDB unless the session chose a state store."""
+    """Start a stream, with ``_stream_defaults`` for the settings that the session leaves open."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    # A stream copies the session's settings as it starts, so the session can be left as it was.
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    defaults = _stream_defaults(spark)
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
-        return writer.start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        # A stream copies the settings as it starts, so the session can be left as it was.
+        for name in defaults:
+            spark.conf.unset(name)
 
 
 def start_into_store(
@@ -59,3 +60,11 @@ def start_into_store(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
     return start(rows.sparkSession, writer, folder, every)
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """State goes to disk in RocksDB, and on one machine into one partition per core."""
+    defaults = {STATE_STORE_SETTING: ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}

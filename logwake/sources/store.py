@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from logwake.sources.folders import Folder
 
 NULL_PARTITION = "none"
+MAX_PARTITION_FOLDERS = 64
 
 _PART = "part"
 
@@ -84,7 +85,10 @@ class Store:
         return self._spark.read.schema(table.schema).parquet(*paths)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows, after compacting any partition that earlier appends have scattered."""
+        stored = self._tables.get(table.name, {})
+        if scattered := [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]:
+            self.replace(table, self.read(table, scattered), scattered)
         self.replace(table, rows, partitions=())
 
     def replace(

@@ -6,9 +6,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from logwake.jobs import host_sketches
 from logwake.operators import estimates
 from logwake.plans import sketches
-from tests.compare import exact_rows
+from tests.builders import at, line, lines_of
+from tests.compare import assert_rows, exact_rows
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -29,6 +31,13 @@ def test_unique_hosts_of_every_period(spark, data_dir):
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_stored_sketches_absorb_new_and_repeated_lines(spark, tmp_path):
+    for values in ([line("a"), line("b")], [line("b"), line("c"), line("a", at(days=1))]):
+        host_sketches.add_lines(lines_of(spark, values), str(tmp_path))
+    periods = host_sketches.read_unique_hosts(spark, str(tmp_path)).drop("period_start")
+    assert_rows(periods, [("date", 3), ("date", 1), ("week", 3), ("month", 3), ("all", 3)])
+
+
 def test_hosts_per_path(spark, data_dir):
     by_path = "SELECT path, count(*), count(DISTINCT host) FROM requests GROUP BY 1"
     exact = exact_rows(data_dir, by_path)

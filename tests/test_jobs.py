@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from logwake.jobs import daily_summary, date_store, feed_merge, file_loader, host_profiles, report
+from logwake.jobs.ledger import near_ids_of
 from logwake.plans.catalog import all_sql
 from logwake.sources.log_files import write_log_files
 from logwake.sources.store import Store
@@ -122,3 +123,14 @@ def test_a_refresh_rewrites_only_the_dates_that_gain_lines(spark, tmp_path):
     summary = Store(spark, folder).read(daily_summary.SUMMARY)
     assert_rows(summary, [(FIRST_DATE, 1, 1, 0, 100, 0), (SECOND_DATE, 2, 1, 0, 200, 1)])
     assert files_of(spark, folder, daily_summary.SUMMARY, FIRST_DATE) == untouched
+
+
+@pytest.mark.parametrize("max_blocks, rows_kept", [(2, 2048), (1, 10240)])
+def test_stored_rows_are_narrowed_by_broadcast_only_within_its_bound(
+    spark, monkeypatch, max_blocks, rows_kept
+):
+    monkeypatch.setattr("logwake.jobs.ledger.MAX_BROADCAST_BLOCKS", max_blocks)
+    stored = spark.range(-20_000, 20_000).toDF("line_id")
+    lines = stored.where("line_id IN (-5120, 5119)")
+    near = near_ids_of(stored, lines)
+    assert near.count() == rows_kept and lines.subtract(near).isEmpty()

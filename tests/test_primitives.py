@@ -44,10 +44,11 @@ def test_neighbours_are_found_across_every_kind_of_chunk(spark, rng):
     ids = rng.sample(range(-300_000, 300_000), len(seconds))
     data = [(rng.choice("aaabc"), *row, rng.choice([None, row[1]])) for row in zip(seconds, ids)]
     events = frame(spark, "key string, second bigint, line_id bigint, value bigint", data)
+    events = events.withColumn("is_large", F.col("key") != "c")
     offsets = {"back_3": -3, "back_1": -1, "ahead_2": 2}
     window = Window.partitionBy("key").orderBy("second", "line_id")
     expected = events.select("*", *(F.lead("value", n).over(window) for n in offsets.values()))
-    actual = with_neighbours(events, ["key"], "value", offsets, crowded=F.col("key") != "c")
+    actual = with_neighbours(events, ["key"], "value", offsets, crowded="is_large")
     assert_rows(actual, expected.collect())
 
 

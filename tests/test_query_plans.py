@@ -70,7 +70,9 @@ def test_unused_fields_are_neither_read_nor_parsed(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", ["page_engagement", "top_page_routes", "related_pages"])
-def test_stitching_long_visits_takes_no_further_scan(spark, sample_dir, plan_of, monkeypatch, name):
+def test_long_visits_take_no_further_scan(spark, sample_dir, plan_of, configure, monkeypatch, name):
+    """As on a log whose slices are too many to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("logwake.operators.visits.LONG_VISIT_REQUESTS", 100)
     rows = QUERIES[name](spark, sample_dir)
     rows.collect()

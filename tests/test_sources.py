@@ -68,6 +68,14 @@ def test_accumulating_adds_to_what_is_stored(spark, store):
     assert_rows(store.read(COUNTS, ["a/1"]), [("a/1", "x", 1), ("a/1", None, 7), ("a/1", "y", 6)])
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("logwake.sources.store.MAX_PARTITION_FOLDERS", 3)
+    for count in range(4):
+        store.append(COUNTS, counts(spark, ("b", "y", count)))
+    assert_rows(store.read(COUNTS, ["b"]), [("b", "y", count) for count in range(4)])
+    assert len(store.read(COUNTS, ["b"]).inputFiles()) == 2
+
+
 def test_replaced_folders_are_listed_and_left_in_place(spark, store):
     [replaced] = store.read(COUNTS, ["none"]).inputFiles()
     store.upsert(COUNTS, counts(spark, (None, "x", 4)))

@@ -33,6 +33,12 @@ JOBS = {
 FEED = awkward_data.tables()["log_feed"]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    """Each one opens a state store at every restart."""
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 class Harness:
     """A streaming job with its inbox and output folder."""
 
