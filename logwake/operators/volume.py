@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions import measures, outcomes, urls
+from logwake.operators.daily import dated
 from logwake.primitives.ranking import with_running_totals
 
 
@@ -66,3 +67,36 @@ def size_percentiles_by_type(
         for percent in percents
     )
     return ranked.groupBy("extension").agg(*measures.totals("requests", "bytes"), *percentiles)
+
+
+def cache_efficiency(requests: DataFrame) -> DataFrame:
+    """Per file extension, how much clients cache and how many bytes better caching would save.
+
+    ``sent`` counts 200 responses with content and ``not_modified`` the 304s. A response is
+    ``resent`` if its host had already been sent that path, at that size, on the same date.
+    """
+    is_sent = outcomes.is_ok() & (F.col("content_size") > 0)
+    resent = F.greatest(F.col("sent") - 1, F.lit(0))
+    return (
+        dated(requests.where(F.col("status").isin(outcomes.OK, outcomes.NOT_MODIFIED)), "host")
+        .groupBy("host", "path", "date", "content_size")
+        .agg(F.count_if(is_sent).alias("sent"), F.count_if(~outcomes.is_ok()).alias("not_modified"))
+        .groupBy(urls.extension(F.col("path")).alias("extension"))
+        .agg(
+            *measures.totals("sent", "not_modified"),
+            F.sum(resent).alias("resent"),
+            F.sum(resent * F.col("content_size")).alias("resent_bytes"),
+        )
+    )
+
+
+def method_counts(records: DataFrame) -> DataFrame:
+    """Requests, hosts and errors per method and protocol, from the rows of ``parse_full_record``.
+
+    It shows who still needs an old protocol. Invalid lines have a null method and protocol.
+    """
+    return records.groupBy("method", "protocol").agg(
+        measures.requests(),
+        measures.unique_hosts(),
+        F.count_if(outcomes.in_class(4, 5)).alias("errors"),
+    )

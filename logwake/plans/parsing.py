@@ -1,9 +1,10 @@
-"""Queries that parse, check and clean the archived lines."""
+"""Queries that parse, check and clean the lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.operators import full_record, ingest, quality
-from logwake.plans.inputs import load_lines, load_parsed
+from logwake.operators import collection, full_record, ingest, quality
+from logwake.plans.inputs import load_lines, load_parsed, load_requests
+from logwake.sources.tables import read_table
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,13 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that were logged more than once."""
     return quality.repeated_lines(load_lines(spark, data_dir, "log_file"))
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose times lie far from the rest of their log file."""
+    return collection.clock_faults(load_requests(spark, data_dir, "server", "log_file"))
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's shipping delays and repeated deliveries per date."""
+    return collection.feed_delivery_report(read_table(spark, data_dir, "log_feed"))

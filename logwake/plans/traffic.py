@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwake.operators import audience, daily, hosts, paths, volume
-from logwake.plans.inputs import load_requests
+from logwake.operators.full_record import parse_full_record
+from logwake.plans.inputs import load_lines, load_requests
 from logwake.sources.tables import read_table
 
 
@@ -37,6 +38,16 @@ def distinct_status_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.distinct_status_count(load_requests(spark, data_dir))
 
 
+def method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, hosts and errors per method and protocol."""
+    return volume.method_counts(parse_full_record(load_lines(spark, data_dir)))
+
+
+def cache_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache hits and needlessly resent bytes per file extension."""
+    return volume.cache_efficiency(load_requests(spark, data_dir))
+
+
 def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per host."""
     return hosts.host_counts(load_requests(spark, data_dir))

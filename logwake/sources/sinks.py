@@ -6,7 +6,6 @@ folder, so starting a stream on the same folder resumes it.
 """
 
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -45,7 +44,7 @@ def start_into_store(
     """Have ``apply`` fold each batch of new or changed ``rows`` into a store, exactly once.
 
     The batch's number is committed with its changes, so a batch that is replayed after a stop is
-    recognised. Turn ``cache`` off if ``apply`` reads the batch only once.
+    recognised. Turn ``cache`` off if ``apply`` reads the whole batch exactly once.
     """
     store = Store(rows.sparkSession, folder)
 
@@ -54,7 +53,12 @@ def start_into_store(
             # The rows are stored already, but running the batch is what rebuilds its state.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch) if cache else nullcontext():
+        if cache:
+            with cached(batch):
+                # Counting runs all of the batch, which its state needs even if ``apply`` does not.
+                if batch.count():
+                    apply(store, batch)
+        else:
             apply(store, batch)
         store.commit(batch_id)
 

@@ -18,9 +18,10 @@ from logwake.operators import (
     visits,
     volume,
 )
+from logwake.operators.full_record import parse_full_record
 from logwake.plans import errors
 from tests.brute_force import edit_distance
-from tests.builders import at, frame, line, requests_of
+from tests.builders import at, frame, line, lines_of, requests_of
 from tests.compare import assert_rows, exact_rows
 
 
@@ -47,6 +48,13 @@ def test_series_and_top_lists_come_in_order(spark):
     assert_rows(not_found.top_not_found_paths(requests, status=500), [("/c", 1)])
 
 
+def test_methods_are_counted_per_protocol(spark):
+    post = line(status=501).replace("GET", "POST").replace(" HTTP/1.1", "")
+    records = parse_full_record(lines_of(spark, [line("a"), line("b", status=404), post, None]))
+    expected = [("GET", "HTTP/1.1", 2, 2, 1), ("POST", None, 1, 1, 1), (None, None, 1, 0, 0)]
+    assert_rows(volume.method_counts(records), expected)
+
+
 def test_a_frequent_host_is_strictly_above_the_threshold(spark):
     requests = requests_of(spark, [line("ten")] * 10 + [line("eleven")] * 11)
     assert_rows(hosts.frequent_hosts(requests), [("eleven",)])

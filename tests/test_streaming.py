@@ -109,6 +109,13 @@ def test_ids_can_be_forgotten_without_dropping_late_lines(spark, tmp_path, repea
     assert_rows(harness.feed(first + late).select("not_found"), [(counted,), (counted,)])
 
 
+def test_state_survives_batches_that_change_no_table(spark, empty_dir, tmp_path):
+    no_files = read_table(spark, empty_dir, "site_files")
+    harness = Harness(spark, tmp_path, missing_files, site_files=no_files)
+    for line_id, status in enumerate([404, 200, 404]):
+        assert harness.feed(shipped(line_id, line(status=status))).isEmpty()
+
+
 def test_later_lines_withdraw_an_alert(spark, tmp_path):
     harness = Harness(spark, tmp_path, not_found_alerts)
     alerts = harness.feed(shipped(0, *[line(status=404)] * 5))
