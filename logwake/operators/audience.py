@@ -1,4 +1,7 @@
-"""How many hosts the site has over time, and how many of them come back."""
+"""How many hosts the site has over time, and how many of them come back.
+
+Requests are first reduced to distinct dates or weeks, so a window over one host stays small.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -55,7 +55,7 @@ def daily_top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
     That rank may be far down. It is found by counting the paths that stood at least as high, so
     no date is ever sorted as a whole.
     """
-    counts = checkpoint(dated(requests).groupBy("date", "path").count())
+    counts = _daily_counts(requests)
     leaders = materialize(top_per_group(counts, ["date"], _busiest_first(), k))
     day_before = counts.select(
         F.date_add("date", 1).alias("date"),
@@ -87,14 +87,14 @@ def daily_top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
 
 def trending_paths(requests: DataFrame, k: int = 25, days: int = 7) -> DataFrame:
     """The ``k`` paths that rose and fell most in the log's last ``days`` against those before."""
-    latest_date = requests.agg(F.max("time").cast("date")).scalar()
+    counts = _daily_counts(requests)
     age, change = F.col("age"), F.col("change")
+    recent = F.sum(F.when(age < days, F.col("count")).otherwise(0))
     movers = (
-        dated(requests)
-        .select("path", F.datediff(latest_date, "date").alias("age"))
+        counts.withColumn("age", F.datediff(counts.agg(F.max("date")).scalar(), "date"))
         .where(age < 2 * days)
         .groupBy("path")
-        .agg(F.count_if(age < days).alias("recent"), F.count_if(age >= days).alias("earlier"))
+        .agg(recent.alias("recent"), (F.sum("count") - recent).alias("earlier"))
         .withColumn("change", F.col("recent") - F.col("earlier"))
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
@@ -137,5 +137,10 @@ def query_parameter_counts(requests: DataFrame) -> DataFrame:
     )
 
 
+def _daily_counts(requests: DataFrame) -> DataFrame:
+    """The ``count`` per date and path, computed once for several uses."""
+    return checkpoint(dated(requests).groupBy("date", "path").count())
+
+
 def _busiest_first() -> list[Column]:
     return [F.desc("count"), F.asc("path")]

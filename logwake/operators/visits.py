@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logwake.functions import clock, measures, outcomes, urls
 from logwake.primitives.filters import computed_once
 from logwake.primitives.sequences import EVENT_ORDER, line_block, timeline
+from logwake.sources.scratch import materialize
 
 IDLE_SECONDS = 30 * clock.MINUTE
 LONG_VISIT_REQUESTS = 50_000
@@ -28,29 +29,17 @@ def page_views(requests: DataFrame) -> DataFrame:
 def visit_page_views(requests: DataFrame) -> DataFrame:
     """The page views with the ``visit_no`` they belong to, and whether that visit ``is_long``."""
     visit_requests = F.sum("requests").over(Window.partitionBy(*VISIT))
-    slices = number_visits(activity_slices(requests, salted=True)).select(
+    events = timeline(requests, "host").withColumn("slice", _salted_slice())
+    slices = number_visits(_summarise(events)).select(
         *VISIT, "slice", (visit_requests > LONG_VISIT_REQUESTS).alias("is_long")
     )
-    views = page_views(requests).select("host", _slice(salted=True), *EVENT_ORDER, "page")
-    return views.join(slices, ["host", "slice"]).drop("slice")
+    views = page_views(requests).select("host", *EVENT_ORDER, "page")
+    return views.withColumn("slice", _salted_slice()).join(slices, ["host", "slice"]).drop("slice")
 
 
-def activity_slices(requests: DataFrame, *aggregates: Column, salted: bool = False) -> DataFrame:
-    """A row per host and half hour: ``first_second``, ``last_second``, ``requests`` and more.
-
-    Slices that are to be joined back to their requests should be ``salted``, which splits each by
-    line id so that a flood within one half hour is not a single join key.
-    """
-    return (
-        timeline(requests, "host")
-        .groupBy("host", _slice(salted))
-        .agg(
-            F.min("second").alias("first_second"),
-            F.max("second").alias("last_second"),
-            measures.requests(),
-            *aggregates,
-        )
-    )
+def activity_slices(requests: DataFrame, *aggregates: Column) -> DataFrame:
+    """A row per host and half hour: ``first_second``, ``last_second``, ``requests`` and more."""
+    return _summarise(timeline(requests, "host").withColumn("slice", _slice()), *aggregates)
 
 
 def number_visits(spans: DataFrame) -> DataFrame:
@@ -130,37 +119,38 @@ def download_funnel(requests: DataFrame) -> DataFrame:
     A visit completes the funnel if another page was viewed between its first view of the home page
     and its last download. Those two are aggregates, so no visit has to be put in order.
     """
-    position = F.struct(*EVENT_ORDER)
-    is_view, is_home = outcomes.is_page_view(), _page() == HOME_PAGE
-    slices = activity_slices(
-        requests,
-        F.min(F.when(is_view & is_home, position)).alias("first_home"),
-        F.max(F.when(outcomes.is_document_download(), position)).alias("last_download"),
-        salted=True,
+    stage = (
+        F.when(outcomes.is_page_view() & (_page() == HOME_PAGE), "home")
+        .when(outcomes.is_page_view(), "other page")
+        .when(outcomes.is_document_download(), "download")
+    )
+    events = timeline(requests, "host").select("host", *EVENT_ORDER, stage.alias("stage"))
+    events = materialize(events).withColumn("slice", _salted_slice())
+    home, other_page, download = (
+        F.when(F.col("stage") == name, F.struct(*EVENT_ORDER))
+        for name in ("home", "other page", "download")
     )
+    slices = _summarise(events, F.min(home).alias("home"), F.max(download).alias("download"))
     visit = Window.partitionBy(*VISIT)
     milestones = number_visits(slices).select(
         *VISIT,
         "slice",
         clock.date_of(F.min("first_second").over(visit)).alias("date"),
-        F.min("first_home").over(visit).alias("first_home"),
-        F.max("last_download").over(visit).alias("last_download"),
+        F.min("home").over(visit).alias("first_home"),
+        F.max("download").over(visit).alias("last_download"),
     )
-    other_view, first_home = F.col("other_view"), F.col("first_home")
+    first_home = F.col("first_home")
     return (
-        timeline(requests, "host")
-        .withColumn("other_view", F.when(is_view & ~is_home, position))
-        .select("host", _slice(salted=True), "other_view")
-        .join(milestones, ["host", "slice"])
+        events.join(milestones, ["host", "slice"])
         .groupBy("date", *VISIT, first_home.isNotNull().alias("saw_home"))
         .agg(
-            F.bool_or(other_view > first_home).alias("browsed"),
-            F.bool_or(other_view.between(first_home, F.col("last_download"))).alias("downloaded"),
+            F.bool_or(other_page > first_home).alias("browsed"),
+            F.bool_or(other_page.between(first_home, F.col("last_download"))).alias("downloaded"),
         )
         .groupBy("date")
         .agg(
             F.count("*").alias("visits"),
-            *(F.count_if(stage).alias(stage) for stage in ("saw_home", "browsed", "downloaded")),
+            *(F.count_if(name).alias(name) for name in ("saw_home", "browsed", "downloaded")),
         )
     )
 
@@ -169,7 +159,19 @@ def _page() -> Column:
     return urls.file(F.col("path"))
 
 
-def _slice(salted: bool) -> Column:
-    """Identifies a slice by its first second, plus any salt."""
-    salt = F.pmod(line_block(), F.lit(SLICE_SALTS)) if salted else 0
-    return (clock.floor_to(F.col("second"), IDLE_SECONDS) + salt).alias("slice")
+def _slice() -> Column:
+    return clock.floor_to(F.col("second"), IDLE_SECONDS)
+
+
+def _salted_slice() -> Column:
+    """For joining slices back to their events: a flood in one half hour gets many join keys."""
+    return _slice() + F.pmod(line_block(), F.lit(SLICE_SALTS))
+
+
+def _summarise(events: DataFrame, *aggregates: Column) -> DataFrame:
+    return events.groupBy("host", "slice").agg(
+        F.min("second").alias("first_second"),
+        F.max("second").alias("last_second"),
+        measures.requests(),
+        *aggregates,
+    )

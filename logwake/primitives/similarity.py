@@ -3,8 +3,8 @@
 Cut a text into k + 1 pieces, and k edits must leave one piece intact and nearly in place (Li, Deng,
 Wang and Feng, "Pass-Join", VLDB 2011). Texts that share such a piece form a block, and only pairs
 within a block are compared. URLs share long pieces such as ``/index.html``, so some blocks are
-crowded. The same argument holds for what is left of the texts once the shared piece is taken out,
-so crowded blocks are cut again until they are small.
+crowded. The same argument holds for the rest of the texts once the shared piece is taken out, so a
+crowded block is cut again, through the stretch in which its candidates differ.
 """
 
 from functools import reduce
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logwake.sources.scratch import checkpoint, materialize
 
-SMALL_BLOCK = 32
+SMALL_BLOCK = 256
 
 
 def near_matches(
@@ -32,23 +32,34 @@ def near_matches(
         texts = _cut(checkpoint(texts.distinct()), pieces, _alignments(max_distance))
         candidates = _cut(checkpoint(candidates), pieces, [(i, 0, 0) for i in range(pieces)])
         blocks = materialize(_shared_blocks(texts, candidates, pieces, small_block))
-        small, crowded = blocks.where(~F.col("crowded")), blocks.where("crowded")
+        small = blocks.where(F.isnull("common")).select("block")
+        crowded = blocks.where(F.isnotnull("common"))
         # Spark underestimates exploded rows, so neither side may be broadcast on its estimate.
-        compared = _within(texts, small).join(_within(candidates, small).hint("merge"), "block")
+        compared = texts.join(small, "block", "left_semi").join(
+            candidates.join(small, "block", "left_semi").hint("merge"), "block"
+        )
         pairs.append(compared.drop("block", "rest"))
         if crowded.isEmpty():
             break
-        texts, candidates = _within(texts, crowded), _within(candidates, crowded)
+        texts, candidates = texts.join(crowded, "block"), candidates.join(crowded, "block")
     distance = F.levenshtein("text", "candidate", max_distance)
     return reduce(DataFrame.union, pairs).withColumn("distance", distance).where("distance >= 0")
 
 
 def _uncut(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumns({"block": F.lit(0), "rest": F.col(column)})
+    """All rows in one block, whose candidates have no common length, head or tail."""
+    block, common = _block(F.lit(None).cast("int"), F.lit(0)), _common_ends(F.lit(0), F.lit(0))
+    return rows.withColumns({"block": block, "rest": F.col(column), "common": common})
 
 
-def _within(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    return rows.join(blocks, "block", "left_semi")
+def _block(length: Column, identity: Column) -> Column:
+    """The length of the candidates' rests, and a hash. A collision only adds comparisons."""
+    return F.struct(length.alias("length"), identity.alias("identity"))
+
+
+def _common_ends(head: Column, tail: Column) -> Column:
+    """How many characters the rests of a block's candidates share at either end."""
+    return F.struct(head.alias("head"), tail.alias("tail"))
 
 
 def _alignments(edits: int) -> list[tuple[int, int, int]]:
@@ -68,32 +79,47 @@ def _alignments(edits: int) -> list[tuple[int, int, int]]:
 def _cut(rows: DataFrame, pieces: int, alignments: list[tuple[int, int, int]]) -> DataFrame:
     """For each alignment, move one piece out of ``rest`` and into the identity of the ``block``."""
     piece, longer, moved = (F.col("alignment")[index] for index in range(3))
-    rest = F.col("rest")
+    rest, head, tail = F.col("rest"), F.col("common.head"), F.col("common.tail")
     length = F.length(rest) - longer
 
     def boundary(number: Column) -> Column:
-        return F.floor(length * number / pieces).cast("int") + moved
+        inner = head + F.floor((length - head - tail) * number / pieces)
+        place = F.when(number == 0, 0).when(number == pieces, length).otherwise(inner)
+        return place.cast("int") + moved
 
-    start, end = boundary(piece), boundary(piece + 1)
-    block = F.xxhash64("block", length, piece, F.substr(rest, start + 1, end - start))
-    remainder = F.concat(F.left(rest, start), F.substr(rest, end + 1))
+    start, end = F.col("start"), F.col("end")
+    size = end - start
+    block = _block(length - size, F.xxhash64("block", piece, F.substr(rest, start + 1, size)))
     return (
         rows.withColumn("alignment", F.explode(F.lit([list(each) for each in alignments])))
-        .where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
-        .withColumns({"block": block, "rest": remainder})
-        .drop("alignment")
+        .where(length == F.coalesce("block.length", length))
+        .withColumns({"start": boundary(piece), "end": boundary(piece + 1)})
+        .where((start >= 0) & (size >= 0) & (end <= F.length(rest)))
+        .withColumns({"block": block, "rest": F.overlay(rest, F.lit(""), start + 1, size)})
+        .drop("alignment", "common", "start", "end")
     )
 
 
 def _shared_blocks(texts: DataFrame, candidates: DataFrame, pieces: int, small: int) -> DataFrame:
-    """The blocks with rows on both sides, and whether each has to be cut again."""
-    members = texts.select("block", F.lit(None).alias("length")).union(
-        candidates.select("block", F.length("rest"))
-    )
-    smaller_side = F.least(F.count("length"), F.count_if(F.isnull("length")))
+    """The blocks with rows on both sides, and the ``common`` ends of those to be cut again.
+
+    Candidates that differ in fewer places than there are pieces cannot be told apart by cutting.
+    """
+    rest = F.col("rest")
+    members = candidates.select("block", rest).union(texts.select("block", F.lit(None)))
+    smaller_side = F.least(F.count(rest), F.count_if(rest.isNull()))
+    common = _common_ends(_common_head(rest), _common_head(F.reverse(rest)))
+    can_be_cut = F.expr("block.length - common.head - common.tail") >= pieces
     return (
         members.groupBy("block")
-        .agg(smaller_side.alias("rows"), F.min("length").alias("length"))
+        .agg(smaller_side.alias("rows"), F.when(smaller_side > small, common).alias("common"))
         .where("rows > 0")
-        .select("block", ((F.col("rows") > small) & (F.col("length") >= pieces)).alias("crowded"))
+        .select("block", F.when(can_be_cut, F.col("common")).alias("common"))
     )
+
+
+def _common_head(text: Column) -> Column:
+    """How many leading characters a group's texts of equal length share; null if they share all."""
+    least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+    first_difference = F.array_position(F.zip_with(least, greatest, lambda a, b: a != b), True)
+    return F.nullif(first_difference, F.lit(0)) - 1

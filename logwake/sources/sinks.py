@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logwake.session import is_local
+from logwake.sources.folders import Folder
 from logwake.sources.scratch import cached
 from logwake.sources.store import Store
 
+PROGRESS = "_checkpoint"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,7 +29,7 @@ def start(
     for name, value in defaults.items():
         spark.conf.set(name, value)
     try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/{PROGRESS}")
     finally:
         # A stream copies the settings as it starts, so the session can be left as it was.
         for name in defaults:
@@ -46,7 +48,10 @@ def start_into_store(
     The batch's number is committed with its changes, so a batch that is replayed after a stop is
     recognised. Turn ``cache`` off if ``apply`` reads the whole batch exactly once.
     """
-    store = Store(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    store = Store(spark, folder)
+    if store.last_batch >= 0 and PROGRESS not in Folder(spark, folder).names():
+        raise FileNotFoundError(f"{folder} has lost its {PROGRESS}; rebuild it in a new folder")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch:
@@ -63,7 +68,7 @@ def start_into_store(
         store.commit(batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
-    return start(rows.sparkSession, writer, folder, every)
+    return start(spark, writer, folder, every)
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 
 import pytest
 from pyspark.sql import Window
@@ -87,6 +88,20 @@ def test_no_near_match_is_missed_however_blocks_are_cut(spark, rng, max_distance
     assert_rows(actual.distinct(), [row for row in distances if row[2] <= max_distance])
 
 
+def test_long_shared_stretches_do_not_multiply_the_comparisons(spark, rng):
+    names = {"".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(400)}
+    candidates = [f"/{'long/' * 200}{name}{'/tail' * 100}" for name in sorted(names)]
+    places = [rng.randrange(len(candidate)) for candidate in candidates]
+    texts = [f"{whole[:place]}#{whole[place:]}" for whole, place in zip(candidates, places)]
+    matches = near_matches(
+        frame(spark, "text string", list(zip(texts))),
+        frame(spark, "candidate string", list(zip(candidates))),
+        max_distance=2,
+    )
+    assert_rows(matches.distinct(), zip(texts, candidates, itertools.repeat(1)))
+    assert matches.count() <= 9 * len(texts)
+
+
 @pytest.mark.parametrize("links_per_task", [3, graphs.LINKS_PER_TASK])
 def test_page_rank_with_sinks_and_hubs(spark, rng, monkeypatch, links_per_task):
     monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)

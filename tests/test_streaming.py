@@ -5,6 +5,7 @@ import pytest
 from logwake.plans.catalog import all_sql
 from logwake.sources.feed import read_feed
 from logwake.sources.sinks import STATE_STORE_SETTING
+from logwake.sources.store import Store
 from logwake.sources.tables import read_table
 from logwake.streaming import (
     daily_hosts,
@@ -116,6 +117,13 @@ def test_state_survives_batches_that_change_no_table(spark, empty_dir, tmp_path)
         assert harness.feed(shipped(line_id, line(status=status))).isEmpty()
 
 
+def test_a_table_without_its_saved_progress_is_refused(spark, tmp_path):
+    harness = Harness(spark, tmp_path, top_not_found)
+    Store(spark, harness.folder).commit(batch_id=3)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        harness.feed(shipped(0, line(status=404)))
+
+
 def test_later_lines_withdraw_an_alert(spark, tmp_path):
     harness = Harness(spark, tmp_path, not_found_alerts)
     alerts = harness.feed(shipped(0, *[line(status=404)] * 5))
