@@ -20,8 +20,9 @@ from logwake.jobs import (
 from logwake.plans.catalog import all_queries
 from logwake.session import build_session
 from logwake.sources.feed import read_feed
+from logwake.sources.log_files import FOLDER_NAME, read_log_archive
 from logwake.sources.store import Store
-from logwake.sources.tables import SCHEMAS
+from logwake.sources.tables import SCHEMAS, table_path
 from logwake.streaming import (
     daily_hosts,
     live_visits,
@@ -80,6 +81,12 @@ def _report(args: argparse.Namespace) -> None:
     report.write_reports(_session(args), args.logs, args.output_dir).show(vertical=True)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Turn raw log files into the access_log table of a data folder."""
+    lines = read_log_archive(_session(args), args.logs, args.server_pattern)
+    lines.write.parquet(table_path(args.data_dir, "access_log"))
+
+
 def _load(args: argparse.Namespace) -> None:
     """Add the log files that have landed since the last run to a stored request table."""
     file_loader.load_new_files(_session(args), args.landing_dir, args.folder)
@@ -144,6 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("logs", nargs="+", help="log files, globs or folders")
     command.add_argument("output_dir", help="new folder for the reports")
 
+    command = add("archive", _archive)
+    command.add_argument("logs", nargs="+", help="log files, globs or folders")
+    command.add_argument("data_dir", help="data folder that has no access_log table yet")
+    command.add_argument(
+        "--server-pattern",
+        default=FOLDER_NAME,
+        help="regex whose group finds the server in a file's path; by default its folder's name",
+    )
+
     command = add("load", _load)
     command.add_argument("landing_dir", help="folder in which rotated log files land")
     command.add_argument("folder", help="folder of the stored table")

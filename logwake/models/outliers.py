@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.models.features import behaviour, host_activity, with_scaled_features
-from logwake.primitives.ranking import with_global_rank
+from logwake.primitives.ranking import with_rank
 from logwake.sources.scratch import checkpoint
 
 # Added to each variance, since normal hosts may not differ at all in some trait.
 VARIANCE_FLOOR = 0.05
 REFITS = 2
+HARMLESS_TRAITS = ("reads_robots_txt",)
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,10 @@ def unusual_hosts(requests: DataFrame, normal_share: float = 0.75) -> DataFrame:
 
     Normal is the profile of the ``normal_share`` of hosts closest to it, found by refitting, so
     that a large group of scanners cannot make scanning look normal. ``reason`` names the trait in
-    which a host stands out most.
+    which a host stands out most, and ``reason_rank`` orders the hosts with that reason, so that a
+    crowd of uptime monitors does not hide the worst scanner.
     """
-    traits = behaviour()
+    traits = {name: trait for name, trait in behaviour().items() if name not in HARMLESS_TRAITS}
     activity = checkpoint(host_activity(requests))
     details = ["requests", "paths", "not_found", "bytes"]
     hosts = checkpoint(with_scaled_features(activity, traits).select("host", *details, "features"))
@@ -79,4 +81,7 @@ def unusual_hosts(requests: DataFrame, normal_share: float = 0.75) -> DataFrame:
         F.greatest(*reasons).reason.alias("reason"),
         *details,
     )
-    return with_global_rank(scored, [F.desc("score"), "host"]).select("rank", *scored.columns)
+    order = [F.desc("score"), "host"]
+    by_reason = with_rank(scored, ["reason"], order).withColumnRenamed("rank", "reason_rank")
+    ranked = with_rank(by_reason, [], order)
+    return ranked.select("rank", "host", "score", "reason", "reason_rank", *details)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from logwake.functions import urls
 from logwake.operators.visits import page_views
-from logwake.primitives.ranking import top_per_group, with_running_totals
+from logwake.primitives.ranking import top_per_group, with_rank
 from logwake.sources.scratch import checkpoint, materialize
 
 # Everyone's taste weighs as much as this many pages of a host's own history.
 PRIOR_PAGES = 5
+PLACES_PER_BATCH = 1000
 
 # The shelf that holds every page. No section has a slash in its name.
 _WHOLE_SITE = "/"
@@ -45,10 +46,7 @@ def recommend_pages(viewed: DataFrame, k: int = 5) -> DataFrame:
     own_taste = F.when(is_section, F.col("seen") / F.col("total_hosts")).otherwise(0)
     common_taste = PRIOR_PAGES / max(viewed.count(), 1)
     candidates = (
-        viewed.select("host", _shelves())
-        .groupBy("host", "shelf")
-        .agg(F.count("*").alias("seen"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + k)))
+        _places_to_score(viewed, k)
         .join(_shelved_pages(viewed), ["shelf", "place"])
         .groupBy("host", "page")
         .agg(F.max(F.col("hosts") * (own_taste + common_taste)).alias("score"))
@@ -73,11 +71,22 @@ def _shelves() -> Column:
     return F.explode(F.array(urls.section(F.col("page")), F.lit(_WHOLE_SITE))).alias("shelf")
 
 
+def _places_to_score(viewed: DataFrame, k: int) -> DataFrame:
+    """The first ``seen`` + k places of each host's shelves. A proxy's are made by many tasks."""
+    first, last = F.col("first"), F.col("seen") + k
+    return (
+        viewed.select("host", _shelves())
+        .groupBy("host", "shelf")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BATCH))))
+        .repartition("host", "shelf", "first")
+        .withColumn("last", F.least(last, first + PLACES_PER_BATCH - 1))
+        .withColumn("place", F.explode(F.sequence("first", "last")))
+    )
+
+
 def _shelved_pages(viewed: DataFrame) -> DataFrame:
     """Each page's ``hosts``, its ``place`` on each shelf, and the shelf's ``total_hosts``."""
-    pages = viewed.groupBy("page").agg(F.count("*").alias("hosts"), F.lit(1).alias("place"))
-    shelved = with_running_totals(
-        pages.select("*", _shelves()), ["shelf"], [F.desc("hosts"), "page"], ["place", "hosts"]
-    )
-    place = F.col("running_place").alias("place")
-    return materialize(shelved.select("shelf", place, "page", "hosts", "total_hosts"))
+    pages = viewed.groupBy("page").agg(F.count("*").alias("hosts")).select("*", _shelves())
+    shelved = with_rank(pages, ["shelf"], [F.desc("hosts"), "page"], ["hosts"])
+    return materialize(shelved.withColumnRenamed("rank", "place").drop("running_hosts"))

@@ -1,6 +1,6 @@
 """Tell robots from people, learning from the hosts that staff have labelled."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -23,32 +23,43 @@ def latest_labels(host_labels: DataFrame) -> DataFrame:
     )
 
 
-def classify_robots(requests: DataFrame, host_labels: DataFrame) -> DataFrame:
-    """Give every host a ``robot_score`` from 0 to 1 by logistic regression on its behaviour.
-
-    ``split`` is 'train', 'test' for a held-out label, or 'unlabelled', and only the first kind is
-    learnt from. Unless those include both robots and people, every score is 0.5.
-    """
+def host_examples(requests: DataFrame, host_labels: DataFrame) -> DataFrame:
+    """Each host's ``features``, ``label`` and ``split``: 'train', 'test' or 'unlabelled'."""
     held_out = F.col("held_out")
     split = F.when(held_out, "test").when(~held_out, "train").otherwise("unlabelled")
     features = array_to_vector(F.array(*behaviour().values()))
-    hosts = checkpoint(
+    return (
         host_activity(requests)
         .join(latest_labels(host_labels), "host", "left")
         .select("host", split.alias("split"), "label", features.alias("features"))
     )
-    training = hosts.where("split = 'train'").select("features", F.col("label").cast("double"))
+
+
+def train(examples: DataFrame) -> LogisticRegressionModel | None:
+    """Fit a model to the training hosts alone; there is none unless they include both classes."""
+    training = examples.where("split = 'train'").select("features", F.col("label").cast("double"))
     if training.select("label").distinct().count() < 2:
-        scored = hosts.withColumn("robot_score", F.lit(UNDECIDED))
+        return None
+    return LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(training)
+
+
+def score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Give every host a ``robot_score`` from 0 to 1, which is 0.5 without a model."""
+    if model is None:
+        scored = examples.withColumn("robot_score", F.lit(UNDECIDED))
     else:
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(training)
-        scored = model.transform(hosts).withColumn(
-            "robot_score", vector_to_array(F.col("probability"))[1]
-        )
+        robot_chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(examples).withColumn("robot_score", robot_chance)
     predicted = F.col("robot_score") >= UNDECIDED
     return scored.select("host", "split", "label", "robot_score", predicted.alias("predicted"))
 
 
+def classify_robots(requests: DataFrame, host_labels: DataFrame) -> DataFrame:
+    """Train on the labelled hosts that are not held out, and score all hosts."""
+    examples = checkpoint(host_examples(requests, host_labels))
+    return score(examples, train(examples))
+
+
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     """The accuracy and area under the ROC curve of ``classify_robots`` on its test hosts."""
     test = scored.where("split = 'test'")

@@ -1,5 +1,7 @@
 """Approximate answers from mergeable sketches, which shuffle summaries in place of rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from logwake.sources.scratch import materialize
 PERIOD_SKETCH_BITS = 14
 PATH_SKETCH_BITS = 12
 SECTION_SKETCH_BITS = 14
-# The rank of an estimated percentile is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5000
+# A KLL sketch of this size keeps the rank of a percentile within about 0.05%.
+SIZE_SKETCH_ITEMS = 8000
 # Each task leaves one partial summary per group, and a single task merges those of a group.
 MAX_PARTIAL_SUMMARIES = 8192
 SECTION_TILES = 8
@@ -48,15 +50,17 @@ def approx_hosts_per_path(requests: DataFrame) -> DataFrame:
     return requests.groupBy("path").agg(measures.requests(), estimate.alias("estimate"))
 
 
-def approx_size_percentiles(requests: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the response sizes of each status."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sizes = F.percentile_approx("content_size", list(quantiles.values()), PERCENTILE_ACCURACY)
-    return (
-        requests.coalesce(MAX_PARTIAL_SUMMARIES)
-        .groupBy("status")
-        .agg(measures.requests(), *(sizes[i].alias(name) for i, name in enumerate(quantiles)))
+def approx_size_percentiles(
+    requests: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Estimated percentiles of each status's response sizes. Each is a size that occurs."""
+    sketch = F.kll_sketch_agg_bigint("content_size", SIZE_SKETCH_ITEMS)
+    percentiles = (
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
     )
+    by_status = requests.coalesce(MAX_PARTIAL_SUMMARIES).groupBy("status")
+    return by_status.agg(measures.requests(), *percentiles)
 
 
 def approx_heavy_hitters(requests: DataFrame, one_in: int = 1000) -> DataFrame:

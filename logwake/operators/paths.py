@@ -8,7 +8,7 @@ from logwake.functions.text import after_first
 from logwake.operators.daily import dated
 from logwake.primitives.filters import computed_once
 from logwake.primitives.joins import skew_join
-from logwake.primitives.ranking import ranked_top, top_per_group, with_global_rank
+from logwake.primitives.ranking import ranked_top, top_per_group, with_rank
 from logwake.sources.scratch import checkpoint, materialize
 
 
@@ -40,7 +40,7 @@ def top_non_200_paths(requests: DataFrame, k: int = 10) -> DataFrame:
 def bandwidth_concentration(requests: DataFrame) -> DataFrame:
     """All paths ranked by bytes served, with the bytes and share of all ranks up to theirs."""
     per_path = requests.groupBy("path").agg(measures.bytes_sent())
-    return with_global_rank(per_path, [F.desc("bytes"), "path"], ["bytes"]).select(
+    return with_rank(per_path, [], [F.desc("bytes"), "path"], ["bytes"]).select(
         "path",
         "bytes",
         "rank",

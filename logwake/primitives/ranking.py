@@ -60,7 +60,9 @@ def with_running_totals(
     return ranged.join(offsets, [*keys, "_range"]).withColumns(running).drop("_range")
 
 
-def with_global_rank(rows: DataFrame, order: Order, amounts: Sequence[str] = ()) -> DataFrame:
-    """Add a ``rank`` from 1 over all rows, and the running totals of any ``amounts``."""
-    counted = with_running_totals(rows.withColumn("one", F.lit(1)), [], order, ["one", *amounts])
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``rank`` from 1 within ``keys``, if any, and the running totals of any ``amounts``."""
+    counted = with_running_totals(rows.withColumn("one", F.lit(1)), keys, order, ["one", *amounts])
     return counted.withColumnRenamed("running_one", "rank").drop("one", "total_one")

@@ -8,6 +8,7 @@ from logwake.sources.log_files import ANY_FILE_AGE
 from logwake.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 16 * 2**30
+RECEIVED_AT = "received_at"
 
 
 def read_feed(
@@ -32,5 +33,5 @@ def read_feed(
     )
     if repeats_within is None:
         return feed
-    received = feed.withColumn("received_at", F.current_timestamp())
-    return received.withWatermark("received_at", repeats_within)
+    received = feed.withColumn(RECEIVED_AT, F.current_timestamp())
+    return received.withWatermark(RECEIVED_AT, repeats_within)

@@ -10,6 +10,7 @@ from logwake.sources.folders import Folder
 
 # Spark's file streams skip files that are a week older than the newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
+FOLDER_NAME = r"([^/]+)/[^/]+$"
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -18,6 +19,23 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.text(paths, recursiveFileLookup=True)
 
 
+def read_log_archive(
+    spark: SparkSession, paths: str | Sequence[str], server_pattern: str = FOLDER_NAME
+) -> DataFrame:
+    """Text files as an ``access_log`` table, for the reports that need servers or line order.
+
+    The server is the first group of ``server_pattern`` in a file's path. Line ids hold for one
+    reading of one set of files, so write the table out before merging anything by them.
+    """
+    log_file = urls.decode_escapes(F.col("_metadata.file_path"))
+    return read_log_lines(spark, paths).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract(log_file, server_pattern, 1).alias("server"),
+        log_file.alias("log_file"),
+        "value",
+    )
+
+
 def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``log_file`` and ``value`` from the files that land in a folder.
 

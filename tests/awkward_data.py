@@ -54,6 +54,7 @@ DAMAGED = [
     line(status="0404", size="007"),
     line(status=2**31, size=2**63),
     line(size=2**40),
+    line(status=418, size=2**55 + 1),
     line(size="٣"),
     line(offset="+0530"),
     line(offset="+9999"),

@@ -4,7 +4,7 @@ import pytest
 
 from logwake.cli import main
 from logwake.jobs import date_store, file_loader, host_profiles
-from logwake.sources.tables import table_path
+from logwake.sources.tables import read_table, table_path
 from logwake.streaming import missing_files
 from tests.builders import at, line, write_tables
 from tests.compare import assert_rows
@@ -51,6 +51,13 @@ def test_report(spark, logs, output):
     assert_rows(spark.read.parquet(f"{output}/overview"), [(3, 0, 10 / 3, 10, 3, 2, 1, 1)])
 
 
+def test_archive(spark, logs, output):
+    main(["archive", logs, output])
+    rows = read_table(spark, output, "access_log").orderBy("line_id").collect()
+    assert [(row.server, row.value) for row in rows] == [("logs", value) for value in LINES]
+    assert rows[0].log_file.endswith(f"{logs}/a.log")
+
+
 def test_load(spark, logs, output):
     main(["load", logs, output])
     assert_rows(file_loader.loaded_files(spark, output), [("a.log", 1, 3, 1, 10)])

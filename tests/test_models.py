@@ -101,6 +101,7 @@ def test_planted_oddities_rank_first_among_ordinary_hosts(spark):
     assert [row["rank"] for row in ranked] == list(range(1, 321))
     assert all(row.host.startswith("scanner") for row in ranked[:20])
     assert {row.reason for row in ranked[:20]} == {"high not_found_share"}
+    assert [row.reason_rank for row in ranked[:21]] == [*range(1, 21), 1]
 
 
 def test_unusual_hosts_are_mostly_those_labelled_as_robots(spark, large_dir):

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from logwake.session import shuffle_partitions, side_session
 from logwake.sources import scratch
 from logwake.sources.log_files import read_log_lines, write_log_files
 from logwake.sources.store import Store, Table
@@ -95,6 +96,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get(scratch.CHECKPOINT_SETTING)).as_uri())
 
 
+def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    side = side_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert side.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert (shuffle_partitions(side), shuffle_partitions(spark)) == (3, 8)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"
