@@ -24,7 +24,7 @@ def store_requests(lines: DataFrame, folder: str, date: datetime.date | None = N
     partitions = None if date is None else [date.isoformat()]
     store = Store(lines.sparkSession, folder)
     with cached(_validated(lines) if date is None else _validated_on(lines, date)) as rows:
-        store.replace(REQUESTS, rows.where(F.isnull("reason")), partitions)
+        store.replace(REQUESTS, rows.where(F.isnull("reason")), partitions, shuffle=False)
         store.replace(QUARANTINE, rows.where(F.isnotnull("reason")), partitions)
     store.commit()
 

@@ -22,7 +22,8 @@ REQUESTS = Table(
 def build_table(lines: DataFrame, folder: str) -> None:
     """Start the table afresh from archived lines."""
     store = Store(lines.sparkSession, folder)
-    store.replace(REQUESTS, prepare_requests(lines).withColumn("change", F.lit("kept")))
+    requests = prepare_requests(lines).withColumn("change", F.lit("kept"))
+    store.replace(REQUESTS, requests, shuffle=False)
     store.commit()
 
 

@@ -9,7 +9,8 @@ from logwake.sources.log_files import watch_log_files
 from logwake.sources.sinks import start_into_store
 from logwake.sources.store import Store, Table
 
-REQUESTS = Table("requests", f"log_file string, run_no int, {REQUEST_SCHEMA}", "CAST(time AS DATE)")
+# Each run is a partition, so a later job can read just the runs that are new to it.
+REQUESTS = Table("requests", f"log_file string, run_no int, {REQUEST_SCHEMA}", "run_no")
 
 
 def load_new_files(spark: SparkSession, landing_dir: str, folder: str) -> None:
@@ -33,4 +34,4 @@ def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _append_run(store: Store, requests: DataFrame) -> None:
-    store.append(REQUESTS, requests.withColumn("run_no", F.lit(store.version + 1)))
+    store.append(REQUESTS, requests.withColumn("run_no", F.lit(store.version + 1)), shuffle=False)

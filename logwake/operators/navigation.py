@@ -11,6 +11,7 @@ from logwake.operators.visits import HOME_PAGE, VISIT, visit_page_views
 from logwake.primitives import graphs
 from logwake.primitives.ranking import ranked_top, top_per_group
 from logwake.primitives.sequences import with_neighbours
+from logwake.session import shuffle_partitions
 from logwake.sources.scratch import checkpoint, materialize
 
 
@@ -105,6 +106,7 @@ def frequent_page_sets(
     basket_count = viewed.select(*VISIT).distinct().count()
     needed = max(min_visits, math.ceil(basket_count / one_visit_in))
     singles = materialize(viewed.groupBy("page").count().where(F.col("count") >= needed))
+    # A visit without a frequent page stays as an empty basket, since it counts towards support.
     frequent_page = F.when(F.isnotnull("count"), F.array("page"))
     baskets = (
         viewed.join(singles, "page", "left")
@@ -113,12 +115,7 @@ def frequent_page_sets(
     )
     # Half a visit less keeps floating-point error from raising the threshold by one.
     min_support = min(1.0, (needed - 0.5) / max(basket_count, 1))
-    miner = PrefixSpan(minSupport=min_support, maxPatternLength=max_pages)
-    page_sets = (
-        miner.findFrequentSequentialPatterns(baskets)
-        .select(F.flatten("sequence").alias("pages"), F.col("freq").alias("visits"))
-        .where((F.size("pages") > 1) & (F.col("visits") >= needed))
-    )
+    page_sets = _mine(baskets, min_support, max_pages).where(F.size("pages") > 1)
     support = F.col("visits") / basket_count
     expected = F.product(F.col("count") / basket_count)
     return (
@@ -148,6 +145,14 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     return pages.join(ways, "page", "left").withColumn("depth", depth)
 
 
+def _mine(baskets: DataFrame, min_support: float, max_pages: int) -> DataFrame:
+    """The frequent ``pages`` and their ``visits``, mined on all cores however small the baskets."""
+    spread = baskets.select("sequence").repartition(shuffle_partitions(baskets.sparkSession))
+    miner = PrefixSpan(minSupport=min_support, maxPatternLength=max_pages)
+    patterns = miner.findFrequentSequentialPatterns(checkpoint(spread))
+    return patterns.select(F.flatten("sequence").alias("pages"), F.col("freq").alias("visits"))
+
+
 def _along_visit(views: DataFrame, column: str, **offsets: int) -> DataFrame:
     return with_neighbours(views, VISIT, column, offsets, crowded="is_long")
 

@@ -1,6 +1,6 @@
 """Algorithms that pass values along the edges of a directed graph, one shuffle per step.
 
-Edges are distinct pairs of ``source`` and ``target``, with a positive ``weight``.
+Edges are distinct pairs of a ``source`` and another ``target``, with a positive ``weight``.
 """
 
 import math
@@ -32,7 +32,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
         while change > tolerance:
             before = scores.toDF("id", "before")
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = graph.step(scores, gathered)
+                scores = _gather(graph.send(scores), gathered)
             scores = checkpoint(scores)
             changes = scores.join(before, "id").agg(F.max(F.abs(value / F.col("before") - 1)))
             change = changes.first()[0] or 0
@@ -46,14 +46,17 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     ``previous`` is the smallest node that comes just before it on a way of that length.
     """
     value = F.col("value")
-    nearest = F.min(F.when(F.col("id") == F.col("target"), value).otherwise(value + 1))
+    is_loop = F.col("id") == F.col("target")
+    nearest = F.min(F.when(is_loop, value).otherwise(value + 1))
     with _prepared(edges) as graph:
+        # Values count from the depth at which a run of steps begins. Nodes before it are silent.
         depths, steps = graph.start(F.when(F.col("node") == start, 0)), 0
-        while not depths.where(value == steps).isEmpty():
+        while not depths.where(value == 0).isEmpty():
             for _ in range(STEPS_PER_CHECKPOINT):
-                depths = graph.step(depths, nearest)
-            depths, steps = checkpoint(depths), steps + STEPS_PER_CHECKPOINT
-        reached = graph.finish(depths.dropna()).toDF("node", "depth")
+                depths = _gather(graph.send(depths).where(is_loop | (value >= 0)), nearest)
+            depths = checkpoint(depths.withColumn("value", value - STEPS_PER_CHECKPOINT))
+            steps += STEPS_PER_CHECKPOINT
+        reached = graph.finish(depths.dropna()).select("node", (value + steps).alias("depth"))
     last_steps = (
         graph.edges.join(reached.toDF("source", "depth"), "source")
         .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
@@ -79,15 +82,14 @@ class _Graph:
         """The state in which each ``node`` has the given value."""
         return materialize(self.nodes.select("id", value.alias("value")), self.links.sparkSession)
 
-    def step(self, state: DataFrame, gathered: Column) -> DataFrame:
-        """The next state: an aggregate of the values on the links that lead to each node."""
+    def send(self, state: DataFrame) -> DataFrame:
+        """Every link with the ``value`` of the node that it leaves."""
         keys = ["id"]
         if self.hubs is not None:
             shards = F.sequence(F.lit(0), F.coalesce(F.col("shards") - 1, F.lit(0)))
             state = state.join(self.hubs, "id", "left").withColumn("shard", F.explode(shards))
             keys.append("shard")
-        sent = self.links.join(state.hint("shuffle_hash"), keys)
-        return sent.groupBy("target").agg(gathered).toDF("id", "value")
+        return self.links.join(state.hint("shuffle_hash"), keys)
 
     def finish(self, state: DataFrame) -> DataFrame:
         """The ``node`` and ``value`` of a state, in the session that the edges came from."""
@@ -95,6 +97,11 @@ class _Graph:
         return self.nodes.join(values, "id").select("node", "value")
 
 
+def _gather(sent: DataFrame, aggregate: Column) -> DataFrame:
+    """The next state: an aggregate of what was sent to each node."""
+    return sent.groupBy("target").agg(aggregate).toDF("id", "value")
+
+
 @contextmanager
 def _prepared(edges: DataFrame) -> Iterator[_Graph]:
     """Number the nodes, and keep the links partitioned by source for as long as the block runs.

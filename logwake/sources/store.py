@@ -84,18 +84,26 @@ class Store:
         paths = [f"{root}/{path}" for name in names for path in stored.get(name, [])]
         return self._spark.read.schema(table.schema).parquet(*paths)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows, after compacting any partition that earlier appends have scattered."""
         stored = self._tables.get(table.name, {})
         if scattered := [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]:
             self.replace(table, self.read(table, scattered), scattered)
-        self.replace(table, rows, partitions=())
+        self.replace(table, rows, partitions=(), shuffle=shuffle)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        shuffle: bool = True,
     ) -> None:
-        """Put ``rows`` in the place of the given partitions, or of the whole table."""
-        written = self._write(table, rows)
+        """Put ``rows`` in the place of the given partitions, or of the whole table.
+
+        Turn ``shuffle`` off if the rows of a partition lie together already, as the lines of one
+        date do in log files. That changes the number of files written and nothing else.
+        """
+        written = self._write(table, rows, shuffle)
         stored = self._tables.setdefault(table.name, {})
         for name in list(stored if partitions is None else partitions):
             stored.pop(name, None)
@@ -143,12 +151,12 @@ class Store:
     def _manifest(self, version: int) -> dict:
         return json.loads(self._manifests.read_text(f"{version}.json"))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> dict[str, str]:
         """Write rows to a new folder and return the path of each partition in it."""
         path = f"{table.name}/{uuid.uuid4().hex}"
         target = self._folder / path
         rows = rows.to(StructType.fromDDL(table.schema)).withColumn(_PART, table.partition())
-        if table.partition_by:
+        if shuffle and table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(str(target))
