@@ -13,6 +13,8 @@ def host_segments(requests: DataFrame, segments: int = 5, seed: int = 0) -> Data
     """Each host's totals and its ``segment`` from 0, by k-means on its volume and mix."""
     totals = ["host", "requests", "paths", "bytes", "not_found", "page_views"]
     hosts = checkpoint(host_activity(requests).select(totals))
+    if hosts.isEmpty():
+        return hosts.withColumn("segment", F.lit(0))
     features = {
         "requests": F.ln("requests"),
         "paths": F.ln("paths"),
@@ -21,8 +23,8 @@ def host_segments(requests: DataFrame, segments: int = 5, seed: int = 0) -> Data
         "page_view_share": F.col("page_views") / F.col("requests"),
     }
     scaled = with_scaled_features(hosts, features)
-    if len(scaled.select("features").distinct().take(2)) < 2:
-        return hosts.withColumn("segment", F.lit(0))
     points = scaled.withColumn("features", array_to_vector(F.col("features")))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=40, predictionCol="segment").fit(points)
-    return model.transform(points).select(*totals, "segment")
+    # The row solver copes with fewer distinct hosts than segments, and the block solver does not.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=40, solver="row")
+    assigned = k_means.fit(points).transform(points)
+    return assigned.select(*totals, F.col("prediction").alias("segment"))

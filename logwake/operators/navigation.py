@@ -157,16 +157,18 @@ def _along_visit(views: DataFrame, column: str, **offsets: int) -> DataFrame:
     return with_neighbours(views, VISIT, column, offsets, crowded="is_long")
 
 
+def _arrivals(requests: DataFrame) -> DataFrame:
+    """Each view of a ``to_page``, with the ``from_page`` viewed before it in the visit, if any."""
+    views = _along_visit(visit_page_views(requests), "page", from_page=-1)
+    return views.withColumnRenamed("page", "to_page")
+
+
 def _moves(requests: DataFrame) -> DataFrame:
     """The page views that follow a view of another page in their visit."""
-    return (
-        _along_visit(visit_page_views(requests), "page", from_page=-1)
-        .withColumnRenamed("page", "to_page")
-        .where("from_page != to_page")
-    )
+    return _arrivals(requests).where("from_page != to_page")
 
 
 def _steps(requests: DataFrame) -> DataFrame:
     """How many views of a ``target`` followed one of a ``source``, which is null for entries."""
-    views = _along_visit(visit_page_views(requests), "page", from_page=-1)
-    return views.groupBy("from_page", "page").count().toDF("source", "target", "weight")
+    counts = _arrivals(requests).groupBy("from_page", "to_page").count()
+    return counts.toDF("source", "target", "weight")

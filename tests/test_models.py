@@ -85,8 +85,10 @@ def test_segments_come_with_each_hosts_totals(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("model", [segments.host_segments, outliers.unusual_hosts])
-def test_hosts_that_are_all_alike_are_no_error(spark, model):
-    assert model(requests_of(spark, [line("a"), line("b"), None])).dropna().count() == 2
+@pytest.mark.parametrize("sizes", [(1, 1, 1), (1, 1, 900)])
+def test_one_or_two_kinds_of_host_are_no_error(spark, model, sizes):
+    values = [line(host, size=size) for host, size in zip("abc", sizes)]
+    assert len(model(requests_of(spark, [*values, None])).dropna().collect()) == 3
 
 
 def test_planted_oddities_rank_first_among_ordinary_hosts(spark):
