@@ -34,7 +34,7 @@ DAMAGED = [
     line().removesuffix(" 100"),
     line() + " ",
     line() + "\n",
-    line() + " ",
+    line() + "\N{LINE SEPARATOR}",
     line() + "    \t",
     " " + line(status=404),
     line() + line(path="/fused", status=404, size="-"),
