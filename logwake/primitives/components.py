@@ -1,11 +1,12 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the neighbour with the least hash, or stays if its own is less.
-A new hash per pass shrinks even a long chain in logarithmically many passes (Bögeholz, Brand and
+In each pass every node points to the neighbour with the least hash, and merges into that node or
+the one it points to in turn, whichever has the lesser hash. A star or a clique is gone in one pass,
+and a new hash per pass shrinks even a long chain in logarithmically many (after Bögeholz, Brand and
 Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.sources.scratch import materialize
@@ -14,32 +15,41 @@ from logwake.sources.scratch import materialize
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``component`` that it shares with exactly the nodes linked to it.
 
-    ``edges`` have a ``source`` and a ``target``, and their direction does not matter.
+    ``edges`` have a ``source`` and a ``target``, and their direction does not matter. A component
+    is named after one of its nodes.
     """
     edges = materialize(_both_ways(edges))
-    labelled = nodes.withColumn("component", F.col("node"))
-    passes = 0
+    passes: list[DataFrame] = []
     while not edges.isEmpty():
-        passes += 1
-        own, other = (
-            F.struct(F.xxhash64(F.lit(passes), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        merges = materialize(
-            edges.groupBy("source").agg(F.min(F.least(own, other)).node.alias("into"))
-        )
-        labelled = _relabel(labelled, "component", merges)
+        merges = _merges(edges, seed=len(passes))
+        passes.append(merges)
         contracted = _relabel(_relabel(edges, "source", merges), "target", merges)
-        edges = materialize(_both_ways(contracted))
-    return labelled
+        edges = materialize(_both_ways(contracted).distinct())
+    labelled = nodes.withColumn("component", F.col("node"))
+    if not passes:
+        return labelled
+    # Composed from the last pass back, each pass's nodes are joined only once.
+    final = passes.pop()
+    for merges in reversed(passes):
+        final = _relabel(merges, "into", final)
+    return _relabel(labelled, "component", final)
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+
+    pointers = materialize(edges.groupBy("source").agg(F.min(ranked("target")).node.alias("near")))
+    into = F.least(ranked("near"), ranked("far")).node.alias("into")
+    return materialize(pointers.join(pointers.toDF("near", "far"), "near").select("source", into))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     forward = F.struct("source", "target")
     backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.where("source != target").select(F.inline(F.array(forward, backward))).distinct()
+    return edges.where("source != target").select(F.inline(F.array(forward, backward)))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "into"), column, "left")
-    return joined.withColumn(column, F.coalesce("into", column)).drop("into")
+    joined = rows.join(merges.toDF(column, "_merged"), column, "left")
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
