@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 # Working arrays take some twenty times the text they describe, so tasks take this much at a time.
 SLICE_BYTES = 4 << 20
@@ -40,3 +42,25 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all ``texts``, and the texts' offsets among them."""
+    lists = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(lists.values).to_numpy() > 0
+    return lists.values.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string, the same in every process."""
+    coded = strings.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[coded.indices.to_numpy()]
+
+
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and where the last one ends."""
+    changes = np.ones(len(keys[0]) + 1, bool)
+    changes[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(changes)

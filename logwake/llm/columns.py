@@ -1,10 +1,13 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word as written: a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]++"
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with the empty string for null."""
@@ -16,6 +19,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def positions(count: Column) -> Column:
     """The integers from 0 up to but not including ``count``, which may be 0 or less."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.llm.columns import text_or_empty
+
 MAX_BROADCAST_BYTES = 32 << 20
+# The version is a hash of the text. It tells apart different texts that were given the same id.
+DOCUMENT_KEY = ["doc_id", "version"]
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
@@ -27,3 +31,23 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
         for name in rows.schema["row"].dataType.names
     ]
     return rows.select(*original, *(value.alias(name) for name, value in results.items()))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``text`` and ``DOCUMENT_KEY`` of the rows that have an id."""
+    return docs.dropna(subset="doc_id").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.hash(text_or_empty()).alias("version"),
+        text_or_empty().alias("text"),
+    )
+
+
+def join_findings(docs: DataFrame, findings: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
+    """Each ``boxed`` document beside its row, if any, of a stored table by ``DOCUMENT_KEY``."""
+    row = F.col("row")
+    keyed = boxed(docs).select(
+        "row",
+        row["doc_id"].cast("long").alias("doc_id"),
+        F.hash(text_or_empty(row["text"])).alias("version"),
+    )
+    return keyed.join(broadcast_if_small(findings, row_bytes), DOCUMENT_KEY, "left")

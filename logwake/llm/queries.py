@@ -7,10 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwake.llm import packing, sharding, token_store
+from logwake.llm import packing, quality, sharding, token_store
 from logwake.llm.batches import offsets_of
-from logwake.llm.columns import text_or_empty
-from logwake.llm.tables import read_documents
+from logwake.llm.columns import WORD, text_or_empty
+from logwake.llm.decontamination import with_contamination
+from logwake.llm.line_dedup import remove_repeated_lines
+from logwake.llm.near_duplicates import near_duplicate_groups
+from logwake.llm.substring_dedup import remove_repeated_spans
+from logwake.llm.tables import read_benchmark, read_documents, read_labels
 from logwake.llm.token_counts import with_token_counts
 from logwake.llm.token_stream import ID_TYPE
 from logwake.sources.scratch import scratch_folder
@@ -18,6 +22,68 @@ from logwake.sources.scratch import scratch_folder
 CONTEXT_TOKENS = 1024
 SHARDS = 8
 
+# What ``repeated_span_report`` returns, stated plainly for DuckDB.
+REPEATED_SPAN_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS content
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+),
+repeats AS (
+    SELECT doc_id, place, true AS is_repeat FROM windows
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
+),
+judged AS (
+    SELECT doc_id, place, word,
+        count(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) > 0 AS removed
+    FROM words LEFT JOIN repeats USING (doc_id, place)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the rated documents, and grade all: 0 is junk, 1 is toxic and 2 is clean."""
+    docs = read_documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, quality.graded(read_labels(spark, data_dir)))
+    scored = quality.with_quality(docs, model)
+    return scored.select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and its best match if so."""
+    checked = with_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return checked.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the least id among its near copies and theirs."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "n_lines_removed")
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the others."""
+    cleaned = remove_repeated_spans(read_documents(spark, data_dir))
+    kept = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD), 0))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
