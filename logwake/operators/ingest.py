@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions import clf
-from logwake.sources.feed import RECEIVED_AT
 
 PARSED_FIELDS = ("host", "timestamp", "path", "status", "content_size")
 REQUEST_FIELDS = ("host", "path", "status", "content_size", "time")
@@ -45,11 +44,8 @@ def prepare_requests(lines: DataFrame, cache: bool = False) -> DataFrame:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per ``line_id`` of a feed that may deliver a line many times.
 
-    A repeat can come any time later, so a stream remembers every id, unless ``read_feed`` was told
-    how long repeats can take.
+    A repeat can come any time later, so a stream remembers every id.
     """
-    if feed.isStreaming and RECEIVED_AT in feed.columns:
-        return feed.dropDuplicatesWithinWatermark(["line_id"]).drop(RECEIVED_AT)
     return feed.dropDuplicates(["line_id"])
 
 

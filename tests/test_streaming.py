@@ -43,13 +43,13 @@ def few_state_partitions(configure):
 class Harness:
     """A streaming job with its inbox and output folder."""
 
-    def __init__(self, spark, tmp_path, job, repeats_within=None, **tables):
-        self.spark, self.job, self.repeats_within, self.tables = spark, job, repeats_within, tables
+    def __init__(self, spark, tmp_path, job, **tables):
+        self.spark, self.job, self.tables = spark, job, tables
         self.inbox, self.folder = tmp_path / "inbox", tmp_path / "output"
 
     def start(self, every=None):
         """Start the job so that each delivery is a batch of its own."""
-        feed = read_feed(self.spark, str(self.inbox), 1, self.repeats_within)
+        feed = read_feed(self.spark, str(self.inbox), 1)
         return self.job.start(feed, str(self.folder), every, **self.tables)
 
     def feed(self, rows):
@@ -101,13 +101,12 @@ def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
-@pytest.mark.parametrize("repeats_within, counted", [("1 day", 6), ("1 millisecond", 11)])
-def test_ids_can_be_forgotten_without_dropping_late_lines(spark, tmp_path, repeats_within, counted):
-    harness = Harness(spark, tmp_path, not_found_alerts, repeats_within)
+def test_a_repeat_counts_once_however_late_it_comes(spark, tmp_path):
+    harness = Harness(spark, tmp_path, not_found_alerts)
     first, late = shipped(0, *[line(status=404)] * 5), shipped(5, line(status=404))
     harness.feed(first)
     harness.feed(shipped(6, line(time=at(days=30))))
-    assert_rows(harness.feed(first + late).select("not_found"), [(counted,), (counted,)])
+    assert_rows(harness.feed(first + late).select("not_found"), [(6,), (6,)])
 
 
 def test_state_survives_batches_that_change_no_table(spark, empty_dir, tmp_path):
