@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word as written: a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]++"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty(text: Column | str = "text") -> Column:

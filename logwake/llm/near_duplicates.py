@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm.columns import WORD, let, long_array, shingles, text_or_empty
+from logwake.llm.columns import WORD, long_array
 from logwake.llm.lookups import DOCUMENT_KEY, join_findings, keyed_texts, unboxed
-from logwake.llm.simhash import BITS, hamming_distance, segment_masks, simhash
+from logwake.llm.simhash import BITS, hamming_distance, segment_masks, simhash_by
 from logwake.primitives.components import connected_components
 from logwake.sources.scratch import materialize
 
@@ -28,11 +28,23 @@ MAX_DISTANCE = 2
 FINE_GRID_FINGERPRINTS = 1 << 28
 
 
-def document_fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The SimHash of a text's word shingles, repeats included, with A to Z in lower case."""
-    lowered = F.arrow_udf(_ascii_lower, "string")(F.make_valid_utf8(text_or_empty(text)))
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    return simhash(let(words, lambda bound: shingles(bound, shingle_words)))
+def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Each ``DOCUMENT_KEY``, how many ``times`` it occurs, and the ``fingerprint`` of its text.
+
+    The features are the runs of ``shingle_words`` words, repeats included, with A to Z in lower
+    case. Fewer words are one feature.
+    """
+    lowered = F.arrow_udf(_ascii_lower, "string")(F.make_valid_utf8("text"))
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + n) for n in range(shingle_words)))
+    features = (
+        keyed_texts(docs)
+        .select(*DOCUMENT_KEY, words)
+        .withColumn("start", F.explode(starts))
+        .withColumn("feature", F.when(F.size("words") > 0, shingle))
+    )
+    return simhash_by(features, *DOCUMENT_KEY, also=[F.expr("count_if(start = 0) AS times")])
 
 
 def _ascii_lower(texts: pa.Array) -> pa.Array:
@@ -69,14 +81,13 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> Dat
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``DOCUMENT_KEY``, ``fingerprint`` and ``component_id``, and if it ``is_first``.
+    """The ``document_fingerprints`` with their ``component_id``, and if each ``is_first`` in it.
 
     The component is the least ``doc_id`` that can be reached over fingerprints within
     ``max_distance`` bits of each other. Texts without words have fingerprint 0 and link like any
-    other. Repeated rows repeat their result. Rows without an id are left out.
+    other. Repeated rows are one document. Rows without an id are left out.
     """
-    fingerprint = document_fingerprint("text", shingle_words).alias("fingerprint")
-    members = materialize(keyed_texts(docs).select(*DOCUMENT_KEY, fingerprint))
+    members = materialize(document_fingerprints(docs, shingle_words))
     distinct = materialize(
         members.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
     )
@@ -87,6 +98,7 @@ def near_duplicate_groups(
     labels = nodes.drop("first").join(firsts, "component").withColumnRenamed("node", "fingerprint")
     return members.join(labels, "fingerprint").select(
         *DOCUMENT_KEY,
+        "times",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
         (F.struct(*DOCUMENT_KEY) == F.col("first")).alias("is_first"),
@@ -101,8 +113,8 @@ def drop_near_duplicates(
     Rows without an id take no part and are kept.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    affected = groups.groupBy(*DOCUMENT_KEY, "is_first").count().where("NOT is_first OR count > 1")
-    affected = materialize(affected.drop("count"))
+    affected = groups.where("NOT is_first OR times > 1").select(*DOCUMENT_KEY, "is_first")
+    affected = materialize(affected)
     marked = join_findings(docs, affected)
     kept = marked.where("is_first IS NULL")
     if not affected.where("is_first").isEmpty():

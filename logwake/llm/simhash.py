@@ -4,9 +4,10 @@ See Charikar, "Similarity estimation techniques from rounding algorithms", STOC
 Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007.
 """
 
+from collections.abc import Sequence
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.llm.columns import let
@@ -44,6 +45,28 @@ def _majority(hashes: Column, lane_bits: int) -> Column:
     return F.aggregate(F.lit(list(range(lane_bits))), F.lit(0).cast("long"), add_pass)
 
 
+def simhash_by(features: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """For each group of ``keys``, the ``fingerprint`` of its rows' ``feature`` strings.
+
+    A bit is set if it is in over half of their XXH64 hashes. Nulls are no features, and no features
+    give 0. Each sum counts two bits, one in either half, and a group's rows are summed before the
+    shuffle. ``also`` are further aggregates.
+    """
+    half = BITS // 2
+    hashed = features.withColumn("hash", F.expr("if(feature IS NULL, 0, xxhash64(feature))"))
+    votes = hashed.groupBy(*keys).agg(
+        F.shiftright(F.count("feature"), 1).alias("tie"),
+        *(F.expr(f"sum(hash >> {bit} & {1 << half | 1}) AS votes_{bit}") for bit in range(half)),
+        *also,
+    )
+    counts = [f"votes_{bit} & {(1 << half) - 1}" for bit in range(half)]
+    counts += [f"votes_{bit} >> {half}" for bit in range(half)]
+    # The sign bit of the difference says whether a count is above a tie.
+    bits = (f"((tie - ({count})) >>> {BITS - 1} << {bit})" for bit, count in enumerate(counts))
+    others = votes.columns[len(keys) + 1 + half :]
+    return votes.select(*keys, F.expr(" | ".join(bits)).alias("fingerprint"), *others)
+
+
 def hamming_distance(fingerprint: str, other: str) -> Column:
     """In how many bits two columns differ."""
     return F.bit_count(F.col(fingerprint).bitwiseXOR(F.col(other)))

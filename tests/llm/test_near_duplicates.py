@@ -23,12 +23,12 @@ def brute_force_groups(rows):
     return [(doc_id, bits, rows[first][0]) for (doc_id, bits), first in zip(rows, least)]
 
 
-def test_votes_are_exact_at_the_limits_of_each_counter_width(spark):
+def test_votes_are_exact_for_ties_and_long_lists(spark):
     sizes = [0, 1, 2, 3, 126, 127, 128, 129, 32767, 32768]
     lists = [prose(size, size) for size in sizes] + [["same"] * size for size in sizes]
-    rows = spark.createDataFrame([(features,) for features in lists], "features array<string>")
-    found = [bits for (bits,) in rows.select(simhash.simhash(F.col("features"))).collect()]
-    assert found == [signed(corpora.simhash(features)) for features in lists]
+    rows = spark.createDataFrame(list(enumerate(lists)), "key int, features array<string>")
+    found = simhash.simhash_by(rows.withColumn("feature", F.explode_outer("features")), "key")
+    assert bag(found.collect()) == bag(enumerate(signed(corpora.simhash(each)) for each in lists))
 
 
 @pytest.mark.parametrize(("distance", "segments"), [(1, 16), (2, 5), (2, 16), (2, 32), (4, 8)])
