@@ -58,7 +58,8 @@ def test_groups_of_odd_rows_and_drifting_copies(spark):
     rows += [(2000, "TWO   words"), (2001, "àéî àéî İstanbul ΟΔΟΣ straße k")]
     groups = near_duplicates.near_duplicate_groups(documents(spark, rows))
     expected = [(doc_id, signed(bits), first) for doc_id, bits, first in brute_force_groups(rows)]
-    assert bag(groups.select("doc_id", "fingerprint", "component_id").collect()) == bag(expected)
+    found = groups.select("doc_id", "fingerprint", "component_id", "times").collect()
+    assert bag(row[:3] for row in found for _ in range(row.times)) == bag(expected)
     assert len({first for doc_id, _, first in expected if 900 < doc_id <= 1000}) < 20
 
 
