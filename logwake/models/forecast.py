@@ -7,8 +7,6 @@ from logwake.functions import clock, measures
 from logwake.primitives.sequences import hour_chunk, timeline
 from logwake.sources.scratch import checkpoint
 
-HISTORY_WEEKS = 8
-
 
 def hourly_requests(requests: DataFrame) -> DataFrame:
     """The ``requests`` of each ``server`` in the hour that starts at each ``second``."""
@@ -19,38 +17,48 @@ def hourly_requests(requests: DataFrame) -> DataFrame:
 def forecast_week(hourly: DataFrame, start: int) -> DataFrame:
     """A ``forecast`` for each known server and each of the 168 hours from the second ``start``.
 
-    It is the server's median day on that weekday times the mean share of a day's traffic that
-    falls in that hour, so a single rush or outage hardly moves it. Only the weeks before ``start``
-    are used, and a server that was silent in all of them is expected to stay so.
+    It is the server's median day on that weekday times the share of its traffic that falls in that
+    hour, so a single rush or outage hardly moves it. All hours before ``start`` are used. An idle
+    day counts as 0 in a week that had traffic; a week without any says nothing about the rhythm.
     """
-    time = clock.from_seconds(F.col("second"))
-    calendar = {"date": time.cast("date"), "weekday": F.weekday(time), "hour": F.hour(time)}
-    earlier = hourly.where(F.col("second") < start)
-    history = (
-        earlier.where(F.col("second") >= start - HISTORY_WEEKS * clock.WEEK)
-        .withColumns(calendar)
-        .withColumn("that_day", F.sum("requests").over(Window.partitionBy("server", "date")))
-    )
-    days = history.select("server", "date", "weekday", "that_day").distinct()
-    by_weekday = days.groupBy("server", "weekday").agg(F.median("that_day").alias("on_weekday"))
-    overall = days.groupBy("server").agg(
-        F.median("that_day").alias("on_any_day"), F.count("*").alias("days")
+    offset = F.col("second") - start
+    calendar = {"day": F.floor(offset / clock.DAY), "hour": F.pmod(offset, clock.DAY)}
+    weekday = F.pmod("day", F.lit(7)).alias("weekday")
+    server = Window.partitionBy("server")
+    history = hourly.where(offset < 0).withColumns(calendar)
+
+    busy_days = history.groupBy("server", "day").agg(*measures.totals("requests"))
+    week_start = F.col("day") - weekday
+    days = (
+        busy_days.withColumn("first_day", F.min("day").over(server))
+        .withColumn("any_day", F.explode(F.sequence(week_start, week_start + 6)))
+        .where("any_day >= first_day")
+        .groupBy("server", "any_day")
+        .agg(F.expr("sum(if(any_day = day, requests, 0)) AS requests"))
+        .withColumnRenamed("any_day", "day")
     )
-    by_hour = history.groupBy("server", "hour").agg(
-        F.sum(F.col("requests") / F.col("that_day")).alias("summed_shares")
+    by_weekday = days.groupBy("server", weekday).agg(F.median("requests").alias("on_weekday"))
+    overall = days.groupBy("server").agg(F.median("requests").alias("on_any_day"))
+
+    # In the shape of the day, a rush counts no more than a usual day does.
+    damping = F.least(F.lit(1.0), F.percentile("that_day", 0.5).over(server) / F.col("that_day"))
+    by_hour = (
+        history.withColumn("that_day", F.sum("requests").over(Window.partitionBy("server", "day")))
+        .withColumn("weight", F.col("requests") * damping)
+        .groupBy("server", "hour")
+        .agg(*measures.totals("weight"))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(server))
     )
-    forecast = F.coalesce("on_weekday", "on_any_day") * F.col("summed_shares") / F.col("days")
+    forecast = F.coalesce("on_weekday", "on_any_day") * F.coalesce("share", F.lit(0.0))
     first_hour = F.lit(start).cast("bigint")
     hours = F.sequence(first_hour, first_hour + clock.WEEK - 1, F.lit(clock.HOUR))
     return (
-        earlier.select("server")
-        .distinct()
-        .withColumn("second", F.explode(hours))
+        overall.withColumn("second", F.explode(hours))
         .withColumns(calendar)
-        .join(overall, "server", "left")
+        .select("*", weekday)
         .join(by_weekday, ["server", "weekday"], "left")
         .join(by_hour, ["server", "hour"], "left")
-        .select("server", "second", F.coalesce(forecast, F.lit(0.0)).alias("forecast"))
+        .select("server", "second", forecast.alias("forecast"))
     )
 
 
