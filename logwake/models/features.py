@@ -24,6 +24,8 @@ def host_activity(requests: DataFrame) -> DataFrame:
         .agg(
             measures.requests(),
             measures.bytes_sent(),
+            # Unlike the exact total, this one cannot overflow.
+            F.sum(F.col("content_size").cast("double")).alias("volume"),
             measures.not_found(),
             F.count_if(outcomes.is_page_view() & has_time).alias("page_views"),
             F.count_if(F.col("status") == outcomes.NOT_MODIFIED).alias("not_modified"),
@@ -36,7 +38,7 @@ def host_activity(requests: DataFrame) -> DataFrame:
     return per_path.groupBy("host").agg(
         *measures.totals("requests"),
         F.count("*").alias("paths"),
-        *measures.totals("bytes", "not_found", "page_views", "not_modified"),
+        *measures.totals("bytes", "volume", "not_found", "page_views", "not_modified"),
         F.max("requests").alias("top_path_requests"),
         _requests_where(urls.extension(path).isin(*ASSET_EXTENSIONS)).alias("assets"),
         _requests_where(path.contains("?")).alias("with_query"),
@@ -54,7 +56,7 @@ def behaviour() -> dict[str, Column]:
 
     return {
         "request_volume": F.ln("requests"),
-        "response_size": F.log1p(F.col("bytes") / F.col("requests")),
+        "response_size": F.log1p(F.col("volume") / F.col("requests")),
         "path_variety": share("paths"),
         "single_path_share": share("top_path_requests"),
         "not_found_share": share("not_found"),
