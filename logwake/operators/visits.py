@@ -28,18 +28,24 @@ def page_views(requests: DataFrame) -> DataFrame:
 
 def visit_page_views(requests: DataFrame) -> DataFrame:
     """The page views with the ``visit_no`` they belong to, and whether that visit ``is_long``."""
+    events = _labelled_events(requests, F.when(outcomes.is_page_view(), _page()))
     visit_requests = F.sum("requests").over(Window.partitionBy(*VISIT))
-    events = timeline(requests, "host").withColumn("slice", _salted_slice())
-    slices = number_visits(_summarise(events)).select(
+    slices = number_visits(_slices_of(events)).select(
         *VISIT, "slice", (visit_requests > LONG_VISIT_REQUESTS).alias("is_long")
     )
-    views = page_views(requests).select("host", *EVENT_ORDER, "page")
-    return views.withColumn("slice", _salted_slice()).join(slices, ["host", "slice"]).drop("slice")
+    views = events.dropna(subset="label").join(slices, ["host", "slice"])
+    return views.select(*VISIT, *EVENT_ORDER, F.col("label").alias("page"), "is_long")
 
 
 def activity_slices(requests: DataFrame, *aggregates: Column) -> DataFrame:
     """A row per host and half hour: ``first_second``, ``last_second``, ``requests`` and more."""
-    return _summarise(timeline(requests, "host").withColumn("slice", _slice()), *aggregates)
+    slices = timeline(requests, "host").groupBy("host", _slice().alias("slice"))
+    return slices.agg(
+        F.min("second").alias("first_second"),
+        F.max("second").alias("last_second"),
+        measures.requests(),
+        *aggregates,
+    )
 
 
 def number_visits(spans: DataFrame) -> DataFrame:
@@ -124,13 +130,12 @@ def download_funnel(requests: DataFrame) -> DataFrame:
         .when(outcomes.is_page_view(), "other page")
         .when(outcomes.is_document_download(), "download")
     )
-    events = timeline(requests, "host").select("host", *EVENT_ORDER, stage.alias("stage"))
-    events = materialize(events).withColumn("slice", _salted_slice())
+    events = _labelled_events(requests, stage)
     home, other_page, download = (
-        F.when(F.col("stage") == name, F.struct(*EVENT_ORDER))
+        F.when(F.col("label") == name, F.struct(*EVENT_ORDER))
         for name in ("home", "other page", "download")
     )
-    slices = _summarise(events, F.min(home).alias("home"), F.max(download).alias("download"))
+    slices = _slices_of(events, F.min(home).alias("home"), F.max(download).alias("download"))
     visit = Window.partitionBy(*VISIT)
     milestones = number_visits(slices).select(
         *VISIT,
@@ -168,10 +173,29 @@ def _salted_slice() -> Column:
     return _slice() + F.pmod(line_block(), F.lit(SLICE_SALTS))
 
 
-def _summarise(events: DataFrame, *aggregates: Column) -> DataFrame:
+def _labelled_events(requests: DataFrame, label: Column) -> DataFrame:
+    """Parse once, and store a row for each request that has a ``label``.
+
+    The other requests only keep a visit open, so each ``slice`` has one row for them all.
+    """
+    events = timeline(computed_once(requests, "path", "status"), "host").select(
+        "host", *EVENT_ORDER, _salted_slice().alias("slice"), label.alias("label")
+    )
+    return materialize(
+        events.withColumn("line_id", F.when(F.isnotnull("label"), F.col("line_id")))
+        .groupBy("host", "slice", "line_id", "label")
+        .agg(
+            F.min("second").alias("second"),
+            F.max("second").alias("last_second"),
+            measures.requests(),
+        )
+    )
+
+
+def _slices_of(events: DataFrame, *aggregates: Column) -> DataFrame:
     return events.groupBy("host", "slice").agg(
         F.min("second").alias("first_second"),
-        F.max("second").alias("last_second"),
-        measures.requests(),
+        F.max("last_second").alias("last_second"),
+        *measures.totals("requests"),
         *aggregates,
     )

@@ -3,6 +3,7 @@
 Edges are distinct pairs of a ``source`` and another ``target``, with a positive ``weight``.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,26 +44,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` that can be reached from ``start``, with the fewest edges there as ``depth``.
 
-    ``previous`` is the smallest node that comes just before it on a way of that length.
+    ``previous`` is the smallest node that comes just before it on a way of that length. Each step
+    follows only the edges that leave the nodes found in the step before.
     """
-    value = F.col("value")
-    is_loop = F.col("id") == F.col("target")
-    nearest = F.min(F.when(is_loop, value).otherwise(value + 1))
-    with _prepared(edges) as graph:
-        # Values count from the depth at which a run of steps begins. Nodes before it are silent.
-        depths, steps = graph.start(F.when(F.col("node") == start, 0)), 0
-        while not depths.where(value == 0).isEmpty():
-            for _ in range(STEPS_PER_CHECKPOINT):
-                depths = _gather(graph.send(depths).where(is_loop | (value >= 0)), nearest)
-            depths = checkpoint(depths.withColumn("value", value - STEPS_PER_CHECKPOINT))
-            steps += STEPS_PER_CHECKPOINT
-        reached = graph.finish(depths.dropna()).select("node", (value + steps).alias("depth"))
-    last_steps = (
-        graph.edges.join(reached.toDF("source", "depth"), "source")
-        .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
-        .agg(F.min("source").alias("previous"))
+    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
+    frontier = edges.sparkSession.sql(
+        "SELECT :start AS node, 0 AS depth, CAST(NULL AS STRING) AS previous", {"start": start}
     )
-    return reached.join(last_steps, ["node", "depth"], "left")
+    reached = frontier
+    for depth in itertools.count(1):
+        arrivals = edges.join(frontier, "node", "left_semi").groupBy("target")
+        arrivals = arrivals.agg(F.lit(depth), F.min("node")).toDF(*reached.columns)
+        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
+        if depth % STEPS_PER_CHECKPOINT == 0:
+            reached = materialize(reached)
 
 
 @dataclass(frozen=True)

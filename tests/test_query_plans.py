@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwake.functions import clf
+from logwake.operators import navigation, visits
 from logwake.plans.catalog import all_queries
 from logwake.primitives.joins import skew_join
 from logwake.sources.scratch import materialize
@@ -69,14 +70,36 @@ def test_unused_fields_are_neither_read_nor_parsed(spark, sample_dir, plan_of):
     assert plan.count("regexp_extract") == 1 and "ReadSchema: struct<value:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["page_engagement", "top_page_routes", "related_pages"])
-def test_long_visits_take_no_further_scan(spark, sample_dir, plan_of, configure, monkeypatch, name):
-    """As on a log whose slices are too many to broadcast."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("logwake.operators.visits.LONG_VISIT_REQUESTS", 100)
-    rows = QUERIES[name](spark, sample_dir)
-    rows.collect()
-    assert plan_of(rows).count("FileScan") == 2
+@pytest.mark.parametrize(
+    "report",
+    [
+        navigation.page_engagement,
+        navigation.page_transitions,
+        navigation.top_page_routes,
+        navigation.related_pages,
+        navigation.frequent_page_sets,
+        navigation.page_rank,
+        navigation.click_depth,
+        visits.download_funnel,
+    ],
+)
+def test_the_log_is_read_once_even_with_a_very_long_visit(spark, report):
+    n_requests, reads = visits.LONG_VISIT_REQUESTS + 10_000, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    requests = spark.range(0, n_requests, 1, 2).selectExpr(
+        "id AS line_id",
+        "if(id < 300, 'visitor', 'proxy') AS host",
+        "if(id % 20 = 0, array('/', '/a/', '/b/')[id % 3], '/logo.png') AS path",
+        "200 AS status",
+        "TIMESTAMP_NTZ '2024-03-04' + make_dt_interval(0, 0, 0, id) AS time",
+    )
+    assert report(requests.mapInArrow(counted, requests.schema)).collect()
+    assert reads.value == n_requests
 
 
 def test_a_hot_join_key_is_split_even_before_a_grouping_by_that_key(spark, configure, plan_of):
