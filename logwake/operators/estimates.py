@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions import clock, measures, outcomes, urls
 from logwake.operators.daily import dated
 from logwake.operators.visits import page_views
+from logwake.session import shuffle_partitions
 from logwake.sources.scratch import materialize
 
 # Sketches of 2 ** 14 and 2 ** 12 entries have standard errors of about 0.8% and 1.6%.
@@ -16,9 +17,10 @@ PATH_SKETCH_BITS = 12
 SECTION_SKETCH_BITS = 14
 # A KLL sketch of this size keeps the rank of a percentile within about 0.05%.
 SIZE_SKETCH_ITEMS = 8000
-# Each task leaves one partial summary per group, and a single task merges those of a group.
-MAX_PARTIAL_SUMMARIES = 8192
-SECTION_TILES = 8
+# Each task leaves one sketch per group. They are merged in this many lots before the lots are, so
+# that no task merges more than about a thousand sketches even after a scan of a million tasks.
+MERGE_LOTS = 1024
+SECTIONS_PER_TILE = 32
 
 
 def daily_host_sketches(requests: DataFrame) -> DataFrame:
@@ -54,13 +56,17 @@ def approx_size_percentiles(
     requests: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of each status's response sizes. Each is a size that occurs."""
-    sketch = F.kll_sketch_agg_bigint("content_size", SIZE_SKETCH_ITEMS)
+    sizes = requests.select("status", "content_size", _merge_lot())
+    lots = sizes.groupBy("status", "lot").agg(
+        measures.requests(),
+        F.kll_sketch_agg_bigint("content_size", SIZE_SKETCH_ITEMS).alias("sketch"),
+    )
+    sketch = F.call_function("kll_merge_agg_bigint", F.col("sketch"), F.lit(SIZE_SKETCH_ITEMS))
     percentiles = (
         F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100)).alias(f"p{percent}")
         for percent in percents
     )
-    by_status = requests.coalesce(MAX_PARTIAL_SUMMARIES).groupBy("status")
-    return by_status.agg(measures.requests(), *percentiles)
+    return lots.groupBy("status").agg(*measures.totals("requests"), *percentiles)
 
 
 def approx_heavy_hitters(requests: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -75,13 +81,18 @@ def approx_heavy_hitters(requests: DataFrame, one_in: int = 1000) -> DataFrame:
         "not_found_path": F.when(outcomes.is_not_found(), F.col("path")),
     }
     dimensions = F.map_from_arrays(F.lit(list(items)), F.array(*items.values()))
-    leaders = F.call_function("approx_top_k", F.col("item"), F.lit(2 * one_in), F.lit(12 * one_in))
+    tracked = F.lit(12 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     return (
-        requests.coalesce(MAX_PARTIAL_SUMMARIES)
-        .select(F.explode(dimensions).alias("dimension", "item"))
+        requests.select(F.explode(dimensions).alias("dimension", "item"))
         .dropna(subset="item")
+        .select("*", _merge_lot())
+        .groupBy("dimension", "lot")
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
         .groupBy("dimension")
-        .agg(F.count("*").alias("total"), leaders.alias("leaders"))
+        .agg(*measures.totals("total"), leaders.alias("leaders"))
         .select("dimension", "total", F.inline("leaders"))
         .where(F.col("count") >= 0.75 * F.col("total") / one_in)
         .select("dimension", "item", F.col("count").alias("estimate"))
@@ -99,23 +110,37 @@ def approx_audience_overlap(requests: DataFrame) -> DataFrame:
         .groupBy(urls.section(F.col("page")).alias("section"))
         .agg(F.theta_sketch_agg("host", SECTION_SKETCH_BITS).alias("hosts"))
         .where(F.col("section") != "")
+        .withColumn("count", F.theta_sketch_estimate("hosts"))
     )
-    either = F.theta_sketch_estimate(F.theta_union("hosts_a", "hosts_b", SECTION_SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("hosts_a", "hosts_b"))
+    tiles = sketches.count() // SECTIONS_PER_TILE + 1
+    a, b = (_tiled(sketches, tiles, side) for side in ("low", "high"))
+    either = F.theta_sketch_estimate(F.theta_union("a.hosts", "b.hosts", SECTION_SKETCH_BITS))
+    shared = F.col("a.count") + F.col("b.count") - F.col("either_hosts")
     return (
-        _tiled(sketches, own="a", other="b")
-        .join(_tiled(sketches, own="b", other="a").hint("merge"), ["tile_a", "tile_b"])
-        .where("section_a < section_b")
+        a.alias("a")
+        .join(b.alias("b").hint("shuffle_hash"), ["low", "high"])
+        .where("low < high OR a.section < b.section")
         .withColumn("either_hosts", either)
-        .withColumn("shared_hosts", F.least(shared, "either_hosts"))
-        .select("section_a", "section_b", "either_hosts", "shared_hosts")
+        .select(
+            F.least("a.section", "b.section").alias("section_a"),
+            F.greatest("a.section", "b.section").alias("section_b"),
+            "either_hosts",
+            F.least(F.greatest(shared, F.lit(0)), "either_hosts").alias("shared_hosts"),
+        )
     )
 
 
-def _tiled(sketches: DataFrame, own: str, other: str) -> DataFrame:
-    return sketches.select(
-        F.col("section").alias(f"section_{own}"),
-        F.col("hosts").alias(f"hosts_{own}"),
-        F.pmod(F.hash("section"), F.lit(SECTION_TILES)).alias(f"tile_{own}"),
-        F.explode(F.lit(list(range(SECTION_TILES)))).alias(f"tile_{other}"),
-    )
+def _tiled(sketches: DataFrame, tiles: int, side: str) -> DataFrame:
+    """Send a sketch to each pair of a ``low`` and a ``high`` tile with its own on ``side``."""
+    own = F.pmod(F.hash("section"), F.lit(tiles))
+    if side == "low":
+        pairs = {"low": own, "high": F.explode(F.sequence(own, F.lit(tiles - 1)))}
+    else:
+        pairs = {"low": F.explode(F.sequence(F.lit(0), own)), "high": own}
+    # Sketches are small for the work that they make, so their bytes must not set the task count.
+    tasks = shuffle_partitions(sketches.sparkSession)
+    return sketches.withColumns(pairs).repartition(tasks, "low", "high")
+
+
+def _merge_lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("lot")
