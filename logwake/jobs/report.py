@@ -15,16 +15,18 @@ CONCURRENT_REPORTS = 4
 
 
 def overview(requests: DataFrame) -> DataFrame:
-    """The headline figures of a log in one row."""
+    """The headline figures of a stored request table in one row.
+
+    Each distinct count reads its own columns. In one aggregate they would multiply every row.
+    """
     return requests.agg(
         F.count("*").alias("request_count"),
         F.min("content_size").alias("min_size"),
         F.avg("content_size").alias("avg_size"),
         F.max("content_size").alias("max_size"),
-        # Inside a struct, a null status counts as a status.
-        F.count_distinct(F.struct("status")).alias("distinct_status_count"),
-        F.count_distinct("host").alias("unique_host_count"),
-        F.count_distinct(F.when(~outcomes.is_ok(), F.col("path"))).alias("non_200_paths"),
+        volume.distinct_status_count(requests).scalar().alias("distinct_status_count"),
+        hosts.unique_host_count(requests).scalar().alias("unique_host_count"),
+        paths.non_200_path_counts(requests).groupBy().count().scalar().alias("non_200_paths"),
         F.count_if(outcomes.is_not_found()).alias("not_found_count"),
     )
 
