@@ -1,4 +1,8 @@
-"""One stored profile per host, into which new lines are folded."""
+"""One stored profile per host, into which new lines are folded.
+
+Any feed touches hosts all over the table, so an update rewrites none of it. It appends the profiles
+of its own lines, which are merged with the earlier ones on reading and when folders are compacted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,16 +11,25 @@ from logwake.functions import measures
 from logwake.jobs.ledger import claim_new_lines
 from logwake.operators.daily import dated
 from logwake.operators.ingest import first_deliveries, prepare_requests
-from logwake.sources.scratch import cached
 from logwake.sources.store import Store, Table
 
+
+def _merged(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("host").agg(
+        F.min("first_seen").alias("first_seen"),
+        *measures.totals("requests", "not_found", "bytes"),
+        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+        F.max("latest").alias("latest"),
+    )
+
+
 # Two profiles of a host merge exactly, because the active dates are kept as a set and the latest
 # request with all that orders it.
 PROFILES = Table(
     "host_profiles",
     "host string, first_seen timestamp_ntz, requests bigint, not_found bigint, bytes bigint, "
     "dates array<date>, latest struct<time: timestamp_ntz, line_id: bigint, path: string>",
-    partition_by="pmod(xxhash64(host), 16)",
+    combine=_merged,
 )
 
 
@@ -27,9 +40,7 @@ def add_archive(lines: DataFrame, folder: str) -> None:
     """
     store = Store(lines.sparkSession, folder)
     new_lines = claim_new_lines(store, lines.select("line_id", "value"))
-    with cached(_profiles_of(prepare_requests(new_lines))) as gains:
-        touched = PROFILES.partitions_of(gains)
-        store.replace(PROFILES, _merged(store.read(PROFILES, touched).unionByName(gains)), touched)
+    store.append(PROFILES, _profiles_of(prepare_requests(new_lines)))
     store.commit()
 
 
@@ -40,19 +51,15 @@ def add_feed(feed: DataFrame, folder: str) -> None:
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each host's first and last time, totals, number of active days and last path."""
-    return (
-        Store(spark, folder)
-        .read(PROFILES)
-        .select(
-            "host",
-            "first_seen",
-            F.col("latest.time").alias("last_seen"),
-            "requests",
-            "not_found",
-            "bytes",
-            F.size("dates").cast("bigint").alias("active_days"),
-            F.col("latest.path").alias("last_path"),
-        )
+    return _merged(Store(spark, folder).read(PROFILES)).select(
+        "host",
+        "first_seen",
+        F.col("latest.time").alias("last_seen"),
+        "requests",
+        "not_found",
+        "bytes",
+        F.size("dates").cast("bigint").alias("active_days"),
+        F.col("latest.path").alias("last_path"),
     )
 
 
@@ -69,12 +76,3 @@ def _profiles_of(requests: DataFrame) -> DataFrame:
             F.max(F.struct("time", "line_id", "path")).alias("latest"),
         )
     )
-
-
-def _merged(profiles: DataFrame) -> DataFrame:
-    return profiles.groupBy("host").agg(
-        F.min("first_seen").alias("first_seen"),
-        *measures.totals("requests", "not_found", "bytes"),
-        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        F.max("latest").alias("latest"),
-    )

@@ -1,4 +1,7 @@
-"""The record of which lines a stored summary has counted, so that none counts twice."""
+"""The record of which lines a stored summary has counted, so that none counts twice.
+
+Each update appends its own ids in order, and reads only the row groups whose range they touch.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ def claim_new_lines(store: Store, lines: DataFrame) -> DataFrame:
     if store.partitions(COUNTED_LINES):
         counted = near_ids_of(store.read(COUNTED_LINES), lines)
         lines = checkpoint(lines.join(counted, "line_id", "left_anti"))
-    store.append(COUNTED_LINES, lines)
+    store.append(COUNTED_LINES, lines.select("line_id").sortWithinPartitions("line_id"))
     return lines
 
 

@@ -37,6 +37,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop.Path(self._location, name))

@@ -12,7 +12,7 @@ One job at a time may write to a folder; any number may read it meanwhile.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -37,12 +37,14 @@ class Table:
 
     ``partition_by`` is a SQL expression with few values, such as a date; a partition is the unit
     that is read and replaced. ``key`` names the columns that identify a row in an upsert.
+    ``combine`` may fold appended rows into fewer when their folders are compacted.
     """
 
     name: str
     schema: str
     partition_by: str | None = None
     key: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def columns(self) -> list[str]:
@@ -79,16 +81,17 @@ class Store:
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table, or of some partitions only, in which case no others are opened."""
         stored = self._tables.get(table.name, {})
-        root = str(self._folder)
         names = sorted(stored if partitions is None else set(partitions))
-        paths = [f"{root}/{path}" for name in names for path in stored.get(name, [])]
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        return self._read(table, [path for name in names for path in stored.get(name, [])])
 
     def append(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
-        """Add rows, after compacting any partition that earlier appends have scattered."""
+        """Add rows, after compacting the small folders of partitions that have too many."""
         stored = self._tables.get(table.name, {})
-        if scattered := [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]:
-            self.replace(table, self.read(table, scattered), scattered)
+        crowded = [name for name in stored if len(stored[name]) >= MAX_PARTITION_FOLDERS]
+        if small := {path for name in crowded for path in self._small_folders(stored[name])}:
+            self.replace(table, table.combine(self._read(table, sorted(small))), partitions=())
+            for name in crowded:
+                stored[name] = [path for path in stored[name] if path not in small]
         self.replace(table, rows, partitions=(), shuffle=shuffle)
 
     def replace(
@@ -100,8 +103,7 @@ class Store:
     ) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table.
 
-        Turn ``shuffle`` off if the rows of a partition lie together already, as the lines of one
-        date do in log files. That changes the number of files written and nothing else.
+        Turn ``shuffle`` off if all rows belong to one partition.
         """
         written = self._write(table, rows, shuffle)
         stored = self._tables.setdefault(table.name, {})
@@ -130,6 +132,18 @@ class Store:
         both = self.read(table, touched).unionByName(rows.select(table.columns))
         self.replace(table, both.groupBy(*table.key).agg(*sums), touched)
 
+    def revise(self, table: Table, before: DataFrame, after: DataFrame) -> None:
+        """Put ``after`` in the place of the stored rows ``before``, in a table of distinct rows.
+
+        Only partitions that lose a row are rewritten, and new rows are appended. Both arguments are
+        read several times, so they should be cached or cheap.
+        """
+        before, after = before.select(table.columns), after.select(table.columns)
+        outdated = before.subtract(after)
+        if touched := table.partitions_of(outdated):
+            self.replace(table, self.read(table, touched).subtract(outdated), touched)
+        self.append(table, after.subtract(before))
+
     def commit(self, batch_id: int | None = None) -> None:
         """Show all changes to new readers at once, noting the stream batch that they came from."""
         self.version += 1
@@ -151,11 +165,26 @@ class Store:
     def _manifest(self, version: int) -> dict:
         return json.loads(self._manifests.read_text(f"{version}.json"))
 
+    def _read(self, table: Table, paths: list[str]) -> DataFrame:
+        root = str(self._folder)
+        return self._spark.read.schema(table.schema).parquet(*(f"{root}/{path}" for path in paths))
+
+    def _small_folders(self, paths: list[str]) -> list[str]:
+        """Leave out each folder that outweighs all smaller ones, so a rewrite doubles a row's."""
+        sizes = {path: (self._folder / path).size() for path in paths}
+        small = sorted(paths, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
+
     def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> dict[str, str]:
         """Write rows to a new folder and return the path of each partition in it."""
         path = f"{table.name}/{uuid.uuid4().hex}"
         target = self._folder / path
-        rows = rows.to(StructType.fromDDL(table.schema)).withColumn(_PART, table.partition())
+        # The union moves the write to the store's session. That of a stream's batch runs without
+        # adaptive execution, so it could neither rebalance nor split a hot join key.
+        rows = self._read(table, []).union(rows.to(StructType.fromDDL(table.schema)))
+        rows = rows.withColumn(_PART, table.partition())
         if shuffle and table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", _PART)

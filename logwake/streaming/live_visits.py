@@ -1,7 +1,7 @@
 """Visits built from the feed, extended and joined as late lines arrive.
 
 Spark's session windows need a watermark and would drop late lines, so the stored visits serve as
-the state: each batch is merged with those that lie near its own times.
+the state: each batch is merged with those of its own hosts that lie near its own times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from logwake.functions import clock, measures
 from logwake.operators.ingest import first_deliveries, prepare_requests
 from logwake.operators.visits import IDLE_SECONDS, activity_slices, merge_into_visits
+from logwake.sources.scratch import cached
 from logwake.sources.sinks import start_into_store
 from logwake.sources.store import Store, Table
-from logwake.streaming.dates import dates_around
+from logwake.streaming.hours import hour_name, hours_around
 
-# Visits of more than a day share this partition. Any other starts within a day of each of its
-# requests, which limits the dates that a batch has to look at.
-LONG_VISITS = "long"
+# Visits are stored by the hour in which they end. A visit of up to a day ends within a day of each
+# of its requests. Longer ones may end any time later, and have partitions of their own.
+LONG = "long-"
 
 VISITS = Table(
     "visits",
     "host string, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "requests bigint, not_found bigint, bytes bigint",
-    partition_by=(
-        f"IF(ended_at - started_at > INTERVAL 1 DAY, '{LONG_VISITS}', "
-        "CAST(CAST(started_at AS DATE) AS STRING))"
-    ),
+    f"IF(ended_at - started_at > INTERVAL 1 DAY, '{LONG}', '') || {hour_name('ended_at')}",
 )
 
 
@@ -43,13 +41,18 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_batch(store: Store, requests: DataFrame) -> None:
-    nearby = {LONG_VISITS} | dates_around(requests, clock.DAY + IDLE_SECONDS, IDLE_SECONDS)
-    stored = store.read(VISITS, nearby).withColumns(
-        {
-            "first_second": clock.to_seconds(F.col("started_at")),
-            "last_second": clock.to_seconds(F.col("ended_at")),
-        }
-    )
+    nearby = hours_around(requests, "time", IDLE_SECONDS, clock.DAY + IDLE_SECONDS)
+    if not nearby:
+        return
+    earliest_long = LONG + min(nearby)
+    nearby |= {name for name in store.partitions(VISITS) if name >= earliest_long}
+    bounds = {
+        "first_second": clock.to_seconds(F.col("started_at")),
+        "last_second": clock.to_seconds(F.col("ended_at")),
+    }
     slices = activity_slices(requests, measures.not_found(), measures.bytes_sent()).drop("slice")
-    spans = slices.unionByName(stored.select(slices.columns))
-    store.replace(VISITS, merge_into_visits(spans, *measures.totals("not_found", "bytes")), nearby)
+    hosts = requests.select("host").distinct()
+    with cached(store.read(VISITS, nearby).join(hosts, "host", "left_semi")) as before:
+        spans = slices.unionByName(before.withColumns(bounds).select(slices.columns))
+        with cached(merge_into_visits(spans, *measures.totals("not_found", "bytes"))) as after:
+            store.revise(VISITS, before, after)

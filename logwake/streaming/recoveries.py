@@ -1,7 +1,7 @@
 """Server errors, each matched with the same client's successful retry if one follows soon.
 
 An outer join of two streams needs watermarks and would drop late lines. So errors and successes
-are stored by date, and each batch is matched against the dates around its own times.
+are stored by the hour, and each batch is matched with those of its own hosts, paths and times.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,9 +12,10 @@ from logwake.functions import clock, outcomes
 from logwake.operators.ingest import prepare_requests
 from logwake.primitives.filters import where_known
 from logwake.primitives.sequences import with_overlap
+from logwake.sources.scratch import cached
 from logwake.sources.sinks import start_into_store
 from logwake.sources.store import Store, Table
-from logwake.streaming.dates import dates_around
+from logwake.streaming.hours import hour_name, hours_around
 
 RETRY_SECONDS = 5 * clock.MINUTE
 
@@ -22,9 +23,9 @@ ERRORS = Table(
     "errors",
     "line_id bigint, host string, path string, status int, "
     "failed_at timestamp_ntz, recovered_at timestamp_ntz",
-    partition_by="CAST(failed_at AS DATE)",
+    partition_by=hour_name("failed_at"),
 )
-SUCCESSES = Table("successes", "host string, path string, time timestamp_ntz", "CAST(time AS DATE)")
+SUCCESSES = Table("successes", "host string, path string, time timestamp_ntz", hour_name("time"))
 
 
 def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -40,22 +41,19 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _match_batch(store: Store, attempts: DataFrame) -> None:
-    nearby = dates_around(attempts, RETRY_SECONDS, RETRY_SECONDS)
-    successes = attempts.where(outcomes.is_served()).select(SUCCESSES.columns)
-    store.append(SUCCESSES, successes.distinct())
+    new_successes = attempts.where(outcomes.is_served()).select(SUCCESSES.columns)
+    store.append(SUCCESSES, new_successes.distinct())
     new_errors = attempts.where(outcomes.is_server_error()).withColumnRenamed("time", "failed_at")
-    # Grouping by all of an error's own columns also drops its repeated deliveries.
-    errors = (
-        store.read(ERRORS, nearby)
-        .unionByName(new_errors, allowMissingColumns=True)
-        .groupBy(new_errors.columns)
-        .agg(F.min("recovered_at").alias("recovered_at"))
-    )
-    retries = _first_retries(errors, store.read(SUCCESSES, nearby))
-    matched = errors.join(retries, ["host", "path", "failed_at"], "left")
-    # An earlier batch may have found a retry on a date that this one has not read.
-    recovered_at = F.least("recovered_at", "retry")
-    store.replace(ERRORS, matched.withColumn("recovered_at", recovered_at), nearby)
+    stored = store.read(ERRORS, hours_around(attempts, "time", RETRY_SECONDS, 0))
+    before = stored.join(attempts.select("host", "path").distinct(), ["host", "path"], "left_semi")
+    # Taking the distinct errors also drops their repeated deliveries.
+    errors = before.select(new_errors.columns).union(new_errors).distinct()
+    with cached(before), cached(errors):
+        successes = store.read(SUCCESSES, hours_around(errors, "failed_at", 0, RETRY_SECONDS))
+        retries = _first_retries(errors, successes)
+        matched = errors.join(retries, ["host", "path", "failed_at"], "left")
+        with cached(matched.withColumnRenamed("retry", "recovered_at")) as after:
+            store.revise(ERRORS, before, after)
 
 
 def _first_retries(errors: DataFrame, successes: DataFrame) -> DataFrame:
