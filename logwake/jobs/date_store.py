@@ -8,43 +8,59 @@ from pyspark.sql import functions as F
 from logwake.functions import clf
 from logwake.operators.ingest import REQUEST_SCHEMA, prepare_requests
 from logwake.primitives.filters import computed_once
-from logwake.sources.scratch import cached
 from logwake.sources.store import Store, Table
 
-REQUESTS = Table("requests", f"line_id bigint, {REQUEST_SCHEMA}", "CAST(time AS DATE)")
-QUARANTINE = Table("quarantine", "line_id bigint, value string, reason string, date date", "date")
+TARGETS = ("requests", "quarantine")
+_TARGET = "IF(reason IS NULL, 'requests', 'quarantine')"
+
+# Both targets are partitions of one table, so that one pass over the lines writes them.
+LINES = Table(
+    "lines",
+    f"line_id bigint, {REQUEST_SCHEMA}, value string, reason string, date date",
+    partition_by=f"concat_ws('-', {_TARGET}, CAST(date AS STRING))",
+)
 
 
 def store_requests(lines: DataFrame, folder: str, date: datetime.date | None = None) -> None:
     """Store each line as a request, or in the quarantine if it lacks a host, time or status.
 
-    Without ``date`` both tables are replaced. With one, only that date of both is, so a date can
-    be run again at any time. Either way readers see the old rows until all new ones are written.
+    Without ``date`` both are replaced. With one, only that date of both is, so a date can be run
+    again at any time. Either way readers see the old rows until all new ones are written.
     """
-    partitions = None if date is None else [date.isoformat()]
     store = Store(lines.sparkSession, folder)
-    with cached(_validated(lines) if date is None else _validated_on(lines, date)) as rows:
-        store.replace(REQUESTS, rows.where(F.isnull("reason")), partitions, shuffle=False)
-        store.replace(QUARANTINE, rows.where(F.isnotnull("reason")), partitions)
+    if date is None:
+        store.replace(LINES, _validated(lines))
+    else:
+        partitions = [f"{target}-{date}" for target in TARGETS]
+        store.replace(LINES, _validated_on(lines, date), partitions)
     store.commit()
 
 
+def stored_dates(spark: SparkSession, folder: str) -> list[datetime.date]:
+    """The dates that have requests, in order."""
+    names = (name.partition("-") for name in Store(spark, folder).partitions(LINES))
+    return sorted(datetime.date.fromisoformat(day) for kind, _, day in names if kind == "requests")
+
+
 def read_date(spark: SparkSession, folder: str, date: datetime.date) -> DataFrame:
     """The stored requests of one date, without touching any other."""
-    return Store(spark, folder).read(REQUESTS, [date.isoformat()])
+    return Store(spark, folder).read(LINES, [f"requests-{date}"]).drop("value", "reason", "date")
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The unusable lines, each with its ``reason`` and, if it has a time, its ``date``."""
+    store = Store(spark, folder)
+    names = [name for name in store.partitions(LINES) if name.startswith("quarantine")]
+    return store.read(LINES, names).select("line_id", "value", "reason", "date")
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What is stored: the rows and range of line ids per date and per reason for quarantine."""
-    store = Store(spark, folder)
-    buckets = {REQUESTS: REQUESTS.partition(), QUARANTINE: F.col("reason")}
-    requests, quarantine = (
-        store.read(table).select(F.lit(table.name).alias("target"), name.alias("bucket"), "line_id")
-        for table, name in buckets.items()
-    )
+    bucket = F.coalesce("reason", F.col("date").cast("string"))
     return (
-        requests.union(quarantine)
-        .groupBy("target", "bucket")
+        Store(spark, folder)
+        .read(LINES)
+        .groupBy(F.expr(_TARGET).alias("target"), bucket.alias("bucket"))
         .agg(
             F.count("*").alias("row_count"),
             F.min("line_id").alias("min_line_id"),

@@ -23,7 +23,7 @@ def build_table(lines: DataFrame, folder: str) -> None:
     """Start the table afresh from archived lines."""
     store = Store(lines.sparkSession, folder)
     requests = prepare_requests(lines).withColumn("change", F.lit("kept"))
-    store.replace(REQUESTS, requests, shuffle=False)
+    store.replace(REQUESTS, requests)
     store.commit()
 
 

@@ -6,9 +6,9 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwake.functions import measures
+from logwake.functions import measures, urls
 from logwake.operators.visits import HOME_PAGE, VISIT, visit_page_views
-from logwake.primitives import graphs
+from logwake.primitives import communities, graphs
 from logwake.primitives.ranking import ranked_top, top_per_group
 from logwake.primitives.sequences import with_neighbours
 from logwake.session import shuffle_partitions
@@ -145,6 +145,33 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     return pages.join(ways, "page", "left").withColumn("depth", depth)
 
 
+def page_links(requests: DataFrame) -> DataFrame:
+    """The moves between two pages either way, as the ``weight`` of a link in both directions."""
+    backward = F.struct(F.col("to_page").alias("from_page"), F.col("from_page").alias("to_page"))
+    ends = F.inline(F.array(F.struct("from_page", "to_page"), backward))
+    counts = _moves(requests).select(ends).groupBy("from_page", "to_page").count()
+    return materialize(counts.toDF("source", "target", "weight"))
+
+
+def page_communities(links: DataFrame) -> DataFrame:
+    """The groups of pages that visitors move among, each named after its smallest page."""
+    members = materialize(communities.louvain(links).toDF("page", "group"))
+    groups = members.groupBy("group").agg(
+        F.min("page").alias("community"), F.count("*").alias("community_size")
+    )
+    weights = links.groupBy(F.col("source").alias("page")).agg(*measures.totals("weight"))
+    return weights.join(members, "page").join(materialize(groups), "group").drop("group")
+
+
+def community_modularity(links: DataFrame, pages: DataFrame) -> dict[str, float | None]:
+    """The modularity of ``page_communities``, beside that of the site's own sections."""
+    sections = pages.withColumn("community", urls.section(F.col("page")))
+    return {
+        name: communities.modularity(links, grouped.withColumnRenamed("page", "node"))
+        for name, grouped in {"modularity": pages, "baseline_modularity": sections}.items()
+    }
+
+
 def _mine(baskets: DataFrame, min_support: float, max_pages: int) -> DataFrame:
     """The frequent ``pages`` and their ``visits``, mined on all cores however small the baskets."""
     spread = baskets.select("sequence").repartition(shuffle_partitions(baskets.sparkSession))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.operators import automation, navigation
+from logwake.operators import automation, campaigns, navigation
 from logwake.operators import visits as visiting
 from logwake.plans.inputs import load_requests
+from logwake.sources.metrics import report_metrics
+from logwake.sources.scratch import materialize
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,19 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.click_depth(load_requests(spark, data_dir))
 
 
+def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of pages that visitors move among."""
+    links = navigation.page_links(load_requests(spark, data_dir))
+    pages = materialize(navigation.page_communities(links))
+    report_metrics(spark, "page_communities", navigation.community_modularity(links, pages))
+    return pages
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document downloads credited to the campaign links that led to them."""
+    return campaigns.campaign_attribution(load_requests(spark, data_dir))
+
+
 def host_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's most requests in any sliding minute."""
     return automation.host_burst_rates(load_requests(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.operators import broken_links, incidents, not_found
+from logwake.operators import broken_links, hotspots, incidents, not_found
 from logwake.operators import site_files as files
 from logwake.plans.inputs import load_requests
 from logwake.sources.tables import read_table
@@ -100,3 +100,8 @@ def aborted_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose transfers end early."""
     site_files = read_table(spark, data_dir, "site_files")
     return files.aborted_downloads(load_requests(spark, data_dir), site_files)
+
+
+def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's broadest slices of server, host and section that fail far more than the rest."""
+    return hotspots.error_hotspots(load_requests(spark, data_dir, "server"))

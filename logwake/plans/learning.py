@@ -1,22 +1,27 @@
-"""Queries that fit a model. Those with a held-out set log their quality on it."""
-
-import logging
+"""Queries that fit a model. Those with a held-out set report their quality on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.models import forecast, outliers, recommendations, robots, segments, templates
+from logwake.models import (
+    forecast,
+    outliers,
+    recommendations,
+    returning,
+    robots,
+    segments,
+    templates,
+)
 from logwake.plans.inputs import load_requests
+from logwake.sources.metrics import report_metrics
 from logwake.sources.scratch import checkpoint
 from logwake.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's robot score, learnt from the labelled hosts."""
     labels = read_table(spark, data_dir, "host_labels")
     scored = robots.classify_robots(load_requests(spark, data_dir), labels)
-    log.info("Robot classifier on held-out hosts: %s", robots.held_out_quality(scored))
+    report_metrics(spark, "robot_host_classifier", robots.held_out_quality(scored))
     return scored
 
 
@@ -35,17 +40,24 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     training, test = recommendations.split_views(load_requests(spark, data_dir))
     recommended = checkpoint(recommendations.recommend_pages(training))
     hits = recommendations.recommendation_hits(recommended, test)
-    log.info("Recommendations on the last seven dates: %s", hits)
+    report_metrics(spark, "page_recommendations", hits)
     return recommended
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly requests in the last week, and their forecast from the time before."""
     week = checkpoint(forecast.hourly_traffic_forecast(load_requests(spark, data_dir, "server")))
-    log.info("Forecast on the held-out week: %s", forecast.forecast_error(week))
+    report_metrics(spark, "hourly_traffic_forecast", forecast.forecast_error(week))
     return week
 
 
+def returning_host_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known host's chance of coming back in the last week, learnt from the time before."""
+    scored = checkpoint(returning.returning_host_model(load_requests(spark, data_dir)))
+    report_metrics(spark, "returning_host_model", returning.prediction_quality(scored))
+    return scored
+
+
 def path_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and 404s per path template, learnt from the requested paths."""
     return templates.path_templates(load_requests(spark, data_dir))

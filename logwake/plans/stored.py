@@ -4,8 +4,17 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.jobs import daily_summary, date_store, feed_merge, host_profiles
+from logwake.jobs import (
+    daily_summary,
+    date_store,
+    feed_merge,
+    host_profiles,
+    publication,
+    retention,
+    warehouse,
+)
 from logwake.plans.inputs import load_lines
+from logwake.sources.metrics import report_metrics
 from logwake.sources.scratch import scratch_folder
 from logwake.sources.store import Store
 from logwake.sources.tables import read_table
@@ -15,8 +24,8 @@ def store_requests_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests by date, run the latest date again, and list what is stored."""
     lines, folder = load_lines(spark, data_dir), scratch_folder(spark, "requests-by-date")
     date_store.store_requests(lines, folder)
-    if dates := Store(spark, folder).partitions(date_store.REQUESTS):
-        date_store.store_requests(lines, folder, datetime.date.fromisoformat(max(dates)))
+    if dates := date_store.stored_dates(spark, folder):
+        date_store.store_requests(lines, folder, dates[-1])
     return date_store.inventory(spark, folder)
 
 
@@ -42,3 +51,32 @@ def upsert_host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     host_profiles.add_archive(load_lines(spark, data_dir), folder)
     host_profiles.add_feed(read_table(spark, data_dir, "log_feed"), folder)
     return host_profiles.read_profiles(spark, folder)
+
+
+def build_request_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a star schema, with their hosts and paths, after loading archive and feed."""
+    folder = scratch_folder(spark, "warehouse")
+    warehouse.load_archive(load_lines(spark, data_dir), folder)
+    warehouse.load_feed(read_table(spark, data_dir, "log_feed"), folder)
+    return warehouse.read_requests(spark, folder)
+
+
+def expire_old_requests(
+    spark: SparkSession, data_dir: str, cutoff: datetime.datetime = datetime.datetime(2024, 3, 25)
+) -> DataFrame:
+    """Both tiers of a request table after an expiry, the feed, and the next week's expiry twice."""
+    folder = scratch_folder(spark, "retained-requests")
+    retention.add_archive(load_lines(spark, data_dir), folder)
+    retention.expire_requests(spark, folder, cutoff)
+    retention.add_feed(read_table(spark, data_dir, "log_feed"), folder)
+    for _ in range(2):
+        retention.expire_requests(spark, folder, cutoff + datetime.timedelta(weeks=1))
+    return retention.read_totals(spark, folder)
+
+
+def publish_pseudonymous_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests as exported for outside analysts, with numbers in place of hosts."""
+    folder = scratch_folder(spark, "published-log")
+    counts = publication.publish_log(load_lines(spark, data_dir), folder)
+    report_metrics(spark, "publish_pseudonymous_log", counts)
+    return publication.read_published(spark, folder)

@@ -9,6 +9,7 @@ from logwake.sources.scratch import scratch_folder
 from logwake.sources.tables import read_table, table_path
 from logwake.streaming import (
     daily_hosts,
+    host_bans,
     live_visits,
     missing_files,
     not_found_alerts,
@@ -54,6 +55,11 @@ def stream_error_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(recoveries, spark, data_dir)
 
 
+def stream_host_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bans of hosts that probe for missing or forbidden paths."""
+    return _run(host_bans, spark, data_dir)
+
+
 def _run(job: ModuleType, spark: SparkSession, data_dir: str, **tables: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     feed = read_feed(spark, table_path(data_dir, "log_feed"))

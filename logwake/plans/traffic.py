@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.operators import audience, daily, hosts, paths, volume
+from logwake.operators import audience, caching, daily, hosts, paths, volume
 from logwake.operators.full_record import parse_full_record
 from logwake.plans.inputs import load_lines, load_requests
 from logwake.sources.tables import read_table
@@ -172,3 +172,8 @@ def active_hosts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new hosts that returns in later weeks."""
     return audience.weekly_host_retention(load_requests(spark, data_dir))
+
+
+def cache_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rate that a shared cache of each capacity would have reached."""
+    return caching.cache_size_curve(load_requests(spark, data_dir))

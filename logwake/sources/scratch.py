@@ -23,7 +23,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="logwake-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logwake-"))
+        return context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
