@@ -9,22 +9,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from logwake.jobs import (
+    archive,
     daily_summary,
     date_store,
     feed_merge,
     file_loader,
     host_profiles,
     host_sketches,
+    publication,
     report,
+    retention,
+    warehouse,
 )
 from logwake.plans.catalog import all_queries
 from logwake.session import build_session
 from logwake.sources.feed import read_feed
-from logwake.sources.log_files import FOLDER_NAME, read_log_archive
+from logwake.sources.metrics import read_metrics
 from logwake.sources.store import Store
-from logwake.sources.tables import SCHEMAS, table_path
+from logwake.sources.tables import SCHEMAS
 from logwake.streaming import (
     daily_hosts,
+    host_bans,
     live_visits,
     missing_files,
     not_found_alerts,
@@ -40,6 +45,8 @@ STORED_TABLES = {
     "daily-traffic": (daily_summary.add_archive, daily_summary.add_feed),
     "host-profiles": (host_profiles.add_archive, host_profiles.add_feed),
     "host-sketches": (host_sketches.add_lines, host_sketches.add_lines),
+    "warehouse": (warehouse.load_archive, warehouse.load_feed),
+    "retained-requests": (retention.add_archive, retention.add_feed),
 }
 STREAMS = {
     "requests": request_table,
@@ -50,6 +57,7 @@ STREAMS = {
     "visits": live_visits,
     "missing-files": missing_files,
     "recoveries": recoveries,
+    "host-bans": host_bans,
 }
 
 
@@ -82,9 +90,8 @@ def _report(args: argparse.Namespace) -> None:
 
 
 def _archive(args: argparse.Namespace) -> None:
-    """Turn raw log files into the access_log table of a data folder."""
-    lines = read_log_archive(_session(args), args.logs, args.server_pattern)
-    lines.write.parquet(table_path(args.data_dir, "access_log"))
+    """Add the new lines of raw log files to the access_log table of a data folder."""
+    archive.archive_logs(_session(args), args.logs, args.data_dir, args.server_pattern)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -118,6 +125,24 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(read_feed(spark, args.feed), args.folder, args.every, **tables).awaitTermination()
 
 
+def _expire(args: argparse.Namespace) -> None:
+    """Fold old retained requests into totals, and print the folders that you must then erase."""
+    for folder in retention.expire_requests(_session(args), args.folder, args.cutoff):
+        print(folder)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Export archived lines for outside analysts, with numbers in place of hosts."""
+    lines = _session(args).read.schema(SCHEMAS["access_log"]).parquet(args.archive)
+    for name, count in publication.publish_log(lines, args.folder).items():
+        print(f"{name}: {count}")
+
+
+def _metrics(args: argparse.Namespace) -> None:
+    """Show the latest figures that models and jobs have reported."""
+    read_metrics(_session(args)).orderBy("reported_at", ascending=False).show(args.rows, False)
+
+
 def _superseded(args: argparse.Namespace) -> None:
     """Print the folders of a stored table that updates have replaced, for a retention job."""
     for folder in Store(_session(args), args.folder).superseded():
@@ -152,10 +177,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("archive", _archive)
     command.add_argument("logs", nargs="+", help="log files, globs or folders")
-    command.add_argument("data_dir", help="data folder that has no access_log table yet")
+    command.add_argument("data_dir", help="data folder, new or from earlier runs")
     command.add_argument(
         "--server-pattern",
-        default=FOLDER_NAME,
+        default=archive.FOLDER_NAME,
         help="regex whose group finds the server in a file's path; by default its folder's name",
     )
 
@@ -181,6 +206,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='keep running at an interval such as "1 minute"')
     command.add_argument("--site-files", help="site_files table, for missing-files")
 
+    command = add("expire", _expire)
+    command.add_argument("folder", help="folder of the retained-requests table")
+    command.add_argument("cutoff", type=datetime.datetime.fromisoformat, help="first time to keep")
+
+    command = add("publish", _publish)
+    command.add_argument("archive", help="access_log table")
+    command.add_argument("folder", help="new folder for the export")
+
+    command = add("metrics", _metrics)
+    command.add_argument("--rows", type=int, default=50, help="figures to print")
+
     command = add("superseded", _superseded)
     command.add_argument("folder", help="folder of the stored table")
     return parser

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwake.functions import urls
+from logwake.functions import measures, urls
 from logwake.sources.folders import Folder
+from logwake.sources.scratch import materialize
 
 # Spark's file streams skip files that are a week older than the newest one unless told otherwise.
 ANY_FILE_AGE = "36500d"
-FOLDER_NAME = r"([^/]+)/[^/]+$"
+BYTE_ORDER_MARK = "\ufeff"
+# Spark cannot name a folder after an empty string, so every exported name gets a prefix.
+NAME_PREFIX = "@"
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -19,21 +22,22 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return spark.read.text(paths, recursiveFileLookup=True)
 
 
-def read_log_archive(
-    spark: SparkSession, paths: str | Sequence[str], server_pattern: str = FOLDER_NAME
-) -> DataFrame:
-    """Text files as an ``access_log`` table, for the reports that need servers or line order.
-
-    The server is the first group of ``server_pattern`` in a file's path. Line ids hold for one
-    reading of one set of files, so write the table out before merging anything by them.
-    """
-    log_file = urls.decode_escapes(F.col("_metadata.file_path"))
-    return read_log_lines(spark, paths).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_extract(log_file, server_pattern, 1).alias("server"),
-        log_file.alias("log_file"),
-        "value",
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``value`` with its ``log_file`` and ``line_no`` from 0, however the files are split."""
+    lines = materialize(
+        read_log_lines(spark, paths).select(
+            urls.decode_escapes(F.col("_metadata.file_path")).alias("log_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("tick"),
+            "value",
+        )
     )
+    last = F.max("tick").alias("last")
+    splits = lines.groupBy("log_file", "split").agg(last, measures.requests())
+    lines_so_far = F.sum("requests").over(Window.partitionBy("log_file").orderBy("split"))
+    shifts = splits.select("log_file", "split", (lines_so_far - 1 - F.col("last")).alias("shift"))
+    numbered = lines.join(materialize(shifts), ["log_file", "split"])
+    return numbered.selectExpr("log_file", "tick + shift AS line_no", "value")
 
 
 def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,15 +54,31 @@ def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_log_files(lines: DataFrame, folder: str) -> None:
-    """Export a table of lines as text, adding ``log_file=<name>/`` to ``folder`` for each file.
+    """Export a table of lines as text, adding ``log_file=@<name>/`` to ``folder`` for each file.
 
     A null value becomes an empty line, and a line break inside a value a space. A file too large
     for one task is written in several parts, each in ``line_id`` order.
+
+    Readers drop a byte order mark that opens a file. So the rare file in which a line begins with
+    one is written in one piece, and with a second mark if that line is its first.
     """
+    lines = lines.select("log_file", "line_id", "value")
+    value = F.col("value")
+    marked = lines.where(value.startswith(BYTE_ORDER_MARK)).select("log_file")
+    if not marked.isEmpty():
+        marked = materialize(marked.distinct())
+        is_first = F.row_number().over(Window.partitionBy("log_file").orderBy("line_id")) == 1
+        extra = F.when(is_first & value.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+        whole = lines.join(marked, "log_file", "left_semi")
+        _write_text(whole.withColumn("value", F.concat_ws("", extra, value)), folder)
+        lines = lines.join(marked, "log_file", "left_anti")
+    _write_text(lines.hint("rebalance", "log_file"), folder)
+
+
+def _write_text(lines: DataFrame, folder: str) -> None:
     text = F.regexp_replace(F.coalesce("value", F.lit("")), r"[\r\n]", " ")
     (
-        lines.select("log_file", "line_id", "value")
-        .hint("rebalance", "log_file")
+        lines.withColumn("log_file", F.concat(F.lit(NAME_PREFIX), "log_file"))
         .sortWithinPartitions("log_file", "line_id")
         .select("log_file", text.alias("value"))
         .write.mode("append")
@@ -70,5 +90,6 @@ def write_log_files(lines: DataFrame, folder: str) -> None:
 def _log_name(uri: Column, folder_depth: int) -> Column:
     below_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/(.*)"
     name = urls.decode_escapes(F.regexp_extract(uri, below_folder, 1))
-    exported = F.regexp_extract(name, "^log_file=([^/]+)/", 1)
-    return F.when(exported != "", urls.decode_escapes(exported)).otherwise(name)
+    exported = f"^log_file={NAME_PREFIX}([^/]*)/"
+    original = urls.decode_escapes(F.regexp_extract(name, exported, 1))
+    return F.when(name.rlike(exported), original).otherwise(name)
