@@ -73,8 +73,24 @@ def test_update_and_superseded(spark, data_dir, output, capsys):
     main(["update", "host-profiles", output, "--archive", archive, "--feed", feed])
     profiles = host_profiles.read_profiles(spark, output)
     assert_rows(profiles.select("host", "requests"), [("a", 1), ("b", 2)])
-    main(["superseded", output])
-    assert capsys.readouterr().out.count(f"{output}/host_profiles/") == 1
+    daily = f"{output}-daily"
+    main(["update", "daily-traffic", daily, "--archive", archive, "--feed", feed])
+    main(["superseded", daily])
+    assert capsys.readouterr().out.count(f"{daily}/daily_traffic/") == 1
+
+
+def test_expire(spark, data_dir, output, capsys):
+    main(["update", "retained-requests", output, "--archive", table_path(data_dir, "access_log")])
+    main(["expire", output, "2024-03-05"])
+    assert capsys.readouterr().out.count(f"{output}/requests/") == 2
+
+
+def test_publish_and_metrics(spark, data_dir, output, capsys):
+    main(["publish", table_path(data_dir, "access_log"), output])
+    assert "withheld: 1" in capsys.readouterr().out
+    main(["query", "publish_pseudonymous_log", data_dir])
+    main(["metrics"])
+    assert "|withheld" in capsys.readouterr().out
 
 
 def test_stream(spark, data_dir, output):

@@ -1,15 +1,16 @@
 """The sketches stay within their error bounds of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from functools import lru_cache
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from logwake.jobs import host_sketches
-from logwake.operators import estimates
-from logwake.plans import sketches
-from tests.builders import at, line, lines_of
+from logwake.operators import caching, estimates
+from logwake.plans import sketches, traffic
+from tests.builders import at, line, lines_of, requests_of
 from tests.compare import assert_rows, exact_rows
 
 
@@ -61,6 +62,13 @@ def test_size_percentiles_are_sizes_of_nearly_the_right_rank(spark, data_dir):
             assert bisect_right(sizes, size) / len(sizes) >= quantile - 0.002
 
 
+def test_size_percentiles_hold_when_merged_from_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "MERGE_LOTS", 7)
+    requests = spark.range(0, 1_000_000, 1, 50).selectExpr("200 AS status", "id AS content_size")
+    row = estimates.approx_size_percentiles(requests).first()
+    assert row[1:] == pytest.approx((1_000_000, 500_000, 900_000, 990_000), abs=2000)
+
+
 def test_heavy_hitters_miss_nothing_and_report_nothing_rare(spark, data_dir):
     lists = {"host": "host", "path": "path", "not_found_path": "if(status = 404, path, NULL)"}
     rows = sketches.approx_heavy_hitters(spark, data_dir).collect()
@@ -78,13 +86,14 @@ def test_heavy_hitters_miss_nothing_and_report_nothing_rare(spark, data_dir):
 def test_heavy_hitters_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     number = F.col("id")
     path = F.when(number % 4 == 0, F.concat(F.lit("/é"), number % 1000)).otherwise(F.hex(number))
-    requests = spark.range(400_000).select(path.alias("path"), F.lit("h").alias("host"))
+    requests = spark.range(0, 400_000, 1, 40).select(path.alias("path"), F.lit("h").alias("host"))
     rows = estimates.approx_heavy_hitters(requests.withColumn("status", F.lit(200))).collect()
     found = {row.item: row.estimate for row in rows if row.dimension == "path"}
     assert found == pytest.approx({f"/é{rest}": 400 for rest in range(0, 1000, 4)}, abs=200)
 
 
-def test_audience_overlap_of_every_pair_of_sections(spark, data_dir):
+def test_audience_overlap_of_every_pair_of_sections(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(estimates, "SECTIONS_PER_TILE", 3)
     by_section = """
         SELECT split_part(page, '/', 2) AS section, list(DISTINCT host)
         FROM page_views WHERE page LIKE '%/%/%' AND section <> '' GROUP BY 1"""
@@ -107,3 +116,34 @@ def test_audience_overlap_of_sections_that_overflow_their_sketches(spark):
     )
     row = estimates.approx_audience_overlap(requests).first()
     assert row[2:] == pytest.approx((250_000, 50_000), abs=10_000)
+
+
+def replayed_hit_rate(paths, capacity):
+    cache = lru_cache(capacity)(str)
+    for path in paths:
+        cache(path)
+    return cache.cache_info().hits / len(paths)
+
+
+def test_the_cache_curve_is_close_to_replaying_the_log(spark, data_dir):
+    served = """
+        SELECT list(path ORDER BY "time", line_id) FROM requests
+        WHERE status = 200 AND "time" IS NOT NULL AND path <> ''"""
+    [(paths,)] = exact_rows(data_dir, served)
+    curve = traffic.cache_size_curve(spark, data_dir).collect()
+    assert [row.capacity for row in curve] == [2**power for power in range(len(curve))]
+    assert curve[-2].capacity < len(set(paths)) <= curve[-1].capacity
+    for row in curve:
+        assert row.requests == len(paths)
+        assert row.best_hit_rate == pytest.approx(1 - len(set(paths)) / len(paths))
+        assert row.hit_rate == pytest.approx(replayed_hit_rate(paths, row.capacity), abs=0.01)
+
+
+@pytest.mark.parametrize("numbers", [[0], [*range(16)] * 40 + [*range(17)] * 40 + [3, 3, 90, 3]])
+def test_the_cache_curve_of_a_short_log_is_exact(spark, numbers):
+    paths = [f"/{number}" for number in numbers]
+    curve = caching.cache_size_curve(
+        requests_of(spark, [line(path=path) for path in paths])
+    ).collect()
+    expected = [replayed_hit_rate(paths, row.capacity) for row in curve]
+    assert curve and [row.hit_rate for row in curve] == pytest.approx(expected)

@@ -1,17 +1,30 @@
 """Batch jobs write what they should, and can be stopped and run again."""
 
+import gzip
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from logwake.jobs import daily_summary, date_store, feed_merge, file_loader, host_profiles, report
-from logwake.jobs.ledger import near_ids_of
+from logwake.jobs import (
+    archive,
+    daily_summary,
+    date_store,
+    feed_merge,
+    file_loader,
+    host_profiles,
+    publication,
+    report,
+    retention,
+    warehouse,
+)
+from logwake.jobs.ledger import COUNTED_LINES, near_ids_of
 from logwake.plans.catalog import all_sql
 from logwake.sources.log_files import write_log_files
 from logwake.sources.store import Store
 from logwake.sources.tables import read_table
-from tests.builders import at, line, lines_of, write_tables
+from tests.builders import at, frame, line, lines_of, write_tables
 from tests.compare import assert_matches_sql, assert_rows, exact_rows
 from tests.stops import stopped_at_commit
 
@@ -23,8 +36,8 @@ def reader_of(table):
     return lambda spark, folder: Store(spark, folder).read(table)
 
 
-def files_of(spark, folder, table, day):
-    return Store(spark, folder).read(table, [day.isoformat()]).inputFiles()
+def files_of(spark, folder, table, partition):
+    return Store(spark, folder).read(table, [str(partition)]).inputFiles()
 
 
 def test_the_report_job_writes_every_report_and_never_overwrites(spark, sample_dir, tmp_path):
@@ -43,16 +56,16 @@ def test_the_report_job_writes_every_report_and_never_overwrites(spark, sample_d
 def test_rerunning_a_date_replaces_it_and_leaves_the_others(spark, tmp_path):
     folder, unusable = str(tmp_path), line(time=at(days=1), status="x")
     date_store.store_requests(lines_of(spark, [line(), unusable, None, "h junk"]), folder)
-    quarantine = reader_of(date_store.QUARANTINE)
+    quarantine = date_store.read_quarantine
     undated = [(2, None, "no_host", None), (3, "h junk", "no_time", None)]
     assert_rows(quarantine(spark, folder), [(1, unusable, "no_status", SECOND_DATE), *undated])
-    untouched = files_of(spark, folder, date_store.REQUESTS, FIRST_DATE)
+    untouched = files_of(spark, folder, date_store.LINES, f"requests-{FIRST_DATE}")
 
     repaired = lines_of(spark, [line(path="/ignored"), line(time=at(days=1))])
     date_store.store_requests(repaired, folder, SECOND_DATE)
     assert_rows(date_store.read_date(spark, folder, SECOND_DATE).select("line_id"), [(1,)])
     assert_rows(quarantine(spark, folder), undated)
-    assert files_of(spark, folder, date_store.REQUESTS, FIRST_DATE) == untouched
+    assert files_of(spark, folder, date_store.LINES, f"requests-{FIRST_DATE}") == untouched != []
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -116,10 +129,10 @@ def test_an_update_can_be_stopped_split_and_repeated(
 
 
 def test_a_refresh_rewrites_only_the_dates_that_gain_lines(spark, tmp_path):
-    folder, archive = str(tmp_path), [line(), line(time=at(days=1))]
-    daily_summary.add_archive(lines_of(spark, archive), folder)
+    folder, values = str(tmp_path), [line(), line(time=at(days=1))]
+    daily_summary.add_archive(lines_of(spark, values), folder)
     untouched = files_of(spark, folder, daily_summary.SUMMARY, FIRST_DATE)
-    daily_summary.add_feed(lines_of(spark, [*archive, line(time=at(days=1))]), folder)
+    daily_summary.add_feed(lines_of(spark, [*values, line(time=at(days=1))]), folder)
     summary = Store(spark, folder).read(daily_summary.SUMMARY)
     assert_rows(summary, [(FIRST_DATE, 1, 1, 0, 100, 0), (SECOND_DATE, 2, 1, 0, 200, 1)])
     assert files_of(spark, folder, daily_summary.SUMMARY, FIRST_DATE) == untouched
@@ -134,3 +147,133 @@ def test_stored_rows_are_narrowed_by_broadcast_only_within_its_bound(
     lines = stored.where("line_id IN (-5120, 5119)")
     near = near_ids_of(stored, lines)
     assert near.count() == rows_kept and lines.subtract(near).isEmpty()
+
+
+@pytest.mark.parametrize("data_dirs", [("data", "data"), ("monday", "tuesday")])
+def test_separately_archived_days_all_count_and_only_once(spark, tmp_path, data_dirs):
+    daily, profiles = str(tmp_path / "daily"), str(tmp_path / "profiles")
+    for day in (0, 1, 0):
+        logs, data_dir = tmp_path / f"logs{day}", str(tmp_path / data_dirs[day])
+        logs.mkdir(exist_ok=True)
+        (logs / "a.log").write_text(
+            "\n".join(line(f"h{day}.{n}", at(days=day)) for n in range(100))
+        )
+        archive.archive_logs(spark, str(logs), data_dir)
+    for data_dir in data_dirs:
+        lines = read_table(spark, str(tmp_path / data_dir), "access_log")
+        daily_summary.add_archive(lines, daily)
+        host_profiles.add_archive(lines, profiles)
+    summary = Store(spark, daily).read(daily_summary.SUMMARY).select("date", "requests")
+    assert_rows(summary, [(FIRST_DATE, 100), (SECOND_DATE, 100)])
+    assert_rows(
+        host_profiles.read_profiles(spark, profiles).groupBy("requests").count(), [(1, 200)]
+    )
+
+
+def test_line_ids_outlast_other_splits_growth_and_rotation(spark, tmp_path, configure):
+    log, data_dir = tmp_path / "a.log", str(tmp_path / "data")
+    values = [line(path=f"/{n}") for n in range(90)]
+    for split_bytes, content in [("1m", values[:40]), ("700", values[:70]), ("1m", values[70:])]:
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        log.write_text("\n".join(content))
+        archive.archive_logs(spark, str(log), data_dir)
+    rows = read_table(spark, data_dir, "access_log").orderBy("line_id").collect()
+    assert [row.value for row in rows] == values
+    assert [row.line_id % 2**32 for row in rows] == [*range(70), *range(20)]
+
+
+def test_a_file_without_a_name_keeps_it(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "table")
+    rows = [(1, "www1", "", line()), (2, "www1", "@", line())]
+    write_log_files(frame(spark, "access_log", rows), landing)
+    file_loader.load_new_files(spark, landing, folder)
+    assert_rows(file_loader.loaded_files(spark, folder).select("log_file"), [("",), ("@",)])
+
+
+def test_updates_write_their_own_rows_and_leave_the_archives(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("logwake.sources.store.MAX_PARTITION_FOLDERS", 3)
+    folder, tables = str(tmp_path), (host_profiles.PROFILES, COUNTED_LINES)
+    host_profiles.add_archive(read_table(spark, sample_dir, "access_log"), folder)
+    archived = {table: set(Store(spark, folder).read(table).inputFiles()) for table in tables}
+    for update in range(3):
+        rows = [(-1 - 100 * update - n, line(f"new{n}")) for n in range(100)]
+        host_profiles.add_feed(frame(spark, "line_id bigint, value string", rows), folder)
+    # The first two updates have been compacted, which merges their profiles.
+    for table, rows_written in zip(tables, (200, 300)):
+        files = set(Store(spark, folder).read(table).inputFiles())
+        assert archived[table] < files
+        assert spark.read.parquet(*files - archived[table]).count() == rows_written
+    newcomer = host_profiles.read_profiles(spark, folder).where("host = 'new7'")
+    assert_rows(newcomer.select("requests"), [(3,)])
+
+
+@pytest.mark.parametrize("job", [date_store.store_requests, feed_merge.build_table])
+def test_mixed_partitions_give_one_file_per_date(spark, tmp_path, job):
+    values = [line(time=at(days=n % 5)) for n in range(500)]
+    job(lines_of(spark, values).repartition(32), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5
+
+
+def test_warehouse_keys_are_gapless_and_last_across_loads(spark, awkward_dir, tmp_path):
+    folder, feed = str(tmp_path), read_table(spark, awkward_dir, "log_feed")
+    warehouse.load_archive(read_table(spark, awkward_dir, "access_log"), folder)
+    before = warehouse.read_requests(spark, folder).collect()
+    with stopped_at_commit():
+        warehouse.load_feed(feed, folder)
+    for _ in range(2):
+        warehouse.load_feed(feed, folder)
+    facts = warehouse.read_requests(spark, folder)
+    assert_rows(facts.where("load_no = 1"), before)
+    expected = """
+        SELECT line_id, if(origin = 'archive', 1, 2), host, path, status, content_size, "time"
+        FROM archive_and_new_requests"""
+    assert_rows(facts.drop("host_key", "path_key"), exact_rows(awkward_dir, expected))
+    for rows in (before, facts.collect()):
+        for name in ("host", "path"):
+            members = {(row[name], row[f"{name}_key"]) for row in rows} - {(None, 0)}
+            assert sorted(dict(members).values()) == list(range(1, len(members) + 1))
+            assert None not in dict(members)
+
+
+def test_expiry_can_be_stopped_and_repeated_and_lists_every_old_copy(spark, tmp_path):
+    folder, cutoff = str(tmp_path), at(days=1, hours=1)
+    values = [
+        line("old"), "old junk", line("old", at(days=1)), line("a", cutoff), line("b", at(days=2))
+    ]
+    retention.add_archive(lines_of(spark, values), folder)
+    untouched = files_of(spark, folder, retention.DETAIL, date(2024, 3, 6))
+    with stopped_at_commit():
+        retention.expire_requests(spark, folder, cutoff)
+    retention.expire_requests(spark, folder, cutoff)
+    retention.add_feed(lines_of(spark, [*values, line("old")]), folder)
+    for _ in range(2):
+        to_erase = retention.expire_requests(spark, folder, cutoff)
+    assert_rows(
+        retention.read_totals(spark, folder),
+        [
+            (None, "", None, "summary", 1, 0, None),
+            (FIRST_DATE, "/", 200, "summary", 2, 200, None),
+            (SECOND_DATE, "/", 200, "summary", 1, 100, None),
+            (SECOND_DATE, "/", 200, "detail", 1, 100, 1),
+            (date(2024, 3, 6), "/", 200, "detail", 1, 100, 1),
+        ],
+    )
+    assert files_of(spark, folder, retention.DETAIL, date(2024, 3, 6)) == untouched
+    files = (tmp_path / retention.DETAIL.name).rglob("*.parquet")
+    remaining = [str(file) for file in files if f"file:{file.parent}" not in to_erase]
+    assert spark.read.parquet(*remaining).where("host = 'old'").isEmpty()
+
+
+def test_a_published_log_names_no_host_and_no_rare_file(spark, tmp_path):
+    values = [line(f"secret{n}", at(-n), '/é\\"?who=me') for n in range(5)]
+    values += [line("secret0", at(days=1), "/private"), "secret junk"]
+    counts = publication.publish_log(lines_of(spark, values), str(tmp_path / "export"))
+    assert counts == {"published": 6, "withheld": 1}
+    [file] = (tmp_path / "export" / f"date={SECOND_DATE}").glob("*.json.gz")
+    assert json.loads(gzip.decompress(file.read_bytes())) == dict(
+        client=5, time="2024-03-05T09:00:00.000", file=None, status=200, content_size=100
+    )
+    monday = publication.read_published(spark, str(tmp_path / "export" / f"date={FIRST_DATE}"))
+    assert_rows(monday, [(5 - n, at(-n), '/é\\"', 200, 100) for n in range(5)])

@@ -7,12 +7,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logwake.models import forecast, outliers, recommendations, robots, segments, templates
-from logwake.plans import learning
+from logwake.models import (
+    forecast,
+    outliers,
+    recommendations,
+    returning,
+    robots,
+    segments,
+    templates,
+)
+from logwake.plans import behaviour, learning
+from logwake.plans.catalog import all_sql
 from logwake.plans.inputs import load_requests
+from logwake.sources.metrics import METRICS_SETTING, read_metrics
 from logwake.sources.tables import read_table
 from tests.builders import at, frame, line, requests_of
-from tests.compare import assert_rows, exact_rows
+from tests.compare import assert_rows, connect, exact_rows
 
 
 def test_robot_scores_separate_the_held_out_hosts(spark, large_dir):
@@ -60,6 +70,13 @@ def test_scores_are_undecided_without_both_classes(spark):
     assert_rows(scored, [("a", "train", True, 0.5, True), ("b", "test", False, 0.5, True)])
 
 
+def test_sizes_that_add_up_beyond_64_bits_are_no_error(spark):
+    labels = frame(spark, "host_labels", [(1, "a", True, False), (2, "b", False, False)])
+    values = [line("a", size=2**62 + 5), line("a", size=2**62 + 5), line("b")]
+    scored = robots.classify_robots(requests_of(spark, values), labels)
+    assert_rows(scored.select("host", "predicted"), [("a", True), ("b", False)])
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "large_dir"])
 def test_segments_are_compact(spark, request, data):
     rows = learning.host_segments(spark, request.getfixturevalue(data)).collect()
@@ -180,12 +197,24 @@ def test_the_forecast_beats_the_mean_of_the_preceding_weeks(spark, large_dir):
 def test_the_forecast_covers_each_known_server_and_ignores_the_test_week(spark):
     daily = [line("old", at(days=day)) for day in range(14)]
     rush = [line("old", at(days=13))] * 9
-    others = [line("gone", at(days=-400)), line("new", at(days=13))]
+    others = [line("gone", at(days=-407)), line("gone", at(days=-400)), line("new", at(days=13))]
     requests = requests_of(spark, daily + rush + others).withColumn("server", F.col("host"))
     week = forecast.hourly_traffic_forecast(requests)
     assert_rows(week.groupBy("server").count(), [("old", 168), ("gone", 168)])
     expected = [("old", at(days=day), 10 if day == 13 else 1, 1.0) for day in range(7, 14)]
-    assert_rows(week.where("actual > 0 OR forecast > 0"), expected)
+    assert_rows(week.where("server = 'old' AND (actual > 0 OR forecast > 0)"), expected)
+    assert_rows(week.where("server = 'gone' AND forecast > 0"), [("gone", at(days=13), 0, 1.0)])
+
+
+def test_the_forecast_outlasts_a_pause_and_learns_idle_weekends(spark):
+    paused = [line("paused", at(days=day)) for day in range(140)]
+    office = [line("office", at(days=day)) for day in range(217) if day % 7 < 5] * 3
+    reset = [line(server, at(days=-8000)) for server in ("paused", "office")]
+    requests = requests_of(spark, [*paused, *office, *reset, line("new", at(days=216))])
+    week = forecast.hourly_traffic_forecast(requests.withColumn("server", F.col("host")))
+    expected = [("paused", at(days=day), 1.0) for day in range(210, 217)]
+    expected += [("office", at(days=day), 3.0) for day in range(210, 215)]
+    assert_rows(week.where("forecast > 0").drop("actual"), expected)
 
 
 def test_templates_keep_structure_and_replace_what_varies(spark):
@@ -214,3 +243,61 @@ def test_templates_count_every_request_once(spark, request, data):
     totals = learnt.groupBy().sum("files", "requests", "not_found")
     expected = "SELECT count(DISTINCT file), count(*), count(*) FILTER (status = 404) FROM requests"
     assert_rows(totals, exact_rows(data_dir, expected))
+
+
+@pytest.fixture
+def reported(spark, configure, tmp_path):
+    """A function that gives the figures reported during the test."""
+    configure(METRICS_SETTING, str(tmp_path / "metrics"))
+    return lambda: dict(read_metrics(spark).select("metric", "value").collect())
+
+
+def test_return_probabilities_rank_well_and_are_calibrated(spark, large_dir, reported):
+    scored = learning.returning_host_model(spark, large_dir)
+    expected = """
+        SELECT host, max("time") FILTER (NOT is_recent) AS last_seen, bool_or(is_recent)
+        FROM (
+            SELECT *, date > max(date) OVER () - 7 AS is_recent
+            FROM requests WHERE host IS NOT NULL AND date IS NOT NULL
+        ) GROUP BY host HAVING last_seen IS NOT NULL"""
+    assert_rows(scored.drop("probability"), exact_rows(large_dir, expected))
+    came, chance = np.array([row[2:] for row in scored.collect()]).T
+    error = np.mean((chance - came) ** 2)
+    assert error <= 0.97 * came.var()
+    assert reported()["squared_error"] == pytest.approx(error)
+    assert reported()["area_under_roc"] >= 0.62
+
+
+def test_the_test_week_does_not_move_a_return_probability(spark):
+    history = [line(f"h{n}", at(days=day)) for n in range(1, 20) for day in range(0, 21, n)]
+    first, second = (
+        returning.returning_host_model(requests_of(spark, [*history, line(host, at(days=27))]))
+        for host in ("h1", "h19")
+    )
+    assert_rows(first.drop("returned"), second.drop("returned").collect())
+    newcomers = requests_of(spark, [line("a"), line("b"), line("a", at(days=7))])
+    expected = [("a", at(), True, 0.5), ("b", at(), False, 0.5)]
+    assert_rows(returning.returning_host_model(newcomers), expected)
+
+
+def test_communities_are_connected_and_beat_the_sections(spark, large_dir, reported):
+    pages = {row.page: row for row in behaviour.page_communities(spark, large_dir).collect()}
+    weights, sizes, neighbours, inside = Counter(), Counter(), defaultdict(set), 0
+    for *ends, weight, _, _ in connect(large_dir).sql(all_sql()["page_transitions"]).fetchall():
+        for page, other in (ends, ends[::-1]):
+            weights[page] += weight
+            sizes[pages[page].community] += weight
+            if pages[page].community == pages[other].community:
+                neighbours[page].add(other)
+                inside += weight
+    assert {page: row.weight for page, row in pages.items()} == weights
+    for community in sizes:
+        members, frontier = set(), {community}
+        while frontier:
+            members |= frontier
+            frontier = {other for page in frontier for other in neighbours[page]} - members
+        assert (min(members), len(members)) == pages[community][2:]
+    total = weights.total()
+    modularity = inside / total - sum((size / total) ** 2 for size in sizes.values())
+    assert reported()["modularity"] == pytest.approx(modularity)
+    assert modularity >= reported()["baseline_modularity"] + 0.01

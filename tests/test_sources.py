@@ -35,6 +35,14 @@ def test_exported_lines_come_back_one_for_one(spark, awkward_dir, tmp_path):
     assert len(list(tmp_path.glob("*/part-*"))) == lines.select("log_file").distinct().count()
 
 
+def test_a_byte_order_mark_that_opens_a_file_comes_back(spark, tmp_path):
+    values = {"a": ["\ufeffx", "\ufeffy", None], "b": ["x", "\ufeff"], "c": ["plain"]}
+    named = [(name, value) for name in values for value in values[name]]
+    rows = [(line_id, "www1", *row) for line_id, row in enumerate(named)]
+    write_log_files(frame(spark, "access_log", rows), str(tmp_path))
+    assert_rows(read_log_lines(spark, str(tmp_path)), [(value or "",) for _, value in named])
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     filled = Store(spark, str(tmp_path))
@@ -69,6 +77,15 @@ def test_accumulating_adds_to_what_is_stored(spark, store):
     assert_rows(store.read(COUNTS, ["a/1"]), [("a/1", "x", 1), ("a/1", None, 7), ("a/1", "y", 6)])
 
 
+def test_a_revision_rewrites_only_partitions_that_lose_a_row(spark, store):
+    untouched = store.read(COUNTS, ["none"]).inputFiles()
+    before = counts(spark, ("a/1", None, 2), (None, "x", 3))
+    store.revise(COUNTS, before, counts(spark, ("a/1", None, 4), (None, "x", 3), (None, "y", 5)))
+    expected = [("a/1", "x", 1), ("a/1", None, 4), (None, "x", 3), (None, "y", 5)]
+    assert_rows(store.read(COUNTS), expected)
+    assert set(untouched) < set(store.read(COUNTS, ["none"]).inputFiles())
+
+
 def test_many_appends_leave_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr("logwake.sources.store.MAX_PARTITION_FOLDERS", 3)
     for count in range(4):

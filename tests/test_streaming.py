@@ -1,5 +1,7 @@
 """Streams give the batch answer, whatever the order of lines, the batches and the restarts."""
 
+import random
+
 import pytest
 
 from logwake.plans.catalog import all_sql
@@ -9,6 +11,7 @@ from logwake.sources.store import Store
 from logwake.sources.tables import read_table
 from logwake.streaming import (
     daily_hosts,
+    host_bans,
     live_visits,
     missing_files,
     not_found_alerts,
@@ -18,7 +21,7 @@ from logwake.streaming import (
     top_not_found,
 )
 from tests import awkward_data
-from tests.builders import at, deliver, line
+from tests.builders import at, deliver, line, write_tables
 from tests.compare import assert_matches_sql, assert_rows, exact_rows
 from tests.stops import stopped_at_commit
 
@@ -30,6 +33,7 @@ JOBS = {
     "stream_visits": live_visits,
     "stream_missing_file_alerts": missing_files,
     "stream_error_recoveries": recoveries,
+    "stream_host_bans": host_bans,
 }
 FEED = awkward_data.tables()["log_feed"]
 
@@ -152,3 +156,39 @@ def test_lines_shipped_after_the_hour_closed_are_set_aside(spark, tmp_path):
     rows = [(1, "www1", at(minutes=75), line()), (2, "www1", at(0.001, minutes=75), line())]
     assert_rows(harness.feed(rows), [(at(), 200, 1, 100, 1)])
     assert_rows(status_windows.read_late_lines(spark, harness.folder).select("line_id"), [(2,)])
+
+
+@pytest.mark.parametrize("job", [live_visits, recoveries])
+def test_a_batch_rewrites_only_the_hour_in_which_a_row_changed(spark, tmp_path, job):
+    harness = Harness(spark, tmp_path, job)
+    values = [line(f"h{n}", at(hours=n % 5), status=503) for n in range(20)]
+    files = set(harness.feed(shipped(0, *values)).inputFiles())
+    assert files < set(harness.feed(shipped(20, line("unseen", status=503))).inputFiles())
+    changed = harness.feed(shipped(21, line("h2", at(10, hours=2))))
+    assert len(files - set(changed.inputFiles())) == 1 and changed.count() == 21
+
+
+def test_a_late_failure_triggers_a_ban_that_joins_the_next(spark, tmp_path):
+    harness = Harness(spark, tmp_path, host_bans)
+    values = [line("h", at(599), status=404)] * 9 + [line("h", at(4199), status=403)] * 10
+    values += [line("h", at(second)) for second in (599, 600, 4200, 7799)]
+    assert_rows(harness.feed(shipped(0, *values)), [("h", at(4199), at(7799), 10, 1)])
+    bans = harness.feed(shipped(50, line("h", at(), status=404), line("h", at(7798))))
+    assert_rows(bans, [("h", at(599), at(7799), 19, 13)])
+
+
+def test_bans_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    draw, harness = random.Random(3), Harness(spark, tmp_path, host_bans)
+    rows = shipped(
+        0,
+        *(
+            line(
+                draw.choice("aaabbc"), at(60 * draw.randrange(900)), status=draw.choice([200, 404])
+            )
+            for _ in range(2500)
+        ),
+    )
+    for part in (rows[:1700], rows[1700:2480], rows[2480:]):
+        bans = harness.feed(part)
+    assert bans.count() > 3
+    assert_matches_sql(bans, write_tables(tmp_path, log_feed=rows), all_sql()["stream_host_bans"])
