@@ -80,7 +80,8 @@ class ChunkedTokenizer:
         for content, number in self.special.items():
             self._token_bytes[number] = len(content.encode())
 
-        kinds = dict.fromkeys(string.whitespace, BLANK) | dict.fromkeys(string.ascii_letters, LETTER)
+        kinds = dict.fromkeys(string.whitespace, BLANK)
+        kinds |= dict.fromkeys(string.ascii_letters, LETTER)
         kinds |= dict.fromkeys(set(string.punctuation) - set("".join(self.special)), PUNCTUATION)
         self._kinds = bytes(kinds.get(chr(byte), OTHER) for byte in range(256))
         self._ends_wide_blank = np.zeros((256, 256), bool)

@@ -11,7 +11,7 @@ DOCUMENT_KEY = ["doc_id", "version"]
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
-    """A stored table, marked for broadcast if ``row_bytes`` sums to ``MAX_BROADCAST_BYTES`` or less.
+    """A stored table, marked for broadcast if ``row_bytes`` sums to at most the limit above.
 
     Beyond that a join shuffles both sides, with the same result. The default suits a few numbers.
     """

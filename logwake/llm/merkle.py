@@ -45,7 +45,8 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
     Both depend on the text alone, so ids may be null or repeated. Nothing is shuffled.
     """
-    return docs.withColumn("tree", merkle_tree("text")).withColumn("fingerprint", F.col("tree.hash"))
+    trees = docs.withColumn("tree", merkle_tree("text"))
+    return trees.withColumn("fingerprint", F.col("tree.hash"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -92,11 +93,10 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     nodes = old.union(new).repartition("doc_id").dropDuplicates(["doc_id", "change", "root"])
     nodes = _unshared(nodes)
-    siblings = Window.partitionBy("doc_id", "change", "root", "start").orderBy("place")
+    branch = ("doc_id", "change", "root", "start")
+    siblings = Window.partitionBy(*branch).orderBy("place")
     for _ in LEVELS:
-        children = nodes.select(
-            "doc_id", "change", "root", "start", F.posexplode("node.children").alias("place", "node")
-        )
+        children = nodes.select(*branch, F.posexplode("node.children").alias("place", "node"))
         start = F.col("start") + F.sum("node.length").over(siblings) - F.col("node.length")
         nodes = _unshared(children.withColumn("start", start))
     return nodes.select("doc_id", "change", "start", "node.length").where("length > 0")

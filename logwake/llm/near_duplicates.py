@@ -63,7 +63,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> Dat
     # next digit, which can only add a false candidate.
     base = -(-BITS // segments) + 1
     places = [base**index for index in range(segments)]
-    counts = (F.bit_count(F.col("fingerprint").bitwiseAND(mask)) for mask in segment_masks(segments))
+    bits = F.col("fingerprint")
+    counts = (F.bit_count(bits.bitwiseAND(mask)) for mask in segment_masks(segments))
     home = reduce(add, (count.cast("long") * place for count, place in zip(counts, places)))
     steps = {0}
     for _ in range((max_distance + 1) // 2):

@@ -38,7 +38,8 @@ class SparseRows:
         """The columns that a boolean mask picks."""
         kept = chosen[self.columns]
         columns = (np.cumsum(chosen) - 1)[self.columns[kept]]
-        return SparseRows(self.rows[kept], columns, self.values[kept], (self.shape[0], chosen.sum()))
+        shape = (self.shape[0], int(chosen.sum()))
+        return SparseRows(self.rows[kept], columns, self.values[kept], shape)
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ MAX_EXAMPLES = 10_000
 
 
 def graded(labels: DataFrame) -> DataFrame:
-    """Turn ``quality`` and ``toxic`` flags into a ``grade``, which is null if they leave it open."""
+    """Turn ``quality`` and ``toxic`` flags into a ``grade``, or null if they leave it open."""
     readable = F.when(F.col("toxic") == 0, CLEAN).when(F.col("toxic") == 1, TOXIC)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
     return labels.select("doc_id", grade.alias("grade"))

@@ -123,7 +123,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "token-store")
     token_store.write_token_store(read_documents(spark, data_dir), folder)
     checksum = F.arrow_udf(_checksums, "long")("token_ids").alias("ids_crc32")
-    return token_store.read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    stored = token_store.read_token_store(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", checksum)
 
 
 def _checksums(id_lists: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ of that path walks them all (Minkin, Pham and Medvedev, "TwoPaCo", Bioinformatic
 3. Each path is spelled out from its document and word position, and grouped by the SHA-256 of those
    words. Where a document with a smaller id has the same path, it is a repeat.
 
-Nodes and ways travel as 32-bit hashes, but only step 3 decides, so no word is removed wrongly. Nodes
+Nodes and ways travel as 32-bit hashes, but step 3 decides, so no word is removed wrongly. Nodes
 that collide make a needless cut. Ways that collide hide a junction, once in 2^32 times.
 
 Documents are handled in blocks, and a block reports a node at most twice and claims a path once. So
@@ -192,7 +192,8 @@ def _junctions(parcels: pa.Table) -> pa.Table:
     order = np.argsort(records)
     records, blocks = records[order], blocks[order]
     runs = run_offsets(records & HIGH_HALF)
-    branching = np.flatnonzero(np.repeat(records[runs[:-1]] != records[runs[1:] - 1], np.diff(runs)))
+    is_junction = records[runs[:-1]] != records[runs[1:] - 1]
+    branching = np.flatnonzero(np.repeat(is_junction, np.diff(runs)))
     branching = branching[np.argsort(blocks[branching])]
     buckets = np.full(len(branching), parcels["bucket"][0].as_py(), np.uint64)
     return _parcels(blocks[branching], buckets, records[branching] & HIGH_HALF | buckets)

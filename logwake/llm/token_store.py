@@ -76,7 +76,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The ids from ``start`` up to ``end`` of the stream, as rows of the documents they are from."""
+    """The stream's ids from ``start`` up to ``end``, as rows of the documents they are from."""
     parts = _parts(spark, folder).where((F.col("part_start") < end) & (F.col("part_end") > start))
     first, last = parts.agg(F.min("part"), F.max("part")).first()
     documents = _located(_documents(spark, folder).where(F.col("part").between(first, last)), parts)

@@ -52,7 +52,8 @@ def odd_rows():
     """Odd texts, a very long one, a repeated row, an id with two texts, and rows without an id."""
     rows = list(enumerate([*ODD_TEXTS, sentence("long", 40_000)], start=-3))
     twice = (100, sentence("twice", 30))
-    return [*rows, twice, twice, (101, "first text"), (101, "second text"), (None, "no id"), (None, None)]
+    rows += [twice, twice, (101, "first text"), (101, "second text")]
+    return [*rows, (None, "no id"), (None, None)]
 
 
 def documents(spark, rows, partitions=3):

@@ -38,7 +38,9 @@ def test_verbatim_items_are_found_at_any_size_and_place(spark, monkeypatch, broa
     for item_id, text in items:
         for before, after in [(0, 0), (0, 9), (7, 0), (301, 40)]:
             shouted = text.upper().replace(" ", ",\n ")
-            rows.append((1000 + len(rows), f"{sentence('a', before)} {shouted} {sentence('b', after)}"))
+            rows.append(
+                (1000 + len(rows), f"{sentence('a', before)} {shouted} {sentence('b', after)}")
+            )
             expected.append((rows[-1][0], item_id, 1.0, before))
     matches = decontamination.benchmark_matches(documents(spark, rows), benchmark(spark, items))
     assert bag(matches.drop("version").collect()) == bag(expected)
@@ -70,7 +72,8 @@ def test_odd_items_ties_and_clashing_columns(spark):
     rows = [(1, text), (1, text), (2, "one"), (3, None), (None, text)]
     docs = corpora.with_clashing_columns(documents(spark, rows))
     result = decontamination.with_contamination(docs, items)
-    assert bag(result.select("doc_id", "contaminated", "n_items", "item_id", "similarity").collect()) == bag(
+    found = result.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+    assert bag(found.collect()) == bag(
         [(1, True, 2, 3, 1.0)] * 2 + [(doc_id, False, 0, None, 0.0) for doc_id in (2, 3, None)]
     )
     corpora.assert_keeps_clashing_columns(result)
@@ -93,7 +96,11 @@ def test_the_query_finds_exactly_the_documents_that_quote_an_item(spark, sample_
 
 def test_empty_tables(spark):
     text = sentence("leak", 12)
-    no_items = decontamination.drop_contaminated(documents(spark, [(1, text)]), benchmark(spark, []))
+    no_items = decontamination.drop_contaminated(
+        documents(spark, [(1, text)]), benchmark(spark, [])
+    )
     assert bag(no_items.collect()) == [(1, text)]
-    no_docs = decontamination.with_contamination(documents(spark, []), benchmark(spark, [(1, text)]))
+    no_docs = decontamination.with_contamination(
+        documents(spark, []), benchmark(spark, [(1, text)])
+    )
     assert no_docs.collect() == []

@@ -97,14 +97,18 @@ def test_any_number_of_blocks_finds_each_near_pair_once(spark, monkeypatch, buck
         for centre in (0, 2**64 - 1, draw.getrandbits(64))
         for _ in range(60)
     }
-    expected = [sorted(map(signed, p)) for p in combinations(values, 2) if (p[0] ^ p[1]).bit_count() <= 3]
+    expected = [
+        sorted(map(signed, p)) for p in combinations(values, 2) if (p[0] ^ p[1]).bit_count() <= 3
+    ]
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
     assert bag(line_dedup.near_fingerprints(table, 3).collect()) == bag(expected)
 
 
 def test_no_line_of_a_realistic_corpus_stays_twice(spark, sample_dir, sample_texts):
     result = queries.deduplicated_lines(spark, sample_dir).collect()
-    before = {tuple(plain_words(line)) for text in sample_texts.values() for line in text.split("\n")}
+    before = {
+        tuple(plain_words(line)) for text in sample_texts.values() for line in text.split("\n")
+    }
     after = [tuple(plain_words(line)) for row in result for line in row.text.split("\n")]
     after = [words for words in after if words]
     assert len(result) == len(sample_texts)

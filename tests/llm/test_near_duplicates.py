@@ -74,7 +74,9 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, configure, broadcast_by
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     copies = [(doc_id, "the same old story") for doc_id in range(10, 300)]
     rows = [*copies, (1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "twice"), (4, "alone")]
-    kept = near_duplicates.drop_near_duplicates(corpora.with_clashing_columns(documents(spark, rows)))
+    kept = near_duplicates.drop_near_duplicates(
+        corpora.with_clashing_columns(documents(spark, rows))
+    )
     assert bag(kept.select("doc_id").collect()) == bag([(1,), (3,), (4,), (10,), (None,)])
     corpora.assert_keeps_clashing_columns(kept)
 

@@ -37,7 +37,9 @@ def assert_matches_brute_force(spark, rows, width):
     assert bag(found) == bag(brute_force(rows, width))
 
 
-@pytest.mark.parametrize(("letters", "width"), [("abcdefghijklmnopqrst", 2), ("abc", 6), ("ab", 13)])
+@pytest.mark.parametrize(
+    ("letters", "width"), [("abcdefghijklmnopqrst", 2), ("abc", 6), ("ab", 13)]
+)
 def test_tangled_graphs_with_cycles(spark, letters, width):
     draw = random.Random(width)
     rows = [(n, " ".join(draw.choices(letters, k=draw.randint(0, 60)))) for n in range(150)]
@@ -56,8 +58,12 @@ def test_odd_rows_and_a_hot_passage_without_any_broadcast(spark, monkeypatch, co
 
 def test_a_shared_passage_is_one_path_and_one_span(spark):
     passage = sentence("shared", 500)
-    docs = documents(spark, [(7, f"Before\nit: {passage} after"), (9, f" Other  start {passage}\nThe end\n")])
-    assert sorted(row.n_words for row in substring_dedup.compacted_paths(docs).collect())[-2:] == [500, 500]
+    docs = documents(
+        spark, [(7, f"Before\nit: {passage} after"), (9, f" Other  start {passage}\nThe end\n")]
+    )
+    assert sorted(
+        row.n_words for row in substring_dedup.compacted_paths(docs).collect()
+    )[-2:] == [500, 500]
     spans = substring_dedup.repeated_spans(docs).drop("version")
     assert bag(spans.collect()) == [(9, 2, 502, 7)]
     result = substring_dedup.remove_repeated_spans(corpora.with_clashing_columns(docs))
