@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logwake.llm.columns import WORD, long_array
 from logwake.llm.lookups import DOCUMENT_KEY, join_findings, keyed_texts, unboxed
-from logwake.llm.simhash import BITS, hamming_distance, segment_masks, simhash_by
+from logwake.llm.simhash import BITS, near_bucket_mates, segment_masks, simhash_by
 from logwake.primitives.components import connected_components
 from logwake.sources.scratch import materialize
 
@@ -72,11 +72,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> Dat
 
     visits = fingerprints.select("fingerprint", home.alias("home"))
     visits = visits.select("*", F.explode(long_array(sorted(steps))).alias("step"))
-    visits = visits.select((F.col("home") + F.col("step")).alias("cell"), "fingerprint")
-    candidates = visits.alias("a").join(visits.alias("b"), "cell")
-    edges = candidates.selectExpr("a.fingerprint AS source", "b.fingerprint AS target")
-    is_near = hamming_distance("source", "target") <= max_distance
-    return edges.where("source < target").where(is_near).distinct()
+    visits = visits.selectExpr("home + step AS bucket", "fingerprint")
+    return near_bucket_mates(visits, max_distance)
 
 
 def near_duplicate_groups(

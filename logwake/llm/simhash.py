@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.llm.columns import let
+from logwake.llm.lookups import broadcast_if_small
+from logwake.session import shuffle_partitions
+from logwake.sources.scratch import materialize
 
 BITS = 64
+TILE_FINGERPRINTS = 4096
+SAMPLE_ONE_IN = 64
 
 
 def simhash(features: Column) -> Column:
@@ -91,3 +96,36 @@ def pigeonhole_masks(radius: int, n_fingerprints: int, bucket_load: float) -> li
     while n_fingerprints > bucket_load * 2 ** (BITS * agreeing / (radius + agreeing)):
         agreeing += 1
     return [sum(blocks) for blocks in combinations(segment_masks(radius + agreeing), agreeing)]
+
+
+def near_bucket_mates(members: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs within ``max_distance`` among rows of ``bucket`` and ``fingerprint``, as edges.
+
+    A crowded bucket is dealt into tiles, and each two tiles meet under a join key of their own. So
+    its comparisons spread over the cluster, and none is left out. A sample finds such buckets.
+    """
+    sample = members.where(F.pmod(F.xxhash64("fingerprint"), SAMPLE_ONE_IN) == 0)
+    tiles = F.ceil(F.count("*") * SAMPLE_ONE_IN / TILE_FINGERPRINTS).alias("tiles")
+    crowded = materialize(sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
+    if crowded.isEmpty():
+        return _near(members, members, max_distance).distinct()
+    crowded = broadcast_if_small(crowded)
+    calm = members.join(crowded, "bucket", "left_anti")
+    own = F.pmod(F.hash("fingerprint"), F.col("tiles"))
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    one_side, other_side = (
+        members.join(crowded, "bucket")
+        .select("fingerprint", "bucket", row.alias("row"), column.alias("column"))
+        .repartition(shuffle_partitions(members.sparkSession), "bucket", "row", "column")
+        for row, column in ((own, every), (every, own))
+    )
+    pairs = _near(calm, calm, max_distance).union(_near(one_side, other_side, max_distance))
+    return pairs.distinct()
+
+
+def _near(one_side: DataFrame, other_side: DataFrame, max_distance: int) -> DataFrame:
+    keys = one_side.drop("fingerprint").columns
+    pairs = one_side.alias("a").join(other_side.alias("b"), keys)
+    edges = pairs.selectExpr("a.fingerprint AS source", "b.fingerprint AS target")
+    is_near = hamming_distance("source", "target") <= max_distance
+    return edges.where(is_near).where("source < target")

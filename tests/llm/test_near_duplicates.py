@@ -50,6 +50,13 @@ def test_the_grid_finds_every_near_pair(spark, distance, segments):
     assert bag(near_duplicates.near_pairs(table, distance, segments).collect()) == bag(expected)
 
 
+def test_a_crowded_bucket_is_tiled_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_FINGERPRINTS", 200)
+    members = spark.range(1026).selectExpr("id DIV 1024 AS bucket", "id AS fingerprint")
+    expected = [(a, a | 1 << bit) for a in range(1024) for bit in range(10) if not a >> bit & 1]
+    assert bag(simhash.near_bucket_mates(members, 1).collect()) == bag([*expected, (1024, 1025)])
+
+
 def test_groups_of_odd_rows_and_drifting_copies(spark):
     rows, words = odd_rows(), prose("drift", 1500)
     for step in range(40):
