@@ -26,6 +26,8 @@ from logwake.sources.scratch import materialize
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_DISTANCE = 4
+# Shorter runs of words turn up in unrelated texts by chance.
+MIN_LINE_WORDS = 8
 # Item sizes are rounded down to these, so that items of like size share their windows. Odd sizes
 # have no tied votes. A longer item is covered by several windows.
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 13, 17, 21, 27, 33, 41, 51, 63)
@@ -35,6 +37,16 @@ INDEX_ROW_BYTES = 96
 WORDS_PER_METHOD = 16
 
 
+def with_item_lines(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """The items, and under their ids also each of their lines that has ``min_words``.
+
+    Search for these where an item may have lost some of its lines, as it can to line removal.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = lines.where(F.size(plain_words(F.col("text"))) >= min_words)
+    return benchmark.select("item_id", "text").union(long_lines)
+
+
 def with_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """Add whether each document is ``contaminated``, by ``n_items``, and its best match.
 
@@ -80,7 +92,7 @@ def benchmark_matches(
     named = materialize(
         named.where(F.size("words") >= shingle_words).withColumn("item", F.xxhash64("words"))
     )
-    items = named.select("item", "words").dropDuplicates(["item"])
+    items = named.groupBy("item").agg(F.first("words").alias("words"), F.min("item_id").alias("id"))
     index = materialize(_item_windows(items, shingle_words, min_similarity))
     candidates = _candidates(keyed_texts(docs), index, max_distance)
     scored = _similarities(candidates, items, shingle_words)
@@ -196,9 +208,11 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
 def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """The weighted Jaccard ``similarity`` of each candidate and its item."""
     shingle = F.explode(shingles(F.col("words"), shingle_words)).alias("shingle")
-    counts = materialize(items.select("item", shingle).groupBy("item", "shingle").count())
-    weights = materialize(counts.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
-    wanted = materialize(counts.withColumnRenamed("count", "in_item").join(weights, "shingle"))
+    occurrences = items.select("item", "id", shingle)
+    counts = materialize(occurrences.groupBy(occurrences.columns).count())
+    weights = counts.groupBy("shingle").agg((1 / F.count_distinct(F.struct("id"))).alias("weight"))
+    wanted = counts.join(materialize(weights), "shingle")
+    wanted = materialize(wanted.selectExpr("item", "shingle", "count AS in_item", "weight"))
     totals = materialize(wanted.groupBy("item").agg(F.expr("sum(weight * in_item) AS total")))
 
     place = [*DOCUMENT_KEY, "item", "start"]

@@ -66,6 +66,13 @@ def test_a_shared_instruction_alone_is_no_match(spark):
     assert bag(matches.select("doc_id", "item_id").collect()) == [(2, 7)]
 
 
+def test_an_item_that_lost_a_line_is_found_by_the_others(spark):
+    first, middle, last = sentence("first", 9), sentence("middle", 20), sentence("last", 7)
+    items = decontamination.with_item_lines(benchmark(spark, [(1, f"{first}\n{middle}\n{last}")]))
+    docs = documents(spark, [(1, f"So {first}\n{last} too"), (2, f"Only {last}")])
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_odd_items_ties_and_clashing_columns(spark):
     text = sentence("leak", 12)
     items = benchmark(spark, [(4, text), (3, text), (3, text), (5, None), (6, ""), (7, "one")])
