@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.llm import quality
-from logwake.llm.decontamination import drop_contaminated
+from logwake.llm.decontamination import drop_contaminated, with_item_lines
 from logwake.llm.line_dedup import remove_repeated_lines
 from logwake.llm.lookups import boxed, unboxed
 from logwake.llm.near_duplicates import drop_near_duplicates
@@ -30,7 +30,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines, bring ``n_chars`` up to date, and drop the documents left blank."""
-    cleaned = remove_repeated_lines(boxed(docs).select("row.doc_id", "row.text", "row"))
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(boxed(docs).select("row.doc_id", "row.text", others))
     changed = F.col("n_lines_removed") > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -46,8 +47,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_benchmark(spark, sf_dir))
+    """Drop the documents that hold a benchmark item, or a long line that is left of one."""
+    return drop_contaminated(docs, with_item_lines(read_benchmark(spark, sf_dir)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *cleaning, (_, last_stage) = STAGES
+    for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
