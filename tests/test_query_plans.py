@@ -93,7 +93,7 @@ def test_the_log_is_read_once_even_with_a_very_long_visit(spark, report):
 
     requests = spark.range(0, n_requests, 1, 2).selectExpr(
         "id AS line_id",
-        "if(id < 300, 'visitor', 'proxy') AS host",
+        "if(id < 600, string(id DIV 100), 'proxy') AS host",
         "if(id % 20 = 0, array('/', '/a/', '/b/')[id % 3], '/logo.png') AS path",
         "200 AS status",
         "TIMESTAMP_NTZ '2024-03-04' + make_dt_interval(0, 0, 0, id) AS time",
