@@ -8,6 +8,8 @@ A null text counts as empty and an empty table stays empty. A row without an id
 packed, but cannot be compared with others, so the stages in between pass it on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from logwake.llm.decontamination import drop_contaminated, with_item_lines
 from logwake.llm.line_dedup import remove_repeated_lines
 from logwake.llm.lookups import boxed, unboxed
 from logwake.llm.near_duplicates import drop_near_duplicates
-from logwake.llm.packing import pack_documents
+from logwake.llm.packing import assemble_sequences, pack_documents
 from logwake.llm.tables import read_benchmark, read_documents, read_labels
 from logwake.primitives.filters import computed_once
+from logwake.session import build_session
 from logwake.sources.scratch import materialize
 
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the padded training sequences of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
