@@ -56,6 +56,9 @@ def test_every_planted_case_is_caught_by_its_own_stage(spark, tmp_path, encode):
 
 
 @pytest.mark.parametrize(("rows", "n_packed"), [([], 0), (RATED, 60)])
-def test_the_whole_run(spark, tmp_path, rows, n_packed):
+def test_the_whole_run(spark, tmp_path, monkeypatch, rows, n_packed):
     write_corpus(spark, tmp_path, rows)
-    assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == n_packed
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/output"])
+    corpus_pipeline.main()
+    pieces = spark.read.parquet(f"{tmp_path}/output").selectExpr("inline(boundaries)")
+    assert pieces.where("start = 0").count() == n_packed
