@@ -36,7 +36,8 @@ def array_sum(values: Column, term: Callable[[Column], Column]) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits in lower case, so that layout and punctuation do not count."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]++"), 0)
+    # Naming a to z first spares most characters the Unicode lookups.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{N}\p{M}]+"), 0)
 
 
 def shingles(words: Column, length: int) -> Column:
@@ -45,4 +46,4 @@ def shingles(words: Column, length: int) -> Column:
     ``words`` is read once per shingle, so pass a plain column or a value bound by ``let``.
     """
     count = F.least(F.size(words), F.greatest(F.size(words) - (length - 1), F.lit(1)))
-    return F.transform(positions(count), lambda at: F.concat_ws(" ", F.slice(words, at + 1, length)))
+    return F.transform(positions(count), lambda n: F.concat_ws(" ", F.slice(words, n + 1, length)))

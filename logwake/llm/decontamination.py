@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 
 from logwake.llm import lookups
 from logwake.llm.columns import long_array, plain_words, positions, shingles
-from logwake.llm.lookups import DOCUMENT_KEY, broadcast_if_small, join_findings, keyed_texts, unboxed
-from logwake.llm.simhash import hamming_distance, pigeonhole_masks, simhash
+from logwake.llm.lookups import (
+    DOCUMENT_KEY,
+    broadcast_if_small,
+    join_findings,
+    keyed_texts,
+    unboxed,
+)
+from logwake.llm.simhash import hamming_distance, pigeonhole_masks, simhash_by
 from logwake.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -114,20 +120,18 @@ def _item_windows(items: DataFrame, shingle_words: int, min_similarity: float) -
     last = n_words - size
     step = F.least(size, (last / WINDOWS_PER_ITEM).cast("int") + 1)
     offsets = F.array_union(F.sequence(F.lit(0), last, step), F.array(last))
-    return (
-        items.withColumn("size", fitting)
+    features = (
+        items.withColumns({"n_words": n_words, "size": fitting})
         .withColumn("offset", F.explode(offsets))
-        .withColumn("window", F.slice("words", F.col("offset") + 1, size))
-        .select("item", n_words.alias("n_words"), "size", "offset", F.explode(F.array("window")))
-        .withColumn("fingerprint", simhash(F.col("col")))
-        .drop("col")
+        .withColumn("feature", F.explode(F.slice("words", F.col("offset") + 1, size)))
     )
+    return simhash_by(features, "item", "n_words", "size", "offset")
 
 
 def sliding_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Add the ``size``, ``position`` and ``fingerprint`` of every window of the array ``words``.
 
-    This is ``simhash`` in a form that Spark compiles, for odd ``sizes``. The 64 vote counters are
+    This equals ``simhash_by`` for odd ``sizes``, but needs no grouping. The 64 vote counters are
     held as bit planes, plane i having bit i of them all, so a few logical operations add two words
     to all counters. Each size goes on from the counters of the size before.
     """
@@ -149,7 +153,7 @@ def sliding_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
         if size % WORDS_PER_METHOD == WORDS_PER_METHOD - 1:
             # The JVM does not compile very long methods, and a generator starts a new one.
             rows = rows.selectExpr("inline(array(struct(*)))")
-    windows = ", ".join(f"struct({size} AS size, fingerprint_{size} AS fingerprint)" for size in sizes)
+    windows = ", ".join(f"struct({n} AS size, fingerprint_{n} AS fingerprint)" for n in sizes)
     rows = rows.selectExpr(*texts.columns, "position", f"inline(array({windows}))")
     return rows.where("position + size <= size(words)")
 
@@ -182,11 +186,13 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
 
     def by_block(windows: DataFrame) -> DataFrame:
         masked = windows.withColumn("hidden", F.explode(long_array(~mask for mask in masks)))
-        return masked.withColumn("block", F.expr("(fingerprint | hidden) ^ size")).drop("hidden")
+        # A join is fastest on one integer whose bits are well mixed.
+        block = F.expr("xxhash64(size, fingerprint | hidden)")
+        return masked.withColumn("block", block).drop("hidden", "size")
 
     words = texts.select(*DOCUMENT_KEY, plain_words(F.col("text")).alias("words"))
     probes = by_block(sliding_fingerprints(words, sorted(counts)))
-    entries = by_block(index).withColumnsRenamed({"size": "item_size", "fingerprint": "item_print"})
+    entries = by_block(index).withColumnRenamed("fingerprint", "item_print")
     index_bytes = sum(counts.values()) * len(masks) * INDEX_ROW_BYTES
     passes = -(-index_bytes // lookups.MAX_BROADCAST_BYTES)
     share = F.pmod(F.xxhash64("item", "offset"), passes)
@@ -198,8 +204,7 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
     inside = F.greatest(start, F.lit(0))
     passage = F.slice("words", inside + 1, start + F.col("n_words") - inside)
     return (
-        hits.where("size = item_size")
-        .where(hamming_distance("fingerprint", "item_print") <= max_distance)
+        hits.where(hamming_distance("fingerprint", "item_print") <= max_distance)
         .select(*DOCUMENT_KEY, "item", start.alias("start"), passage.alias("words"))
         .dropDuplicates([*DOCUMENT_KEY, "item", "start"])
     )
