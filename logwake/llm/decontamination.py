@@ -14,10 +14,9 @@ corpus is never shuffled: the index comes to it, in several passes if it is too
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm import lookups
 from logwake.llm.columns import long_array, plain_words, positions, shingles
 from logwake.llm.lookups import (
     DOCUMENT_KEY,
@@ -39,6 +38,8 @@ MIN_LINE_WORDS = 8
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 13, 17, 21, 27, 33, 41, 51, 63)
 # Every further window of an item is another chance for an edited copy to come within the radius.
 WINDOWS_PER_ITEM = 16
+# A pass over the corpus costs far more than a broadcast, so one may take this much of the index.
+MAX_INDEX_BYTES = 512 << 20
 INDEX_ROW_BYTES = 96
 WORDS_PER_METHOD = 16
 
@@ -61,7 +62,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     searched. Repeated rows get the same result. ``settings`` are those of ``benchmark_matches``.
     """
     best = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
-    findings = benchmark_matches(docs, benchmark, **settings).groupBy(*DOCUMENT_KEY).agg(
+    matches = benchmark_matches(docs, benchmark, **settings)
+    findings = matches.groupBy(*DOCUMENT_KEY).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         best.alias("item_id"),
         F.max("similarity").alias("similarity"),
@@ -102,7 +104,8 @@ def benchmark_matches(
     index = materialize(_item_windows(items, shingle_words, min_similarity))
     candidates = _candidates(keyed_texts(docs), index, max_distance)
     scored = _similarities(candidates, items, shingle_words)
-    best = scored.where(F.col("similarity") >= min_similarity).groupBy(*DOCUMENT_KEY, "item").agg(
+    scored = scored.where(F.col("similarity") >= min_similarity)
+    best = scored.groupBy(*DOCUMENT_KEY, "item").agg(
         F.max("similarity").alias("similarity"),
         F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
     )
@@ -194,7 +197,7 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
     probes = by_block(sliding_fingerprints(words, sorted(counts)))
     entries = by_block(index).withColumnRenamed("fingerprint", "item_print")
     index_bytes = sum(counts.values()) * len(masks) * INDEX_ROW_BYTES
-    passes = -(-index_bytes // lookups.MAX_BROADCAST_BYTES)
+    passes = -(-index_bytes // MAX_INDEX_BYTES)
     share = F.pmod(F.xxhash64("item", "offset"), passes)
     hits = reduce(
         DataFrame.union,

@@ -33,6 +33,7 @@ def test_sliding_fingerprints_are_the_simhash_of_every_window(spark):
 @pytest.mark.parametrize("broadcast_bytes", [12_000, lookups.MAX_BROADCAST_BYTES])
 def test_verbatim_items_are_found_at_any_size_and_place(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", broadcast_bytes)
     items = [(size, sentence(size, size)) for size in (5, 6, 14, 30, 64, 700)]
     rows, expected = odd_rows(), []
     for item_id, text in items:
