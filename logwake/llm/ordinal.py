@@ -5,10 +5,13 @@ models for ordinal data", 1980). An L1 penalty keeps the weights sparse, so the
 ordinary words in a long text add no noise to the few that matter.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from logwake.llm.batches import offsets_of
+
 # Features join the fit in passes, those with the steepest gradient first, and twice as many each
 # pass, until no other would lower the penalised loss.
 FIRST_FEATURES = 32
@@ -56,22 +59,33 @@ class OrdinalModel:
         return at_least[:, :-1] - at_least[:, 1:]
 
 
-def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> OrdinalModel:
-    """Minimise the negative log-likelihood plus ``penalty`` times the weights' absolute sum."""
+def fit_ordinal(blocks: Sequence[SparseRows], grades: np.ndarray, penalty: float) -> OrdinalModel:
+    """Minimise the negative log-likelihood plus ``penalty`` times the weights' absolute sum.
+
+    The examples come in blocks of rows, which are never copied together whole.
+    """
     known, levels, counts = np.unique(grades, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
-    thresholds, weights = np.log(below / (len(grades) - below)), np.zeros(features.shape[1])
+    thresholds, weights = np.log(below / (len(grades) - below)), np.zeros(blocks[0].shape[1])
+    firsts, scores = offsets_of([block.shape[0] for block in blocks]), np.zeros(len(grades))
     for done in range(MAX_PASSES):
-        slopes, _ = _gradients(features.dot(weights), thresholds, levels)
-        gains = np.where(weights == 0, np.abs(features.transposed_dot(slopes)) - penalty, 0)
+        slopes, _ = _gradients(scores, thresholds, levels)
+        gradient = sum(block.transposed_dot(slopes[first:]) for block, first in zip(blocks, firsts))
+        gains = np.where(weights == 0, np.abs(gradient) - penalty, 0)
         joining = np.flatnonzero(gains > 0)
         if not len(joining):
             break
         active = weights != 0
         active[joining[np.argsort(-gains[joining])[: FIRST_FEATURES << done]]] = True
-        weights[active], thresholds = _descend(
-            features.select(active), levels, weights[active], thresholds, penalty
+        parts = [block.select(active) for block in blocks]
+        features = SparseRows(
+            np.concatenate([part.rows + first for part, first in zip(parts, firsts)]),
+            np.concatenate([part.columns for part in parts]),
+            np.concatenate([part.values for part in parts]),
+            (len(grades), parts[0].shape[1]),
         )
+        fitted, thresholds = _descend(features, levels, weights[active], thresholds, penalty)
+        weights[active], scores = fitted, features.dot(fitted)
     return OrdinalModel(known, thresholds, weights)
 
 

@@ -57,14 +57,11 @@ def fit_quality_model(
     texts = docs.select("doc_id", _text().alias("text")).join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     as_lists = F.arrow_udf(_feature_lists, "array<struct<column: int, value: float>>")
-    examples = texts.select("doc_id", "grade", as_lists("text").alias("features")).toArrow()
+    examples = texts.orderBy("doc_id").select("grade", as_lists("text").alias("features")).toArrow()
     if not examples.num_rows:
         return None
-    examples = examples.sort_by("doc_id")
-    lists = examples["features"].combine_chunks()
-    entries = (pc.list_parent_indices(lists), *lists.flatten().flatten())
-    features = SparseRows(*(part.to_numpy() for part in entries), (len(lists), N_FEATURES))
-    return fit_ordinal(features, examples["grade"].to_numpy(), sparsity * len(lists) ** 0.5)
+    blocks = [_from_lists(lists) for lists in examples["features"].chunks]
+    return fit_ordinal(blocks, examples["grade"].to_numpy(), sparsity * examples.num_rows**0.5)
 
 
 def with_quality(
@@ -162,6 +159,11 @@ def _feature_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
 
+def _from_lists(lists: pa.Array) -> SparseRows:
+    entries = (pc.list_parent_indices(lists).cast(pa.int32()), *lists.flatten().flatten())
+    return SparseRows(*(part.to_numpy() for part in entries), (len(lists), N_FEATURES))
+
+
 def _text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 

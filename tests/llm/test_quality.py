@@ -14,17 +14,21 @@ def ratings(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, grade int")
 
 
+def sparse(dense):
+    return ordinal.SparseRows(*np.nonzero(dense), np.ones(dense.sum()), dense.shape)
+
+
 def test_the_fit_recovers_the_weights_and_thresholds_behind_five_grades():
     draw = np.random.default_rng(0)
     weights, thresholds = np.array([2.0, -1.5, 0.7, 0.0]), np.array([-1.0, 0.0, 0.6, 2.0])
     dense = draw.random((20_000, 4)) < 0.4
     grades = 1 + np.searchsorted(thresholds, dense @ weights + draw.logistic(size=len(dense)))
-    features = ordinal.SparseRows(*np.nonzero(dense), np.ones(dense.sum()), dense.shape)
-    model = ordinal.fit_ordinal(features, grades, penalty=1.0)
+    blocks = [sparse(rows) for rows in np.array_split(dense, 3)]
+    model = ordinal.fit_ordinal(blocks, grades, penalty=1.0)
     assert model.weights == pytest.approx(weights, abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
     assert (
-        model.probabilities(features) @ model.grades
+        model.probabilities(sparse(dense)) @ model.grades
     ).mean() == pytest.approx(grades.mean(), abs=0.02)
 
 
