@@ -123,12 +123,10 @@ def _item_windows(items: DataFrame, shingle_words: int, min_similarity: float) -
     last = n_words - size
     step = F.least(size, (last / WINDOWS_PER_ITEM).cast("int") + 1)
     offsets = F.array_union(F.sequence(F.lit(0), last, step), F.array(last))
-    features = (
-        items.withColumns({"n_words": n_words, "size": fitting})
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("feature", F.explode(F.slice("words", F.col("offset") + 1, size)))
-    )
-    return simhash_by(features, "item", "n_words", "size", "offset")
+    sized = items.withColumns({"n_words": n_words, "size": fitting})
+    windows = sized.withColumn("offset", F.explode(offsets))
+    keys = ["item", "n_words", "size", "offset"]
+    return simhash_by(windows, keys, size, lambda n: F.get("words", F.col("offset") + n))
 
 
 def sliding_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:

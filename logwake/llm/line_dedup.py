@@ -8,15 +8,21 @@ The search moves hashes, not text. The words of the few lines that have a candid
 a second scan.
 """
 
-from functools import reduce
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm.columns import let, long_array, plain_words, positions
-from logwake.llm.lookups import DOCUMENT_KEY, broadcast_if_small, join_findings, keyed_texts, unboxed
-from logwake.llm.simhash import pigeonhole_masks, simhash
+from logwake.llm.columns import array_sum, let, plain_words, positions
+from logwake.llm.lookups import (
+    DOCUMENT_KEY,
+    broadcast_if_small,
+    join_findings,
+    keyed_texts,
+    unboxed,
+)
+from logwake.llm.simhash import as_other, near_mates, pigeonhole_masks, pivot_links, simhash_by
 from logwake.primitives.components import connected_components
 from logwake.primitives.filters import computed_once
 from logwake.sources.scratch import materialize
@@ -27,6 +33,7 @@ MIN_SIMILARITY = 0.8
 BUCKET_LOAD = 100
 # Each turn of the verification takes on this many times the lines of the turn before.
 TURN_GROWTH = 64
+PIECE_WORDS = 500
 
 
 def remove_repeated_lines(
@@ -63,42 +70,27 @@ def repeated_lines(
     lines = keyed_texts(docs).select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "text")
     )
-    lines = lines.select(_place().alias("place"), plain_words(F.col("text")).alias("words"))
+    lines = lines.withColumn("words", plain_words(F.col("text"))).withColumns(
+        {"content": F.xxhash64("words"), "words": F.array_distinct("words")}
+    )
+    lines = computed_once(lines, "words").where(F.size("words") > 0)
+    keys = [*DOCUMENT_KEY, "number", "content"]
+    occurrences = simhash_by(lines, keys, F.size("words"), partial(F.get, "words"))
     # Together the two hashes identify a normalised line.
     identity = ["content", "fingerprint"]
-    occurrences = materialize(
-        computed_once(lines, "words")
-        .where(F.size("words") > 0)
-        .select(
-            "place",
-            F.xxhash64("words").alias("content"),
-            simhash(F.array_distinct("words")).alias("fingerprint"),
-        )
-    )
-    distinct = materialize(
-        occurrences.groupBy(*identity).agg(F.min("place").alias("line"), F.count("*").alias("times"))
-    )
+    occurrences = materialize(occurrences.select(_place().alias("place"), *identity))
+    first, times = F.min("place").alias("line"), F.count("*").alias("times")
+    distinct = materialize(occurrences.groupBy(*identity).agg(first, times))
     exact = occurrences.join(distinct.where("times > 1"), identity).where("place != line")
     near = _later_near_copies(docs, distinct, max_distance, min_similarity)
     return exact.select("place.*").union(near.select("line.*"))
 
 
-def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of a stored table's distinct values of ``fingerprint`` within the distance, once."""
+def pigeonhole_buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` of a stored table in several buckets. Near ones share a ``bucket``."""
     masks = pigeonhole_masks(max_distance, fingerprints.count(), BUCKET_LOAD)
-    blocks = fingerprints.select("fingerprint", F.explode(long_array(masks)).alias("mask"))
-    one, other, mask = F.col("a.fingerprint"), F.col("b.fingerprint"), F.col("a.mask")
-    differences = one.bitwiseXOR(other)
-    first_match = F.coalesce(*(F.when(differences.bitwiseAND(m) == 0, m) for m in masks))
-    conditions = [
-        one.bitwiseAND(mask) == other.bitwiseAND(F.col("b.mask")),
-        mask == F.col("b.mask"),
-        F.bit_count(differences) <= max_distance,
-        one < other,
-        mask == first_match,
-    ]
-    pairs = blocks.alias("a").join(blocks.alias("b"), conditions)
-    return pairs.select(one.alias("fingerprint"), other.alias("other_fingerprint"))
+    buckets = F.array(*(F.col("fingerprint").bitwiseOR(~mask) for mask in masks))
+    return fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
 
 
 def _later_near_copies(
@@ -106,11 +98,12 @@ def _later_near_copies(
 ) -> DataFrame:
     """The distinct lines that are linked, directly or not, to an earlier one."""
     sizes = materialize(distinct.groupBy("fingerprint").count())
-    near = materialize(near_fingerprints(sizes, max_distance))
-    linked = near.select(F.explode(F.array(*near.columns)).alias("fingerprint"))
-    wanted = sizes.join(linked.union(sizes.where("count > 1").drop("count")), "fingerprint", "semi")
-    lines = _with_words(docs, materialize(distinct.join(materialize(wanted), "fingerprint")))
-    lines = _grouped(lines, near, min_similarity)
+    buckets = pigeonhole_buckets(sizes, max_distance)
+    linked = materialize(near_mates(buckets, max_distance, "left_semi"))
+    wanted = linked.select("fingerprint").union(sizes.where("count > 1").drop("count"))
+    wanted = materialize(sizes.join(wanted, "fingerprint", "left_semi"))
+    lines = _with_words(docs, materialize(distinct.join(wanted, "fingerprint")))
+    lines = _grouped(lines, linked, max_distance, min_similarity)
     firsts = materialize(lines.groupBy("group").agg(F.min("line").alias("first")))
     return lines.join(firsts, "group").where("line != first")
 
@@ -130,37 +123,38 @@ def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
     queue_place = F.pmod(F.xxhash64("line"), F.col("count")) + 1
     turn = (F.floor(F.log(float(TURN_GROWTH), queue_place)) + 1).alias("turn")
     group = F.col("line").alias("group")
-    return materialize(lines.join(words, "line").select("fingerprint", "line", "words", turn, group))
+    fetched = lines.join(words, "line")
+    return materialize(fetched.select("fingerprint", "line", "words", turn, group))
 
 
-def _grouped(lines: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
+def _grouped(
+    lines: DataFrame, linked: DataFrame, max_distance: int, min_similarity: float
+) -> DataFrame:
     """Give linked lines one ``group``, without comparing all pairs in a crowd of near copies.
 
-    Each fingerprint has a leader, which meets its own lines and the leaders of near fingerprints.
+    Each fingerprint has a leader, which meets its own lines and the leaders of a few near ones.
     That joins most of a crowd. The other candidates follow in turns of growing size, and only
     between groups that are still apart, so no link is lost and hardly a comparison is wasted.
     """
     leaders = lines.groupBy("fingerprint").agg(F.min(F.struct("group", "words")).alias("leader"))
     leaders = materialize(leaders.select("fingerprint", "leader.*"))
-    itself = leaders.select("fingerprint", F.col("fingerprint").alias("other_fingerprint"))
     callers = lines.select(*leaders.columns, F.col("fingerprint").alias("other_fingerprint"))
-    callers = callers.unionByName(leaders.join(near, "fingerprint"))
-    lines = _merged(lines, callers.join(_other(leaders), "other_fingerprint"), min_similarity)
+    callers = callers.unionByName(leaders.join(pivot_links(linked, max_distance), "fingerprint"))
+    lines = _merged(lines, callers.join(as_other(leaders), "other_fingerprint"), min_similarity)
 
-    neighbours = reduce(DataFrame.union, [itself, near, near.select(*reversed(near.columns))])
     cell = ["fingerprint", "group"]
     for turn in count(1):
-        cells = materialize(lines.groupBy(*cell).agg(F.max("turn").alias("last_turn")))
-        rivals = materialize(
-            cells.where(F.col("last_turn") >= turn)
-            .join(neighbours, "fingerprint")
-            .join(_other(cells), "other_fingerprint")
-            .where(F.col("group") != F.col("other_group"))
-        )
+        cells = lines.groupBy(*cell).agg(F.max("turn").alias("last_turn"))
+        # A fingerprint is a bucket too, in which its own groups meet.
+        homes = cells.withColumn("bucket", F.col("fingerprint"))
+        members = materialize(homes.unionByName(cells.join(linked, "fingerprint")))
+        apart = (F.col("group") != F.col("other_group")) & (F.col("last_turn") >= turn)
+        rivals = near_mates(members, max_distance).where(apart)
+        rivals = materialize(rivals.drop("bucket").distinct())
         last_turn = rivals.agg(F.max("last_turn")).first()[0]
         if last_turn is not None:
             pairs = lines.where(F.col("turn") == turn).join(rivals, cell)
-            pairs = pairs.join(_other(lines), ["other_fingerprint", "other_group"])
+            pairs = pairs.join(as_other(lines), ["other_fingerprint", "other_group"])
             in_order = F.expr("(turn, line) < (other_turn, other_line)")
             lines = _merged(lines, pairs.where(in_order), min_similarity)
         if last_turn in (None, turn):
@@ -169,16 +163,27 @@ def _grouped(lines: DataFrame, near: DataFrame, min_similarity: float) -> DataFr
 
 def _merged(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """Merge the groups of those candidate ``pairs`` whose words are similar enough."""
-    longer = F.greatest(F.length("words"), F.length("other_words"))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 9)).cast("int")
-    similar = F.call_function("levenshtein", F.col("words"), F.col("other_words"), allowed) >= 0
-    edges = pairs.where(similar).select("group", "other_group").toDF("source", "target")
+    links = pairs.where(F.col("group") != F.col("other_group")).where(_is_similar(min_similarity))
+    edges = links.select("group", "other_group").toDF("source", "target")
     merged = connected_components(lines.withColumnRenamed("group", "node"), edges)
     return materialize(merged.drop("node").withColumnRenamed("component", "group"))
 
 
-def _other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+def _is_similar(min_similarity: float) -> Column:
+    """Whether few enough edits turn ``words`` into ``other_words``.
+
+    Edit distance takes quadratic time. Editing piece by piece cannot need fewer edits, so for long
+    lines that cheaper count is tried first.
+    """
+    both = (F.col("words"), F.col("other_words"))
+    longer = F.greatest(*map(F.length, both))
+    allowed = F.floor(F.round(longer * (1 - min_similarity), 9)).cast("int")
+    piecewise = array_sum(
+        F.sequence(F.lit(1), longer, F.lit(PIECE_WORDS)),
+        lambda start: F.levenshtein(*(F.substring(words, start, PIECE_WORDS) for words in both)),
+    )
+    is_clear = (longer > PIECE_WORDS) & (piecewise <= allowed)
+    return is_clear | (F.call_function("levenshtein", *both, allowed) >= 0)
 
 
 def _place() -> Column:

@@ -12,12 +12,12 @@ from operator import add
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm.columns import WORD, long_array
+from logwake.llm.columns import WORD
 from logwake.llm.lookups import DOCUMENT_KEY, join_findings, keyed_texts, unboxed
-from logwake.llm.simhash import BITS, near_bucket_mates, segment_masks, simhash_by
+from logwake.llm.simhash import BITS, near_mates, pivot_links, segment_masks, simhash_by
 from logwake.primitives.components import connected_components
 from logwake.sources.scratch import materialize
 
@@ -36,25 +36,24 @@ def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     """
     lowered = F.arrow_udf(_ascii_lower, "string")(F.make_valid_utf8("text"))
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + n) for n in range(shingle_words)))
-    features = (
-        keyed_texts(docs)
-        .select(*DOCUMENT_KEY, words)
-        .withColumn("start", F.explode(starts))
-        .withColumn("feature", F.when(F.size("words") > 0, shingle))
-    )
-    return simhash_by(features, *DOCUMENT_KEY, also=[F.expr("count_if(start = 0) AS times")])
+    n_words = F.size("words")
+    n_shingles = F.least(n_words, F.greatest(n_words - (shingle_words - 1), F.lit(1)))
+
+    def shingle_at(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get("words", start + n) for n in range(shingle_words)))
+
+    texts = keyed_texts(docs).select(*DOCUMENT_KEY, words)
+    return simhash_by(texts, DOCUMENT_KEY, n_shingles, shingle_at)
 
 
 def _ascii_lower(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(texts)
 
 
-def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
-    """The pairs of distinct ``fingerprint`` values within ``max_distance``, as edges.
+def grid_buckets(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each ``fingerprint`` in the cells around its point. Near ones share such a ``bucket``.
 
-    Two points within that distance have a cell in common that is at most half as far from either,
+    Two points within ``max_distance`` have a common cell at most half as far from either,
     so every point visits the cells within that reach. The grid changes the work, not the pairs.
     """
     if not 1 <= segments <= BITS // 2:
@@ -70,10 +69,23 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> Dat
     for _ in range((max_distance + 1) // 2):
         steps |= {step + sign * place for step in steps for place in places for sign in (-1, 1)}
 
-    visits = fingerprints.select("fingerprint", home.alias("home"))
-    visits = visits.select("*", F.explode(long_array(sorted(steps))).alias("step"))
-    visits = visits.selectExpr("home + step AS bucket", "fingerprint")
-    return near_bucket_mates(visits, max_distance)
+    cells = F.expr(f"array({', '.join(f'home + {step}L' for step in sorted(steps))})")
+    points = fingerprints.select("fingerprint", home.alias("home"))
+    return points.select("fingerprint", F.explode(cells).alias("bucket"))
+
+
+def fingerprint_components(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component`` of each ``fingerprint`` that is near another.
+
+    A few links per fingerprint come first, and then all those that join different groups.
+    """
+    linked = materialize(near_mates(buckets, max_distance, "left_semi"))
+    edges = pivot_links(linked, max_distance).toDF("source", "target")
+    grouped = connected_components(linked.withColumn("node", F.col("fingerprint")), edges)
+    grouped = materialize(grouped.selectExpr("bucket", "fingerprint", "component AS node"))
+    apart = near_mates(grouped, max_distance).where("node < other_node")
+    edges = apart.selectExpr("node AS source", "other_node AS target").distinct()
+    return connected_components(grouped.drop("bucket").distinct(), edges).drop("node")
 
 
 def near_duplicate_groups(
@@ -90,10 +102,11 @@ def near_duplicate_groups(
         members.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
     )
     segments = 32 if distinct.count() > FINE_GRID_FINGERPRINTS else 16
-    edges = near_pairs(distinct, max_distance, segments)
-    nodes = materialize(connected_components(distinct.toDF("node", "first"), edges))
+    linked = fingerprint_components(grid_buckets(distinct, max_distance, segments), max_distance)
+    nodes = distinct.join(linked, "fingerprint", "left")
+    nodes = materialize(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = materialize(nodes.groupBy("component").agg(F.min("first").alias("first")))
-    labels = nodes.drop("first").join(firsts, "component").withColumnRenamed("node", "fingerprint")
+    labels = nodes.drop("first").join(firsts, "component")
     return members.join(labels, "fingerprint").select(
         *DOCUMENT_KEY,
         "times",

@@ -4,72 +4,64 @@ See Charikar, "Similarity estimation techniques from rounding algorithms", STOC
 Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm.columns import let
 from logwake.llm.lookups import broadcast_if_small
+from logwake.primitives.ranking import top_per_group
 from logwake.session import shuffle_partitions
 from logwake.sources.scratch import materialize
 
 BITS = 64
 TILE_FINGERPRINTS = 4096
 SAMPLE_ONE_IN = 64
+PIVOTS_PER_BUCKET = 3
 
 
-def simhash(features: Column) -> Column:
-    """The bits that are set in over half of the features' XXH64 hashes. No features give 0."""
-    return let(
-        F.transform(features, lambda feature: F.xxhash64(feature)),
-        lambda hashes: F.when(F.size(hashes) < 1 << 7, _majority(hashes, 8))
-        .when(F.size(hashes) < 1 << 15, _majority(hashes, 16))
-        .otherwise(_majority(hashes, 32)),
-    )
-
+def simhash_by(
+    rows: DataFrame, keys: Sequence[str], n_features: Column, feature_at: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``fingerprint`` of each row's features, and how many ``times`` its ``keys`` occur.
 
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """Count several bits per pass, each in a lane of one integer.
+    A bit is set if it is in over half of the XXH64 hashes of ``feature_at`` each index below
+    ``n_features``. No features give 0.
 
-    A lane starts so far below its second-highest bit that only a majority carries into that bit.
-    The highest stays clear, so the sum never overflows.
+    Lambda functions run interpreted, so the votes are counted by an aggregate, which is compiled.
+    Seven features at a time are added in 4-bit lanes, and each sum then counts two bits in its two
+    halves. The sums are complete before the shuffle.
     """
-    lane_ones = F.lit(sum(1 << bit for bit in range(0, BITS, lane_bits)))
-    flag = lane_bits - 2
-    start = lane_ones * ((1 << flag) - 1 - F.shiftright(F.size(hashes), 1))
-
-    def add_pass(fingerprint: Column, shift: Column) -> Column:
-        def count(lanes: Column, value: Column) -> Column:
-            return lanes + F.call_function("shiftright", value, shift).bitwiseAND(lane_ones)
-
-        winners = F.shiftright(F.aggregate(hashes, start, count), flag).bitwiseAND(lane_ones)
-        return fingerprint.bitwiseOR(F.call_function("shiftleft", winners, shift))
-
-    return F.aggregate(F.lit(list(range(lane_bits))), F.lit(0).cast("long"), add_pass)
-
-
-def simhash_by(features: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
-    """For each group of ``keys``, the ``fingerprint`` of its rows' ``feature`` strings.
-
-    A bit is set if it is in over half of their XXH64 hashes. Nulls are no features, and no features
-    give 0. Each sum counts two bits, one in either half, and a group's rows are summed before the
-    shuffle. ``also`` are further aggregates.
-    """
-    half = BITS // 2
-    hashed = features.withColumn("hash", F.expr("if(feature IS NULL, 0, xxhash64(feature))"))
-    votes = hashed.groupBy(*keys).agg(
-        F.shiftright(F.count("feature"), 1).alias("tie"),
-        *(F.expr(f"sum(hash >> {bit} & {1 << half | 1}) AS votes_{bit}") for bit in range(half)),
-        *also,
+    half, lanes = BITS // 2, 0x1111111111111111
+    halves = 1 << half | 1
+    first = F.col("first_feature")
+    hashes = {
+        f"hash_{n}": F.when(first < n_features - n, F.xxhash64(feature_at(first + n))).otherwise(0)
+        for n in range(7)
+    }
+    firsts = F.sequence(F.lit(0), F.greatest(n_features - 1, F.lit(0)), F.lit(len(hashes)))
+    tallies = {
+        f"tally_{shift}": F.expr(" + ".join(f"({name} >> {shift} & {lanes})" for name in hashes))
+        for shift in range(4)
+    }
+    sums = (f"sum(tally_{n % 4} >> {n - n % 4} & {15 * halves}) AS votes_{n}" for n in range(half))
+    votes = (
+        rows.withColumn("first_feature", F.explode(firsts))
+        .withColumns(hashes)
+        .withColumns(tallies)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(first == 0).alias("times"),
+            F.sum(F.when(first == 0, n_features)).alias("voters"),
+            *map(F.expr, sums),
+        )
     )
-    counts = [f"votes_{bit} & {(1 << half) - 1}" for bit in range(half)]
-    counts += [f"votes_{bit} >> {half}" for bit in range(half)]
-    # The sign bit of the difference says whether a count is above a tie.
-    bits = (f"((tie - ({count})) >>> {BITS - 1} << {bit})" for bit, count in enumerate(counts))
-    others = votes.columns[len(keys) + 1 + half :]
-    return votes.select(*keys, F.expr(" | ".join(bits)).alias("fingerprint"), *others)
+    # With this head start, exactly a majority carries into bit 30 of its half.
+    head_start = F.expr(f"({(1 << 30) - 1} - (voters >> 1)) * {halves}")
+    bits = (f"((votes_{n} + head_start >> 30 & {halves}) << {n})" for n in range(half))
+    fingerprint = F.expr(" | ".join(bits)).alias("fingerprint")
+    return votes.withColumn("head_start", head_start).select(*keys, fingerprint, "times")
 
 
 def hamming_distance(fingerprint: str, other: str) -> Column:
@@ -98,34 +90,55 @@ def pigeonhole_masks(radius: int, n_fingerprints: int, bucket_load: float) -> li
     return [sum(blocks) for blocks in combinations(segment_masks(radius + agreeing), agreeing)]
 
 
-def near_bucket_mates(members: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs within ``max_distance`` among rows of ``bucket`` and ``fingerprint``, as edges.
+def near_mates(members: DataFrame, max_distance: int, how: str = "inner") -> DataFrame:
+    """Join rows to those, ``as_other``, in their ``bucket`` that have a near ``fingerprint``.
 
-    A crowded bucket is dealt into tiles, and each two tiles meet under a join key of their own. So
-    its comparisons spread over the cluster, and none is left out. A sample finds such buckets.
+    A row is not its own mate. A crowded bucket is dealt into tiles, and each two tiles meet under a
+    join key of their own. So its comparisons spread over the cluster, and none is left out, though
+    a semi-join may then repeat a row. A sample is enough to find such buckets.
     """
-    sample = members.where(F.pmod(F.xxhash64("fingerprint"), SAMPLE_ONE_IN) == 0)
+    names = members.drop("bucket").columns
+    is_other = F.expr(" OR ".join(f"{name} != other_{name}" for name in names))
+    is_near = hamming_distance("fingerprint", "other_fingerprint") <= max_distance
+
+    def joined(one_side: DataFrame, other_side: DataFrame, *keys: str) -> DataFrame:
+        meet = [F.col(key) == F.col(f"other_{key}") for key in keys]
+        pairs = one_side.join(as_other(other_side), [*meet, is_near, is_other], how)
+        return pairs.drop("row", "column", *(f"other_{key}" for key in keys))
+
+    sample = members.where(F.pmod(F.xxhash64(*names), SAMPLE_ONE_IN) == 0)
     tiles = F.ceil(F.count("*") * SAMPLE_ONE_IN / TILE_FINGERPRINTS).alias("tiles")
-    crowded = materialize(sample.groupBy("bucket").agg(tiles).where("tiles > 1"))
-    if crowded.isEmpty():
-        return _near(members, members, max_distance).distinct()
-    crowded = broadcast_if_small(crowded)
+    crowded = sample.groupBy("bucket").agg(tiles).where("tiles > 1")
+    if not crowded.count():
+        return joined(members, members, "bucket")
+    crowded = broadcast_if_small(materialize(crowded))
     calm = members.join(crowded, "bucket", "left_anti")
-    own = F.pmod(F.hash("fingerprint"), F.col("tiles"))
+    own = F.pmod(F.hash(*names), F.col("tiles"))
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    one_side, other_side = (
+    tile_pair = ("bucket", "row", "column")
+    tiled = (
         members.join(crowded, "bucket")
-        .select("fingerprint", "bucket", row.alias("row"), column.alias("column"))
-        .repartition(shuffle_partitions(members.sparkSession), "bucket", "row", "column")
+        .select(*members.columns, row.alias("row"), column.alias("column"))
+        .repartition(shuffle_partitions(members.sparkSession), *tile_pair)
         for row, column in ((own, every), (every, own))
     )
-    pairs = _near(calm, calm, max_distance).union(_near(one_side, other_side, max_distance))
-    return pairs.distinct()
+    return joined(calm, calm, "bucket").unionByName(joined(*tiled, *tile_pair))
+
+
+def pivot_links(members: DataFrame, max_distance: int) -> DataFrame:
+    """The near pairs of a ``fingerprint`` and one of a few of its bucket's, ``other_fingerprint``.
+
+    Among rows that all have a mate, these join most of a crowd at a cost in proportion to its size.
+    The exact search then has to report only the pairs that are still apart.
+    """
+    draw = F.xxhash64("bucket", "fingerprint")
+    pivots = top_per_group(members, ["bucket"], [draw], PIVOTS_PER_BUCKET)
+    pivots = materialize(pivots.selectExpr("bucket", "fingerprint AS other_fingerprint"))
+    ends = ("fingerprint", "other_fingerprint")
+    pairs = members.join(pivots, "bucket").where(hamming_distance(*ends).between(1, max_distance))
+    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
-def _near(one_side: DataFrame, other_side: DataFrame, max_distance: int) -> DataFrame:
-    keys = one_side.drop("fingerprint").columns
-    pairs = one_side.alias("a").join(other_side.alias("b"), keys)
-    edges = pairs.selectExpr("a.fingerprint AS source", "b.fingerprint AS target")
-    is_near = hamming_distance("source", "target") <= max_distance
-    return edges.where(is_near).where("source < target")
+def as_other(rows: DataFrame) -> DataFrame:
+    """The rows with ``other_`` before each column name, for the second side of a self-join."""
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))

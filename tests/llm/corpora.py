@@ -5,6 +5,8 @@ import re
 
 import xxhash
 
+from logwake.llm.simhash import near_mates
+
 SCHEMA = "doc_id long, text string"
 # Names that the operators use for their own working columns, and two that need quoting.
 CLASHING = (
@@ -103,3 +105,9 @@ def least_linked(count, is_link):
                 low, high = sorted((least[one], least[other]))
                 least = [low if label == high else label for label in least]
     return least
+
+
+def near_pairs(buckets, max_distance):
+    """The distinct pairs of fingerprints that a search of the buckets finds."""
+    mates = near_mates(buckets, max_distance).where("fingerprint < other_fingerprint")
+    return bag(mates.select("fingerprint", "other_fingerprint").distinct().collect())

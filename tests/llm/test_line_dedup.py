@@ -88,8 +88,15 @@ def test_lines_with_one_fingerprint_are_linked_only_if_their_words_line_up(spark
     assert sorted(doc_id for doc_id, text, _ in result if text) == [0, 1, 2]
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    vast, long = prose("vast", 100_000), prose("long", 3000)
+    lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
+    result = cleaned(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)])
+    assert [removed for _, _, removed in result] == [0, 1, 0, 1, 0]
+
+
 @pytest.mark.parametrize("bucket_load", [100, 1e-4, 1e-6])
-def test_any_number_of_blocks_finds_each_near_pair_once(spark, monkeypatch, bucket_load):
+def test_any_number_of_blocks_finds_every_near_pair(spark, monkeypatch, bucket_load):
     monkeypatch.setattr(line_dedup, "BUCKET_LOAD", bucket_load)
     draw = random.Random(2)
     values = {
@@ -101,7 +108,7 @@ def test_any_number_of_blocks_finds_each_near_pair_once(spark, monkeypatch, buck
         sorted(map(signed, p)) for p in combinations(values, 2) if (p[0] ^ p[1]).bit_count() <= 3
     ]
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    assert bag(line_dedup.near_fingerprints(table, 3).collect()) == bag(expected)
+    assert corpora.near_pairs(line_dedup.pigeonhole_buckets(table, 3), 3) == bag(expected)
 
 
 def test_no_line_of_a_realistic_corpus_stays_twice(spark, sample_dir, sample_texts):

@@ -27,7 +27,8 @@ def test_votes_are_exact_for_ties_and_long_lists(spark):
     sizes = [0, 1, 2, 3, 126, 127, 128, 129, 32767, 32768]
     lists = [prose(size, size) for size in sizes] + [["same"] * size for size in sizes]
     rows = spark.createDataFrame(list(enumerate(lists)), "key int, features array<string>")
-    found = simhash.simhash_by(rows.withColumn("feature", F.explode_outer("features")), "key")
+    found = simhash.simhash_by(rows, ["key"], F.size("features"), lambda n: F.get("features", n))
+    found = found.drop("times")
     assert bag(found.collect()) == bag(enumerate(signed(corpora.simhash(each)) for each in lists))
 
 
@@ -47,14 +48,17 @@ def test_the_grid_finds_every_near_pair(spark, distance, segments):
         if (pair[0] ^ pair[1]).bit_count() <= distance
     ]
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    assert bag(near_duplicates.near_pairs(table, distance, segments).collect()) == bag(expected)
+    buckets = near_duplicates.grid_buckets(table, distance, segments)
+    assert corpora.near_pairs(buckets, distance) == bag(expected)
 
 
 def test_a_crowded_bucket_is_tiled_and_loses_no_pair(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_FINGERPRINTS", 200)
     members = spark.range(1026).selectExpr("id DIV 1024 AS bucket", "id AS fingerprint")
     expected = [(a, a | 1 << bit) for a in range(1024) for bit in range(10) if not a >> bit & 1]
-    assert bag(simhash.near_bucket_mates(members, 1).collect()) == bag([*expected, (1024, 1025)])
+    assert corpora.near_pairs(members, 1) == bag([*expected, (1024, 1025)])
+    components = near_duplicates.fingerprint_components(members, 1).groupBy("component").count()
+    assert sorted(row["count"] for row in components.collect()) == [2, 1024]
 
 
 def test_groups_of_odd_rows_and_drifting_copies(spark):
