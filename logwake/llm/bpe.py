@@ -2,33 +2,42 @@
 
 A chunk is a stretch of text between two places where the pre-tokenizer is certain to cut. No token
 crosses such a place, so the ids of a text are those of its chunks in order. Most chunks are words
-that the task has met before.
+that the worker has met before.
 """
 
+import codecs
 import json
 import os
 import string
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, count, pairwise, repeat
+from operator import attrgetter
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logwake.llm.batches import buffers, from_buffers, offsets_of
+from logwake.llm.batches import buffers, from_buffers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 256 << 20
-# How much chunk text a task remembers. The chunks it meets first are mostly the frequent ones.
-MEMO_BYTES = 8 << 20
-# The library is fastest on texts of about this many chunks.
-CHUNKS_PER_CALL = 128
+# How much chunk text a worker remembers. The chunks it meets first are mostly the frequent ones.
+MEMO_BYTES = 3 << 20
+# Latin and Cyrillic letters are certainly one pre-token, apart from any line end before them.
+PLAIN_WORD = "^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# The merges are fastest on about this many words at once. No UTF-8 text has the byte between them.
+WORDS_PER_CALL = 16
+SEPARATOR = 0xFF
 
 OTHER, BLANK, LETTER, PUNCTUATION = range(4)
 
+Kept = TypeVar("Kept")
+
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
     """Check a tokenizer's JSON file and send its content to the executors.
@@ -44,6 +53,18 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcas
     return spark.sparkContext.broadcast(definition)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Kept]) -> Callable[[], Kept]:
+    """A function that gives tasks the result of ``build``, kept between a Python worker's tasks."""
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> Kept:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return get
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
@@ -53,15 +74,23 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(len(token) > 1 and chr(SEPARATOR) in token for token in model["vocab"])
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and all(
             token["content"].split() == [token["content"]]
+            and not token["content"].isalpha()
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _byte_letters() -> str:
+    """How a byte-level vocabulary writes each byte: the unprintable ones as letters from 256 on."""
+    letters, stand_ins = set(pre_tokenizers.ByteLevel.alphabet()), map(chr, range(256, 512))
+    return "".join(byte if byte in letters else next(stand_ins) for byte in map(chr, range(256)))
+
+
 class ChunkedTokenizer:
     """A tokenizer without padding or truncation, and the places where its input may be cut."""
 
@@ -74,12 +103,6 @@ class ChunkedTokenizer:
         added = self.library.get_added_tokens_decoder()
         self.special = {token.content: number for number, token in added.items()}
 
-        vocabulary = self.library.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for content, number in self.special.items():
-            self._token_bytes[number] = len(content.encode())
-
         kinds = dict.fromkeys(string.whitespace, BLANK)
         kinds |= dict.fromkeys(string.ascii_letters, LETTER)
         kinds |= dict.fromkeys(set(string.punctuation) - set("".join(self.special)), PUNCTUATION)
@@ -97,16 +120,30 @@ class ChunkedTokenizer:
         return from_buffers(pa.string(), data, cuts), np.searchsorted(cuts, offsets)
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """The list of ids of each chunk. Chunks that cannot run together share a library call."""
-        data, offsets = buffers(chunks)
-        starts_call = ~self._certain_cuts(data)[offsets]
-        starts_call[::CHUNKS_PER_CALL] = True
-        texts = from_buffers(pa.string(), data, offsets[starts_call]).to_pylist()
-        encode = self.library.encode_batch_fast
-        id_lists = (encode([text], add_special_tokens=False)[0].ids for text in texts)
-        ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+        """The list of ids of each chunk. Plain words go straight to the merges."""
+        is_plain = np.asarray(pc.match_substring_regex(chunks, PLAIN_WORD))
+        others = chunks.filter(~is_plain).to_pylist()
+        encodings = self.library.encode_batch_fast(others, add_special_tokens=False)
+        lists = [
+            pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())),
+            self._merged(chunks.filter(is_plain)),
+        ]
+        return pc.scatter(pa.concat_arrays(lists), np.argsort(is_plain, kind="stable"))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Merge many pre-tokens in each call, kept apart by a byte that no merge takes in."""
+        data, offsets = buffers(words)
+        starts = offsets[:-1]
+        ends = np.sort(np.append(offsets[1:], starts[data[starts] == ord("\n")] + 1))
+        text, _ = codecs.charmap_decode(np.insert(data, ends, SEPARATOR), "strict", _byte_letters())
+        calls = [0, *(ends + np.arange(len(ends)))[::WORDS_PER_CALL].tolist(), len(text)]
+        pieces = (text[start:end] for start, end in pairwise(calls))
+        tokens = chain.from_iterable(map(self.library.model.tokenize, pieces))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
+        is_separator = ids == self.library.token_to_id(chr(SEPARATOR))
+        id_ends = np.flatnonzero(is_separator) - np.arange(len(ends))
+        id_offsets = np.append(0, id_ends[np.searchsorted(ends, offsets[1:])])
+        return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids[~is_separator])
 
     def _certain_cuts(self, data: np.ndarray) -> np.ndarray:
         """Mark where white space begins, and where punctuation follows a letter."""
@@ -125,13 +162,22 @@ class ChunkMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
-        self._known = pa.array([], pa.string())
-        self._values = compute(self._known)
+        self._places: dict[bytes, int] = {}
+        self._values = compute(pa.array([], pa.string()))
+        self._room = MEMO_BYTES
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
-        kept = int(np.searchsorted(buffers(coded.dictionary)[1], MEMO_BYTES, "right")) - 1
-        self._known, self._values = coded.dictionary[:kept], values[:kept]
-        return values.take(coded.indices[known:])
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64)
+        is_new = places < 0
+        new = coded.dictionary.filter(is_new)
+        places[is_new] = len(self._places) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, self._compute(new)])
+
+        _, sizes = buffers(new)
+        fitting = np.searchsorted(sizes, self._room, "right") - 1
+        self._room -= sizes[fitting]
+        self._places.update(zip(distinct[is_new][:fitting], count(len(self._places))))
+        self._values = values[: len(self._places)]
+        return values.take(places).take(coded.indices)

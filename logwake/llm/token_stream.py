@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.llm.batches import from_buffers, text_slices
-from logwake.llm.bpe import ChunkedTokenizer, ChunkMemo, share_tokenizer
+from logwake.llm.bpe import ChunkedTokenizer, ChunkMemo, once_per_worker, share_tokenizer
 from logwake.llm.columns import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -34,14 +34,15 @@ def encode_parts(
     twice; a retried task then replaces its whole part, and all readers see the same offsets.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
+    tokenizer = once_per_worker(docs.sparkSession, lambda: ChunkedTokenizer(definition.value))
+    memo = once_per_worker(docs.sparkSession, lambda: ChunkMemo(tokenizer().encode_chunks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkedTokenizer(definition.value)
-        ids_of = ChunkMemo(tokenizer.encode_chunks)
+        chunks_of, ids_of = tokenizer().chunks, memo()
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                chunks, first_chunks = tokenizer.chunks(batch["text"][rows])
+                chunks, first_chunks = chunks_of(batch["text"][rows])
                 chunk_ids = ids_of(chunks)
                 bounds = chunk_ids.offsets.to_numpy()[first_chunks]
                 ids = np.insert(chunk_ids.values.to_numpy(), bounds[1:], end_id)
