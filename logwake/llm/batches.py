@@ -1,14 +1,28 @@
 """Views of the Arrow batches that a task receives."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-# Working arrays take some twenty times the text they describe, so tasks take this much at a time.
-SLICE_BYTES = 4 << 20
+# Working arrays take up to fifty times the text they describe, so tasks take this much at a time.
+SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in this block hand Python a little less than a slice at a time, to save memory."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, SLICE_BYTES * 7 // 8)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +56,8 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and would otherwise keep its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

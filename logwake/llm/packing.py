@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwake.llm.batches import small_batches
 from logwake.llm.lookups import broadcast_if_small
 from logwake.llm.token_stream import ID_TYPE, encode_parts, part_ranges
 from logwake.sources.scratch import materialize
@@ -28,7 +29,8 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    encoded = materialize(encode_parts(docs, end_id, tokenizer_file, as_bytes=True))
+    with small_batches(docs.sparkSession):
+        encoded = materialize(encode_parts(docs, end_id, tokenizer_file, as_bytes=True))
     placed = encoded.join(broadcast_if_small(materialize(part_ranges(encoded))), "part")
     first = F.col("part_start") + F.col("offset_in_part")
     end = first + F.col("n_tokens")

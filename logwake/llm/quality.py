@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwake.llm.batches import offsets_of, split_words, string_hashes, text_slices
+from logwake.llm.batches import offsets_of, small_batches, split_words, string_hashes, text_slices
 from logwake.llm.columns import text_or_empty
 from logwake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 
@@ -57,7 +57,9 @@ def fit_quality_model(
     texts = docs.select("doc_id", _text().alias("text")).join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     as_lists = F.arrow_udf(_feature_lists, "array<struct<column: int, value: float>>")
-    examples = texts.orderBy("doc_id").select("grade", as_lists("text").alias("features")).toArrow()
+    features = texts.orderBy("doc_id").select("grade", as_lists("text").alias("features"))
+    with small_batches(docs.sparkSession):
+        examples = features.toArrow()
     if not examples.num_rows:
         return None
     blocks = [_from_lists(lists) for lists in examples["features"].chunks]

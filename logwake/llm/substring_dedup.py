@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logwake.llm import batches
 from logwake.llm.batches import buffers, from_buffers, run_offsets, split_words, string_hashes
 from logwake.llm.columns import WORD, array_sum, let, text_or_empty
 from logwake.llm.lookups import DOCUMENT_KEY, join_findings, keyed_texts, unboxed
@@ -36,6 +35,7 @@ from logwake.session import shuffle_partitions
 from logwake.sources.scratch import materialize
 
 WINDOW_WORDS = 13
+BLOCK_BYTES = 4 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
@@ -117,7 +117,7 @@ def compacted_paths(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
     texts = keyed_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # There are as many buckets of nodes as blocks, so both fit in a task at any corpus size.
-    count = max(shuffle_partitions(docs.sparkSession), -(-n_bytes // batches.SLICE_BYTES))
+    count = max(shuffle_partitions(docs.sparkSession), -(-n_bytes // BLOCK_BYTES))
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY), count).cast("int")
     blocks = texts.withColumn("block", block).repartition("block").groupBy("block")
     walks = partial(_Walks, window_words - 1, count)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwake.llm.batches import small_batches
 from logwake.llm.lookups import broadcast_if_small
 from logwake.llm.token_stream import encode_parts, part_ranges, stream_schema
 
@@ -35,6 +36,8 @@ class Layout:
             raise ValueError("encoding must be 'dictionary' or 'delta'")
         return {
             "compression": self.compression,
+            "parquet.compression.codec.zstd.level": 1,
+            "parquet.size.statistics.enabled": False,
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
@@ -63,7 +66,8 @@ def write_token_store(
     order = ("doc_id", F.xxhash64("text"))
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = encode_parts(ordered, end_id, tokenizer_file)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
     part_ranges(_documents(docs.sparkSession, folder)).write.parquet(f"{folder}/parts")
 
 

@@ -17,7 +17,7 @@ from tests.llm import corpora
 from tests.llm.corpora import bag, documents, odd_rows, sentence
 
 # Pieces around which the pre-tokenizer's rules change.
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé9.,'|<-漢", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé×ЖÿĠ9.,'|<-漢", "'s", "'ll", "<|endoftext|>"]
 
 
 def unpacked(ids):
@@ -50,6 +50,19 @@ def test_no_cut_changes_an_id(chunked, encode, texts):
     ] == list(map(encode, texts))
 
 
+def test_small_batches_hold_within_their_block_only(spark):
+    def sizes(received):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in received)
+
+    def largest():
+        texts = spark.range(0, 5000, 1, 1).selectExpr("repeat('x', 1000) AS text")
+        return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
+
+    with batches.small_batches(spark):
+        assert largest() <= batches.SLICE_BYTES
+    assert largest() > batches.SLICE_BYTES
+
+
 def test_counts_of_odd_rows(spark, encode, tiny_buffers):
     docs = corpora.with_clashing_columns(
         documents(spark, odd_rows())
