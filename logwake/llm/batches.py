@@ -47,17 +47,18 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold ``SLICE_BYTES`` at most, or a single longer text."""
+def text_slices(texts: pa.Array, share: float = 1) -> Iterator[slice]:
+    """Runs of whole texts that hold that ``share`` of ``SLICE_BYTES`` at most, or a single longer text."""
     _, offsets = buffers(texts)
-    start = 0
+    start, limit = 0, int(share * SLICE_BYTES)
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
     # A worker outlives its task, and would otherwise keep its peak memory.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

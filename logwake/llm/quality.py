@@ -32,6 +32,8 @@ SHAPE_SCALE = 8
 # A shape writes each run of capitals as A, of other letters as a, and of digits as 0.
 SHAPE_RULES = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{N}+": "0"}
 MAX_EXAMPLES = 10_000
+# A word has several features, so less text is taken at a time than for other work.
+SLICE_SHARE = 0.25
 
 
 def graded(labels: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def quality_scores(spark: SparkSession, model: OrdinalModel | None, min_grade: f
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = OrdinalModel(**parameters.value)
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, SLICE_SHARE):
                 chances = fitted.probabilities(text_features(texts[rows]))
                 columns = [chances @ fitted.grades, chances @ (fitted.grades >= min_grade)]
                 yield pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
@@ -154,7 +156,7 @@ def _hashed(strings: pa.Array, n_features: int) -> np.ndarray:
 
 def _feature_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, SLICE_SHARE):
             found = text_features(texts[rows])
             offsets = offsets_of(np.bincount(found.rows, minlength=found.shape[0]))
             entries = pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
