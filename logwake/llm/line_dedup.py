@@ -1,16 +1,16 @@
 """Removal of lines that repeat across the corpus, exactly or nearly. Built-in functions only.
 
-A line is normalised to its ``plain_words``. Two lines are linked if the SimHashes of their sets of
-words are within a few bits, which a join on pigeonhole blocks finds, and if their edit similarity
-in words is high enough. Of each connected group, only the first occurrence stays.
+A line is normalised to its ``plain_words``. Two lines are linked if their edit similarity in words
+is high enough. Of each connected group, only the first occurrence stays.
+
+No link is missed. An edit breaks at most two of a line's bigrams, its pairs of adjacent words. So
+with all bigrams in one order, similar lines must share some of their first ones (the prefix filter
+of Chaudhuri, Ganti and Kaushik, ICDE 2006). Putting rare ones first keeps the candidates few.
 
 The search moves hashes, not text. The words of the few lines that have a candidate are fetched by
-a second scan.
+another scan.
 """
 
-from functools import partial
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +22,29 @@ from logwake.llm.lookups import (
     keyed_texts,
     unboxed,
 )
-from logwake.llm.simhash import as_other, near_mates, pigeonhole_masks, pivot_links, simhash_by
+from logwake.llm.simhash import as_other
 from logwake.primitives.components import connected_components
 from logwake.primitives.filters import computed_once
 from logwake.sources.scratch import materialize
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
-# Comparing two fingerprints costs about a hundredth of shuffling one.
-BUCKET_LOAD = 100
-# Each turn of the verification takes on this many times the lines of the turn before.
-TURN_GROWTH = 64
+# The settings below decide what the search costs, never what it finds.
+SHARED_BIGRAMS = 3
+COMMON_BIGRAMS = 2048
+SAMPLE_LINES = 10_000
+CROWD_ONE_IN = 16
+ANCHOR_WORDS = 4
+POSITION_BITS = 16
 PIECE_WORDS = 500
 
 
-def remove_repeated_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Cut the ``repeated_lines`` out of ``text``, and add how many went as ``n_lines_removed``.
 
     The other lines stay as written. A null text stays null, and a text that loses every line
     becomes empty. Rows without an id are left as they are; repeated rows get the same result.
     """
-    removed = _by_document(repeated_lines(docs, max_distance, min_similarity))
+    removed = _by_document(repeated_lines(docs, min_similarity))
     numbers, text = F.col("numbers"), F.col("row")["text"]
     kept = let(
         F.split(text, "\n"),
@@ -59,114 +59,178 @@ def remove_repeated_lines(
     )
 
 
-def repeated_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The ``DOCUMENT_KEY`` and ``number``, from 0, of each line that is not its group's first.
 
     First means by ``doc_id``, then by place in the document. Edit similarity is 1 less the word
     edits per word of the longer line. Lines without a letter or digit belong to no group.
     """
-    lines = keyed_texts(docs).select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "text")
-    )
-    lines = lines.withColumn("words", plain_words(F.col("text"))).withColumns(
-        {"content": F.xxhash64("words"), "words": F.array_distinct("words")}
-    )
-    lines = computed_once(lines, "words").where(F.size("words") > 0)
-    keys = [*DOCUMENT_KEY, "number", "content"]
-    occurrences = simhash_by(lines, keys, F.size("words"), partial(F.get, "words"))
+    lines = _split(keyed_texts(docs), positions(F.size("lines"))).where(F.size("words") > 0)
     # Together the two hashes identify a normalised line.
-    identity = ["content", "fingerprint"]
-    occurrences = materialize(occurrences.select(_place().alias("place"), *identity))
-    first, times = F.min("place").alias("line"), F.count("*").alias("times")
-    distinct = materialize(occurrences.groupBy(*identity).agg(first, times))
-    exact = occurrences.join(distinct.where("times > 1"), identity).where("place != line")
-    near = _later_near_copies(docs, distinct, max_distance, min_similarity)
-    return exact.select("place.*").union(near.select("line.*"))
+    identity = {"content": F.xxhash64("words"), "checksum": F.hash("words")}
+    starts = (1, 1 + ANCHOR_WORDS, -2 * ANCHOR_WORDS, -ANCHOR_WORDS)
+    runs = (F.slice("words", start, ANCHOR_WORDS) for start in starts)
+    anchors = F.array(*(F.when(F.size(run) == ANCHOR_WORDS, F.hash(run)) for run in runs))
+    lines = lines.withColumns({"place": _place(), "anchors": anchors, **identity})
+    occurrences = materialize(lines.select("place", "anchors", *identity))
+    repeats = materialize(occurrences.groupBy(*identity).count().where("count > 1"))
+    repeats = occurrences.join(broadcast_if_small(repeats), list(identity))
+    firsts = materialize(repeats.groupBy(*identity).agg(F.min("place").alias("first")))
+    exact = repeats.join(broadcast_if_small(firsts, 80), list(identity)).where("place != first")
+    exact = materialize(exact.select("place.*"))
+
+    pivots = _pivot_pairs(occurrences, exact)
+    crowds = _grouped(_links(docs, pivots, min_similarity))
+    pairs = _candidates(docs, exact, crowds, occurrences.count(), min_similarity)
+    links = _links(docs, _located(pairs, occurrences), min_similarity)
+    groups = _grouped(links.union(crowds))
+    firsts = materialize(groups.groupBy("group").agg(F.min("line").alias("first")))
+    return exact.union(groups.join(firsts, "group").where("line != first").select("line.*"))
+
+
+def _split(texts: DataFrame, numbers: Column) -> DataFrame:
+    """The ``number`` and ``words`` of those of each text's ``lines`` that ``numbers`` names."""
+    texts = computed_once(texts.withColumn("lines", F.split("text", "\n")), "lines")
+    chosen = F.transform(
+        numbers, lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("text"))
+    )
+    lines = texts.select(*DOCUMENT_KEY, F.inline(chosen))
+    words = plain_words(F.col("text")).alias("words")
+    return computed_once(lines.select(*DOCUMENT_KEY, "number", words), "words")
 
 
-def pigeonhole_buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``fingerprint`` of a stored table in several buckets. Near ones share a ``bucket``."""
-    masks = pigeonhole_masks(max_distance, fingerprints.count(), BUCKET_LOAD)
-    buckets = F.array(*(F.col("fingerprint").bitwiseOR(~mask) for mask in masks))
-    return fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
+def _fetched(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``words`` of the ``line`` at each of some places."""
+    wanted = broadcast_if_small(_by_document(places), _list_bytes())
+    lines = _split(keyed_texts(docs).join(wanted, DOCUMENT_KEY), F.col("numbers"))
+    return lines.select(_place().alias("line"), "words")
 
 
-def _later_near_copies(
-    docs: DataFrame, distinct: DataFrame, max_distance: int, min_similarity: float
+def _pivot_pairs(occurrences: DataFrame, exact: DataFrame) -> DataFrame:
+    """Pair the lines that begin or end like many others with one of those, the ``other_line``.
+
+    This links most of a crowd of near copies at a cost in proportion to its size. The full search
+    then has to report only the pairs that are still apart.
+    """
+    anchored = occurrences.select("place", "content", F.explode("anchors").alias("anchor")).dropna()
+    sample = anchored.where(F.pmod("content", F.lit(CROWD_ONE_IN)) == 0)
+    pivots = sample.groupBy("anchor").agg(
+        F.min("place").alias("other_line"), F.count_distinct("content").alias("n_lines")
+    )
+    pivots = broadcast_if_small(materialize(pivots.where("n_lines > 2")), 80)
+    pairs = anchored.join(pivots, "anchor").selectExpr("place AS line", "other_line")
+    pairs = pairs.join(exact.select(_place().alias("line")), "line", "left_anti")
+    return materialize(pairs.where("line != other_line").distinct())
+
+
+def _candidates(
+    docs: DataFrame, exact: DataFrame, crowds: DataFrame, n_lines: int, min_similarity: float
 ) -> DataFrame:
-    """The distinct lines that are linked, directly or not, to an earlier one."""
-    sizes = materialize(distinct.groupBy("fingerprint").count())
-    buckets = pigeonhole_buckets(sizes, max_distance)
-    linked = materialize(near_mates(buckets, max_distance, "left_semi"))
-    wanted = linked.select("fingerprint").union(sizes.where("count > 1").drop("count"))
-    wanted = materialize(sizes.join(wanted, "fingerprint", "left_semi"))
-    lines = _with_words(docs, materialize(distinct.join(wanted, "fingerprint")))
-    lines = _grouped(lines, linked, max_distance, min_similarity)
-    firsts = materialize(lines.groupBy("group").agg(F.min("line").alias("first")))
-    return lines.join(firsts, "group").where("line != first")
-
-
-def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the lines' ``words``, one character each, so that edit distance counts words."""
-    wanted = broadcast_if_small(_by_document(lines.select("line.*")), _list_bytes())
-    found = keyed_texts(docs).join(wanted, DOCUMENT_KEY)
-    found = computed_once(found.withColumn("lines", F.split("text", "\n")), "lines")
-    found = found.withColumn("number", F.explode("numbers"))
+    """The ``content`` and ``other_content`` of all lines that may be similar and share no crowd."""
+    skipped = _by_document(exact.union(crowds.select("line.*")))
+    texts = keyed_texts(docs).join(broadcast_if_small(skipped, _list_bytes()), DOCUMENT_KEY, "left")
+    numbers = F.array_except(positions(F.size("lines")), F.coalesce("numbers", F.array()))
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_lines // SAMPLE_LINES + 1)) == 0)
+    common = _common_bigrams(_split(sample, numbers))
+    loose = _prefixes(_split(texts, numbers).select("words"), common, min_similarity)
+    crowded = _fetched(docs, crowds.select("line.*")).join(crowds, "line").drop("line")
+    crowded = materialize(_prefixes(crowded, common, min_similarity))
+    cells = materialize(crowded.select("bigram", "group").distinct())
+    rivals = cells.join(cells.toDF("bigram", "rival"), "bigram").where("`group` < rival")
+
+    longer = F.greatest("one.n_words", "other.n_words")
+    allowed = _share(longer, 1 - min_similarity)
+    # The words before a shared bigram, and those after it, need an edit for each one in excess.
+    shift = F.expr("one.position - other.position")
+    in_reach = F.abs(shift) + F.abs(F.expr("one.n_words - other.n_words") - shift) <= allowed
+    needed = F.least(F.lit(SHARED_BIGRAMS), longer + 1 - 2 * allowed).alias("needed")
+
+    def meet(one: DataFrame, other: DataFrame, condition: str) -> DataFrame:
+        on = [F.expr("one.bigram = other.bigram"), F.expr(condition), in_reach]
+        # Two sides share one shuffle only as long as their columns are not renamed.
+        hits = one.alias("one").join(other.hint("merge").alias("other"), on)
+        return hits.select("one.content", F.col("other.content").alias("other_content"), needed)
+
+    hits = (
+        meet(loose, loose, "one.content < other.content")
+        .union(meet(loose, crowded, "one.content != other.content"))
+        .union(meet(crowded.join(rivals, "bigram"), crowded, "one.rival = other.group"))
+    )
+    pairs = hits.groupBy(hits.columns).count().where("count >= needed")
+    return materialize(pairs.select("content", "other_content"))
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 0x100000) + 0x10000), 8, "0")
 
-    digits = F.array_join(F.transform(plain_words(F.get("lines", "number")), code_point), "")
-    words = found.select(_place().alias("line"), F.decode(F.unhex(digits), "UTF-32").alias("words"))
-    queue_place = F.pmod(F.xxhash64("line"), F.col("count")) + 1
-    turn = (F.floor(F.log(float(TURN_GROWTH), queue_place)) + 1).alias("turn")
-    group = F.col("line").alias("group")
-    fetched = lines.join(words, "line")
-    return materialize(fetched.select("fingerprint", "line", "words", turn, group))
+def _with_bigrams(lines: DataFrame) -> DataFrame:
+    """Add a 46-bit code for each of a line's ``bigrams``, in which its ends count as empty words.
 
+    Long words tend to be rare, so the codes of longer bigrams are smaller.
+    """
+    code = """shiftleft(63L - least(octet_length(one) + octet_length(other), 63), 40)
+        | shiftrightunsigned(xxhash64(one, other), 24)"""
+    sides = "concat(array(''), words), concat(words, array(''))"
+    return lines.withColumn("bigrams", F.expr(f"zip_with({sides}, (one, other) -> {code})"))
 
-def _grouped(
-    lines: DataFrame, linked: DataFrame, max_distance: int, min_similarity: float
-) -> DataFrame:
-    """Give linked lines one ``group``, without comparing all pairs in a crowd of near copies.
 
-    Each fingerprint has a leader, which meets its own lines and the leaders of a few near ones.
-    That joins most of a crowd. The other candidates follow in turns of growing size, and only
-    between groups that are still apart, so no link is lost and hardly a comparison is wasted.
+def _common_bigrams(sample: DataFrame) -> list[int]:
+    """The codes that many lines share, such as those of a stock phrase."""
+    bigrams = _with_bigrams(sample).select(F.explode(F.array_distinct("bigrams")).alias("bigram"))
+    counts = bigrams.groupBy("bigram").count().where("count > 3")
+    return [row.bigram for row in counts.orderBy(F.desc("count"), "bigram").take(COMMON_BIGRAMS)]
+
+
+def _prefixes(lines: DataFrame, common: list[int], min_similarity: float) -> DataFrame:
+    """Each line's first bigrams by code, ``common`` ones last: a ``bigram`` and its ``position``.
+
+    They are as many as edits can break, and ``SHARED_BIGRAMS`` more. Positions too large for their
+    bits count as equal, which can only add candidates.
     """
-    leaders = lines.groupBy("fingerprint").agg(F.min(F.struct("group", "words")).alias("leader"))
-    leaders = materialize(leaders.select("fingerprint", "leader.*"))
-    callers = lines.select(*leaders.columns, F.col("fingerprint").alias("other_fingerprint"))
-    callers = callers.unionByName(leaders.join(pivot_links(linked, max_distance), "fingerprint"))
-    lines = _merged(lines, callers.join(as_other(leaders), "other_fingerprint"), min_similarity)
-
-    cell = ["fingerprint", "group"]
-    for turn in count(1):
-        cells = lines.groupBy(*cell).agg(F.max("turn").alias("last_turn"))
-        # A fingerprint is a bucket too, in which its own groups meet.
-        homes = cells.withColumn("bucket", F.col("fingerprint"))
-        members = materialize(homes.unionByName(cells.join(linked, "fingerprint")))
-        apart = (F.col("group") != F.col("other_group")) & (F.col("last_turn") >= turn)
-        rivals = near_mates(members, max_distance).where(apart)
-        rivals = materialize(rivals.drop("bucket").distinct())
-        last_turn = rivals.agg(F.max("last_turn")).first()[0]
-        if last_turn is not None:
-            pairs = lines.where(F.col("turn") == turn).join(rivals, cell)
-            pairs = pairs.join(as_other(lines), ["other_fingerprint", "other_group"])
-            in_order = F.expr("(turn, line) < (other_turn, other_line)")
-            lines = _merged(lines, pairs.where(in_order), min_similarity)
-        if last_turn in (None, turn):
-            return lines
-
-
-def _merged(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Merge the groups of those candidate ``pairs`` whose words are similar enough."""
-    links = pairs.where(F.col("group") != F.col("other_group")).where(_is_similar(min_similarity))
-    edges = links.select("group", "other_group").toDF("source", "target")
-    merged = connected_components(lines.withColumnRenamed("group", "node"), edges)
-    return materialize(merged.drop("node").withColumnRenamed("component", "group"))
+    n_words, last = F.size("words"), (1 << POSITION_BITS) - 1
+    is_common = f"code IN ({', '.join(f'{code}L' for code in common)})" if common else "false"
+    entry = f"if({is_common}, {1 << 62}L, 0L) | shiftleft(code, {POSITION_BITS}) | least(n, {last})"
+    entries = F.sort_array(F.expr(f"transform(bigrams, (code, n) -> {entry})"))
+    prefix = F.slice(entries, 1, _share(n_words, 2 * (1 - min_similarity)) + SHARED_BIGRAMS)
+    if min_similarity < 0.5:
+        # Edits can then break every bigram, so all lines have to meet.
+        prefix = F.array(F.lit(0).cast("long"))
+    editable = lines.where(_share(n_words + 1, 1 - min_similarity) > 0)
+    kept = [*lines.drop("words").columns, "content", "n_words"]
+    rows = _with_bigrams(editable).withColumns({"content": F.xxhash64("words"), "n_words": n_words})
+    rows = computed_once(rows, "content").select(*kept, F.explode(prefix).alias("entry"))
+    return rows.selectExpr(
+        *kept, f"shiftright(entry, {POSITION_BITS}) AS bigram", f"int(entry & {last}) AS position"
+    )
+
+
+def _located(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The first ``line`` and ``other_line`` that have each pair's contents."""
+    wanted = pairs.select(F.explode(F.array(pairs.columns)).alias("content")).distinct()
+    lines = occurrences.join(broadcast_if_small(materialize(wanted)), "content", "left_semi")
+    lines = materialize(lines.groupBy("content", "checksum").agg(F.min("place").alias("line")))
+    pairs = pairs.join(lines, "content").join(as_other(lines), "other_content")
+    return materialize(pairs.select("line", "other_line"))
+
+
+def _links(docs: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """Those stored pairs of a ``line`` and an ``other_line`` that are similar enough."""
+    if pairs.isEmpty():
+        return pairs
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 0x100000) + 0x10000), 8, "0")
+
+    # Each word becomes one character, so that edit distance counts words.
+    digits = F.array_join(F.transform("words", code_point), "")
+    lines = _fetched(docs, pairs.select(F.inline(F.array("line", "other_line"))))
+    lines = materialize(lines.withColumn("words", F.decode(F.unhex(digits), "UTF-32")))
+    pairs = pairs.join(lines, "line").join(as_other(lines), "other_line")
+    return materialize(pairs.where(_is_similar(min_similarity)).select("line", "other_line"))
+
+
+def _grouped(links: DataFrame) -> DataFrame:
+    """Each ``line`` that has a link, and the ``group`` of all that it is connected to."""
+    edges = links.toDF("source", "target")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return materialize(connected_components(nodes, edges).toDF("line", "group"))
 
 
 def _is_similar(min_similarity: float) -> Column:
@@ -177,7 +241,7 @@ def _is_similar(min_similarity: float) -> Column:
     """
     both = (F.col("words"), F.col("other_words"))
     longer = F.greatest(*map(F.length, both))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 9)).cast("int")
+    allowed = _share(longer, 1 - min_similarity)
     piecewise = array_sum(
         F.sequence(F.lit(1), longer, F.lit(PIECE_WORDS)),
         lambda start: F.levenshtein(*(F.substring(words, start, PIECE_WORDS) for words in both)),
@@ -186,6 +250,11 @@ def _is_similar(min_similarity: float) -> Column:
     return is_clear | (F.call_function("levenshtein", *both, allowed) >= 0)
 
 
+def _share(n_words: Column, share: float) -> Column:
+    """So many whole words, where floating point must not put 0.2 of 5 below 1."""
+    return F.floor(n_words * share + 1e-9).cast("int")
+
+
 def _place() -> Column:
     return F.struct(*DOCUMENT_KEY, "number")
 

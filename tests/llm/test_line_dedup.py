@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from logwake.llm import line_dedup, lookups, queries
+from logwake.llm import line_dedup, lookups, queries, simhash
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, odd_rows, plain_words, prose, signed
 
@@ -19,19 +19,19 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     places = [
         (doc_id, text, number, plain_words(line))
         for doc_id, text in sorted({row for row in rows if None not in row})
         for number, line in enumerate(text.split("\n"))
         if plain_words(line)
     ]
-    prints = [corpora.simhash(set(place[3])) for place in places]
 
     def is_link(a, b):
         one, other = places[a][3], places[b][3]
-        is_near = (prints[a] ^ prints[b]).bit_count() <= 3
-        return is_near and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        allowed = max(len(one), len(other)) * (100 - percent) // 100
+        at_least = max(abs(len(one) - len(other)), len(set(one) - set(other)))
+        return at_least <= allowed and edit_distance(one, other) <= allowed
 
     least = corpora.least_linked(len(places), is_link)
     gone = {place[:3] for at, place in enumerate(places) if least[at] != at}
@@ -74,9 +74,9 @@ def test_odd_rows_chains_and_crowds_without_any_broadcast(spark, monkeypatch, co
     assert sum(removed for _, _, removed in expected) > 70
 
 
-def test_lines_with_one_fingerprint_are_linked_only_if_their_words_line_up(spark, monkeypatch):
-    """Three orders of the same words share a fingerprint, and no one leader reaches them all."""
-    monkeypatch.setattr(line_dedup, "TURN_GROWTH", 4)
+def test_lines_of_the_same_words_are_linked_only_if_they_line_up(spark, monkeypatch):
+    """Three orders of the same words stay apart, and no one pivot reaches all lines of an order."""
+    monkeypatch.setattr(line_dedup, "CROWD_ONE_IN", 1)
     rows = []
     for family in range(3):
         words = random.Random(family).sample(prose("shuffled", 20), 20)
@@ -88,6 +88,27 @@ def test_lines_with_one_fingerprint_are_linked_only_if_their_words_line_up(spark
     assert sorted(doc_id for doc_id, text, _ in result if text) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("percent, crowd_one_in", [(80, 16), (80, 1), (40, 16)])
+def test_every_near_copy_goes_up_to_the_threshold(spark, monkeypatch, percent, crowd_one_in):
+    monkeypatch.setattr(line_dedup, "CROWD_ONE_IN", crowd_one_in)
+    # Made-up lines, and copies damaged by as many edits as are allowed, or by one more.
+    draw, lines = random.Random(5), []
+    for family, size in enumerate([*range(1, 31), 50, 75] * 3):
+        lines.append(prose(f"family {family}", size))
+        for extra in (0, 0, 1):
+            copy = prose(f"family {family}", size)
+            for _ in range(size * (100 - percent) // 100 + extra):
+                at, (cut, put) = draw.randrange(len(copy)), draw.choice([(1, 1), (1, 0), (0, 1)])
+                copy[at : at + cut] = prose(draw.random(), put)
+            lines.append(copy)
+    draw.shuffle(lines)
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)]
+    result = line_dedup.remove_repeated_lines(documents(spark, rows), min_similarity=percent / 100)
+    expected = list(brute_force(rows, percent))
+    assert bag(result.collect()) == bag(expected)
+    assert sum(removed for _, _, removed in expected) >= len(rows) // 2
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
@@ -96,8 +117,7 @@ def test_very_long_lines_are_compared_whole(spark):
 
 
 @pytest.mark.parametrize("bucket_load", [100, 1e-4, 1e-6])
-def test_any_number_of_blocks_finds_every_near_pair(spark, monkeypatch, bucket_load):
-    monkeypatch.setattr(line_dedup, "BUCKET_LOAD", bucket_load)
+def test_any_number_of_blocks_finds_every_near_pair(spark, bucket_load):
     draw = random.Random(2)
     values = {
         centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 7), draw.randint(0, 3)))
@@ -107,8 +127,10 @@ def test_any_number_of_blocks_finds_every_near_pair(spark, monkeypatch, bucket_l
     expected = [
         sorted(map(signed, p)) for p in combinations(values, 2) if (p[0] ^ p[1]).bit_count() <= 3
     ]
-    table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    assert corpora.near_pairs(line_dedup.pigeonhole_buckets(table, 3), 3) == bag(expected)
+    masks = simhash.pigeonhole_masks(3, len(values), bucket_load)
+    buckets = [(signed(value), signed(value) | ~mask) for value in values for mask in masks]
+    table = spark.createDataFrame(buckets, "fingerprint long, bucket long")
+    assert corpora.near_pairs(table, 3) == bag(expected)
 
 
 def test_no_line_of_a_realistic_corpus_stays_twice(spark, sample_dir, sample_texts):
