@@ -7,14 +7,16 @@
 3. A hit says where the whole item would lie. The weighted Jaccard similarity of the word shingles
    there and in the item decides.
 
-Texts are compared by their ``plain_words``. An item that occurs word for word is always found. The
-corpus is never shuffled: the index comes to it, in several passes if it is too large for one.
+Texts are compared by their ``plain_words``, except that in scripts without spaces each character is
+a word. An item that occurs word for word is always found, however short it is.
+
+The corpus is never shuffled: the index comes to it, in several passes if it is too large for one.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.llm.columns import long_array, plain_words, positions, shingles
@@ -42,6 +44,7 @@ WINDOWS_PER_ITEM = 16
 MAX_INDEX_BYTES = 512 << 20
 INDEX_ROW_BYTES = 96
 WORDS_PER_METHOD = 16
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 
 
 def with_item_lines(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) -> DataFrame:
@@ -94,12 +97,11 @@ def benchmark_matches(
 
     Of several places the most similar is given, and of those the first. A shingle counts as often
     as it occurs, and an item's shingle is worth 1/n if n different items have it, so that a shared
-    instruction is no match by itself. Items shorter than one shingle match nothing.
+    instruction is no match by itself. An item shorter than a shingle must occur whole, and one
+    without words matches nothing.
     """
-    named = benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-    named = materialize(
-        named.where(F.size("words") >= shingle_words).withColumn("item", F.xxhash64("words"))
-    )
+    named = benchmark.select("item_id", _words(F.col("text")).alias("words"))
+    named = materialize(named.where(F.size("words") > 0).withColumn("item", F.xxhash64("words")))
     items = named.groupBy("item").agg(F.first("words").alias("words"), F.min("item_id").alias("id"))
     index = materialize(_item_windows(items, shingle_words, min_similarity))
     candidates = _candidates(keyed_texts(docs), index, max_distance)
@@ -114,11 +116,20 @@ def benchmark_matches(
     return best.join(names, "item").select(*DOCUMENT_KEY, "item_id", "similarity", start)
 
 
+def _words(text: Column) -> Column:
+    """The ``plain_words``, with each character of the ``UNSPACED_SCRIPTS`` on its own."""
+    letters = r"\p{L}\p{N}\p{M}"
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+    word = f"[a-z[{letters}&&[^{unspaced}]]]+|[{letters}]"
+    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
+
+
 def _item_windows(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
     """Windows that cover each item: their ``size``, ``offset`` and ``fingerprint``."""
     n_words, size = F.size("words"), F.col("size")
+    n_shingles = F.greatest(n_words - shingle_words + 1, F.lit(1))
     # A copy can lose this many words at its ends and still match, so the window leaves them out.
-    slack = F.floor((n_words - shingle_words + 1) * (1 - min_similarity) / (1 + min_similarity))
+    slack = F.floor(n_shingles * (1 - min_similarity) / (1 + min_similarity))
     fitting = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda s: s <= n_words - slack))
     last = n_words - size
     step = F.least(size, (last / WINDOWS_PER_ITEM).cast("int") + 1)
@@ -191,7 +202,7 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
         block = F.expr("xxhash64(size, fingerprint | hidden)")
         return masked.withColumn("block", block).drop("hidden", "size")
 
-    words = texts.select(*DOCUMENT_KEY, plain_words(F.col("text")).alias("words"))
+    words = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
     probes = by_block(sliding_fingerprints(words, sorted(counts)))
     entries = by_block(index).withColumnRenamed("fingerprint", "item_print")
     index_bytes = sum(counts.values()) * len(masks) * INDEX_ROW_BYTES

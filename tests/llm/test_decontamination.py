@@ -47,6 +47,22 @@ def test_verbatim_items_are_found_at_any_size_and_place(spark, monkeypatch, broa
     assert bag(matches.drop("version").collect()) == bag(expected)
 
 
+def test_short_items_and_items_without_spaces_are_found_whole(spark):
+    # The questions, and the texts that quote them, are made up for the test.
+    items = [(size, sentence(size, size)) for size in (1, 2, 3, 4)]
+    rows = [(size, f"{sentence('a', 3)} {text.upper()}, and so on") for size, text in items]
+    rows += [(10 + size, text) for size, text in items]
+    rows += [(20 + size, text.replace(" ", " not ", 1)) for size, text in items[1:]]
+    items += [(5, "哪一条河流最长？请说明理由"), (6, "แม่น้ำสายใดยาวที่สุด")]
+    rows += [(5, "他问哪一条河流最长？请说明理由吧"), (6, "ถามแม่น้ำสายใดยาวที่สุดนะ"), (7, "一条河流")]
+    matches = decontamination.benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    assert bag(matches.drop("version").collect()) == bag(
+        [(size, size, 1.0, 3) for size in (1, 2, 3, 4)]
+        + [(10 + size, size, 1.0, 0) for size in (1, 2, 3, 4)]
+        + [(5, 5, 1.0, 2), (6, 6, 1.0, 3)]
+    )
+
+
 def test_edited_items_are_scored_exactly_and_mostly_found(spark):
     items = {n: prose(f"item {n}", 25 + n) for n in range(120)}
     copies = {n: edited(words, n, 1 + n % 2) for n, words in items.items()}
@@ -82,7 +98,9 @@ def test_odd_items_ties_and_clashing_columns(spark):
     result = decontamination.with_contamination(docs, items)
     found = result.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
     assert bag(found.collect()) == bag(
-        [(1, True, 2, 3, 1.0)] * 2 + [(doc_id, False, 0, None, 0.0) for doc_id in (2, 3, None)]
+        [(1, True, 2, 3, 1.0)] * 2
+        + [(2, True, 1, 7, 1.0)]
+        + [(doc_id, False, 0, None, 0.0) for doc_id in (3, None)]
     )
     corpora.assert_keeps_clashing_columns(result)
     kept = decontamination.drop_contaminated(docs, benchmark(spark, [(None, text)]))
