@@ -10,11 +10,11 @@
 Texts are compared by their ``plain_words``, except that in scripts without spaces each character is
 a word. An item that occurs word for word is always found, however short it is.
 
-The corpus is never shuffled: the index comes to it, in several passes if it is too large for one.
+An index of up to ``MAX_INDEX_BYTES`` is broadcast to the corpus. A larger one meets the corpus's
+fingerprints in a shuffle, and the words at each hit are fetched by a second scan.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ MIN_LINE_WORDS = 8
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 13, 17, 21, 27, 33, 41, 51, 63)
 # Every further window of an item is another chance for an edited copy to come within the radius.
 WINDOWS_PER_ITEM = 16
-# A pass over the corpus costs far more than a broadcast, so one may take this much of the index.
+# Shuffling every window costs far more than a broadcast, so one may take this large an index.
 MAX_INDEX_BYTES = 512 << 20
 INDEX_ROW_BYTES = 96
 WORDS_PER_METHOD = 16
@@ -205,21 +205,22 @@ def _candidates(texts: DataFrame, index: DataFrame, max_distance: int) -> DataFr
     words = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
     probes = by_block(sliding_fingerprints(words, sorted(counts)))
     entries = by_block(index).withColumnRenamed("fingerprint", "item_print")
-    index_bytes = sum(counts.values()) * len(masks) * INDEX_ROW_BYTES
-    passes = -(-index_bytes // MAX_INDEX_BYTES)
-    share = F.pmod(F.xxhash64("item", "offset"), passes)
-    hits = reduce(
-        DataFrame.union,
-        (probes.join(F.broadcast(entries.where(share == n)), "block") for n in range(passes)),
-    )
-    start = F.col("position") - F.col("offset")
-    inside = F.greatest(start, F.lit(0))
-    passage = F.slice("words", inside + 1, start + F.col("n_words") - inside)
-    return (
-        hits.where(hamming_distance("fingerprint", "item_print") <= max_distance)
-        .select(*DOCUMENT_KEY, "item", start.alias("start"), passage.alias("words"))
-        .dropDuplicates([*DOCUMENT_KEY, "item", "start"])
-    )
+    is_near = hamming_distance("fingerprint", "item_print") <= max_distance
+    place = [*DOCUMENT_KEY, "item", "start"]
+
+    def placed(hits: DataFrame) -> DataFrame:
+        return hits.where(is_near).withColumn("start", F.col("position") - F.col("offset"))
+
+    if sum(counts.values()) * len(masks) * INDEX_ROW_BYTES <= MAX_INDEX_BYTES:
+        hits = placed(probes.join(F.broadcast(entries), "block"))
+    else:
+        # The hint keeps Spark from broadcasting the index on a low estimate of its own.
+        hits = placed(probes.drop("words").join(entries.hint("merge"), "block"))
+        hits = materialize(hits.select(*place, "n_words").distinct())
+        hits = words.join(broadcast_if_small(hits, 80), DOCUMENT_KEY)
+    inside = F.greatest("start", F.lit(0))
+    passage = F.slice("words", inside + 1, F.col("start") + F.col("n_words") - inside)
+    return hits.select(*place, passage.alias("words")).dropDuplicates(place)
 
 
 def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:

@@ -63,6 +63,23 @@ def test_short_items_and_items_without_spaces_are_found_whole(spark):
     )
 
 
+def test_an_index_above_the_limit_is_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 2000)
+    plans, store = [], decontamination.materialize
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    items = benchmark(spark, [(n, sentence(n, 8)) for n in range(5)])
+    docs = documents(spark, [(1, f"So {sentence(3, 8)}"), (2, sentence("clean", 20))])
+    matches = noted(decontamination.benchmark_matches(docs, items))
+    assert bag(matches.drop("version").collect()) == [(1, 3, 1.0, 1)]
+    assert not any("BroadcastHashJoin [block" in plan for plan in plans)
+    assert any("SortMergeJoin [block" in plan for plan in plans)
+
+
 def test_edited_items_are_scored_exactly_and_mostly_found(spark):
     items = {n: prose(f"item {n}", 25 + n) for n in range(120)}
     copies = {n: edited(words, n, 1 + n % 2) for n, words in items.items()}
