@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logwake.jobs.ledger import near_ids_of
 from logwake.operators.ingest import first_deliveries, prepare_requests
+from logwake.primitives.joins import popular_join, shuffled
 from logwake.primitives.ranking import with_rank
 from logwake.sources.scratch import materialize
 from logwake.sources.store import Store, Table
@@ -35,11 +36,13 @@ def load_archive(lines: DataFrame, folder: str) -> None:
     lines = lines.select("line_id", "value")
     if store.partitions(FACTS):
         lines = lines.join(near_ids_of(store.read(FACTS), lines), "line_id", "left_anti")
-    facts = requests = materialize(prepare_requests(lines))
+    requests = materialize(prepare_requests(lines))
     for name, dimension in DIMENSIONS.items():
         store.append(dimension, _new_members(store.read(dimension), requests, name))
+    facts = _with_members(store, requests, "host", "path", "left")
+    for name in DIMENSIONS:
         key = F.when(F.isnull(name), NULL_KEY).otherwise(F.col(f"{name}_key"))
-        facts = facts.join(store.read(dimension), name, "left").withColumn(f"{name}_key", key)
+        facts = facts.withColumn(f"{name}_key", key)
     store.append(FACTS, facts.withColumn("load_no", F.lit(load_no)), shuffle=False)
     _check(store, load_no, requests.count())
     store.commit()
@@ -53,7 +56,7 @@ def load_feed(feed: DataFrame, folder: str) -> None:
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact with its host and path."""
     store = Store(spark, folder)
-    facts = _resolved(store, store.read(FACTS))
+    facts = _with_members(store, store.read(FACTS), "host_key", "path_key")
     members = (column for dimension in DIMENSIONS.values() for column in dimension.columns)
     return facts.select("line_id", "load_no", *members, "status", "content_size", "time")
 
@@ -65,17 +68,31 @@ def _new_members(known: DataFrame, requests: DataFrame, name: str) -> DataFrame:
     return with_rank(values, [], [F.asc_nulls_last(name)]).withColumn(f"{name}_key", key)
 
 
-def _resolved(store: Store, facts: DataFrame) -> DataFrame:
-    for name, dimension in DIMENSIONS.items():
-        facts = facts.join(store.read(dimension), f"{name}_key")
-    return facts
+def _with_members(
+    store: Store, rows: DataFrame, host: str, path: str, how: str = "inner"
+) -> DataFrame:
+    """Join stored rows to both dimensions by the named columns. Few paths take most requests."""
+    rows = popular_join(rows, store.read(DIMENSIONS["path"]), path, how)
+    return rows.join(shuffled(store.read(DIMENSIONS["host"])), host, how)
 
 
 def _check(store: Store, load_no: int, n_requests: int) -> None:
-    """Each new fact finds exactly one row in each dimension if keys are unique and none is lost."""
+    """Each new fact finds exactly one row in each dimension if keys are unique and none is lost.
+
+    The facts are counted by key where they lie, so only the counts are shuffled.
+    """
+    facts = store.read(FACTS, [str(load_no)])
     for name, dimension in DIMENSIONS.items():
-        if not store.read(dimension).groupBy(f"{name}_key").count().where("count > 1").isEmpty():
+        key = f"{name}_key"
+        members = store.read(dimension).selectExpr(key, "1 AS members", "0 AS facts")
+        counts = members.union(facts.selectExpr(key, "0", "1")).groupBy(key)
+        counts = counts.agg(F.sum("members").alias("members"), F.sum("facts").alias("facts"))
+        is_resolved = F.isnotnull(key) & (F.col("members") == 1)
+        n_shared, n_facts = counts.agg(
+            F.count_if(F.col("members") > 1),
+            F.coalesce(F.sum(F.when(is_resolved, F.col("facts"))), F.lit(0)),
+        ).first()
+        if n_shared:
             raise ValueError(f"Load {load_no} would give two {name}s one key")
-    n_facts = _resolved(store, store.read(FACTS, [str(load_no)])).count()
-    if n_facts != n_requests:
-        raise ValueError(f"Load {load_no} resolves {n_facts} facts for {n_requests} requests")
+        if n_facts != n_requests:
+            raise ValueError(f"Load {load_no} resolves {n_facts} facts for {n_requests} requests")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwake.functions import measures, urls
 from logwake.operators.visits import HOME_PAGE, VISIT, visit_page_views
 from logwake.primitives import communities, graphs
+from logwake.primitives.joins import shuffled
 from logwake.primitives.ranking import ranked_top, top_per_group
 from logwake.primitives.sequences import with_neighbours
 from logwake.session import shuffle_partitions
@@ -142,7 +143,7 @@ def click_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     ways = graphs.shortest_hops(edges, start).toDF("page", "depth", "previous_page")
     pages = steps.select(F.col("target").alias("page")).distinct()
     depth = F.when(F.col("page") == start, 0).otherwise(F.col("depth"))
-    return pages.join(ways, "page", "left").withColumn("depth", depth)
+    return pages.join(shuffled(ways), "page", "left").withColumn("depth", depth)
 
 
 def page_links(requests: DataFrame) -> DataFrame:
@@ -160,7 +161,8 @@ def page_communities(links: DataFrame) -> DataFrame:
         F.min("page").alias("community"), F.count("*").alias("community_size")
     )
     weights = links.groupBy(F.col("source").alias("page")).agg(*measures.totals("weight"))
-    return weights.join(members, "page").join(materialize(groups), "group").drop("group")
+    pages = weights.join(shuffled(members), "page")
+    return pages.join(shuffled(materialize(groups)), "group").drop("group")
 
 
 def community_modularity(links: DataFrame, pages: DataFrame) -> dict[str, float | None]:

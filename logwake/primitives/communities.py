@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.primitives.components import connected_components
+from logwake.primitives.joins import shuffled
 from logwake.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 3
@@ -48,7 +49,7 @@ def _level(links: DataFrame, total: int, depth: int) -> DataFrame:
         return state
     smaller = _between(links, state).groupBy("source_community", "target_community").sum("weight")
     above = _level(materialize(smaller.toDF("source", "target", "weight")), total, depth + 1)
-    above = above.selectExpr("node AS group", "community")
+    above = shuffled(above.selectExpr("node AS group", "community"))
     state = materialize(state.withColumnRenamed("community", "group").join(above, "group"))
     return _swept(links, state, total, seed=-1) if depth == 0 else state
 
@@ -59,7 +60,7 @@ def _swept(links: DataFrame, state: DataFrame, total: int, seed: int) -> DataFra
         neighbours = state.selectExpr("node AS target", "community AS offer")
         offers = (
             links.where(moves & (F.col("source") != F.col("target")))
-            .join(neighbours, "target")
+            .join(shuffled(neighbours), "target")
             .selectExpr("source AS node", "offer", "weight")
             .union(state.selectExpr("node", "community", "0"))
             .groupBy("node", "offer")
@@ -70,7 +71,7 @@ def _swept(links: DataFrame, state: DataFrame, total: int, seed: int) -> DataFra
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("weight") - F.col("degree") * (others / total)
         best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "offer")).offer
-        choices = offers.join(state, "node").join(materialize(sizes), "offer")
+        choices = offers.join(shuffled(state), "node").join(shuffled(materialize(sizes)), "offer")
         state = materialize(choices.groupBy("node", "degree").agg(best.alias("community")))
     return state
 
@@ -78,5 +79,5 @@ def _swept(links: DataFrame, state: DataFrame, total: int, seed: int) -> DataFra
 def _between(links: DataFrame, communities: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         ends = communities.select("node", "community").toDF(end, f"{end}_community")
-        links = links.join(ends, end)
+        links = links.join(shuffled(ends), end)
     return links

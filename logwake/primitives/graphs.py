@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.primitives.joins import shuffled
 from logwake.session import shuffle_partitions, side_session
 from logwake.sources.scratch import cached, checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 8
 LINKS_PER_TASK = 50_000
+MAX_BROADCAST_FRONTIER = 20_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -45,18 +47,20 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` that can be reached from ``start``, with the fewest edges there as ``depth``.
 
     ``previous`` is the smallest node that comes just before it on a way of that length. Each step
-    follows only the edges that leave the nodes found in the step before.
+    follows only the edges that leave the nodes found in the step before. Those nodes are broadcast
+    if they are few, which spares the edges a shuffle; no others pass through the driver.
     """
     edges = materialize(edges.select(F.col("source").alias("node"), "target"))
     frontier = edges.sparkSession.sql(
         "SELECT :start AS node, 0 AS depth, CAST(NULL AS STRING) AS previous", {"start": start}
     )
-    reached = frontier
+    reached, n_found = frontier, 1
     for depth in itertools.count(1):
-        arrivals = edges.join(frontier, "node", "left_semi").groupBy("target")
+        spread = F.broadcast if n_found <= MAX_BROADCAST_FRONTIER else shuffled
+        arrivals = edges.join(spread(frontier), "node", "left_semi").groupBy("target")
         arrivals = arrivals.agg(F.lit(depth), F.min("node")).toDF(*reached.columns)
-        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
-        if frontier.isEmpty():
+        frontier = materialize(arrivals.join(shuffled(reached), "node", "left_anti"))
+        if not (n_found := frontier.count()):
             return reached
         reached = reached.union(frontier)
         if depth % STEPS_PER_CHECKPOINT == 0:

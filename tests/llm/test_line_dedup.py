@@ -8,6 +8,7 @@ import pytest
 from logwake.llm import line_dedup, lookups, queries, simhash
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, odd_rows, plain_words, prose, signed
+from tests.writes import parquet_writes
 
 
 def edit_distance(one, other):
@@ -109,6 +110,23 @@ def test_every_near_copy_goes_up_to_the_threshold(spark, monkeypatch, percent, c
     assert sum(removed for _, _, removed in expected) >= len(rows) // 2
 
 
+def test_lines_around_one_passage_are_searched_in_passes_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", 100)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 16)
+    # Made-up lines. The shortest are like no others, so the links are left to the full search.
+    margins = [(0, 16), (0, 17), (0, 18)] + [(20 + n % 8, n // 8) for n in range(24)]
+    lines = []
+    for n, (before, after) in enumerate(margins):
+        words = prose(f"before {n}", before) + prose("passage", 40) + prose(f"after {n}", after)
+        lines += [words, edited(words, n, len(words) // 5 + n % 2)] if before else [words]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)]
+    with parquet_writes() as plans:
+        result = cleaned(spark, rows)
+    assert result == bag(brute_force(rows))
+    assert sum(removed for _, _, removed in result) == 12
+    assert sum("lag(n_words" in plan for plan in plans.values()) == line_dedup.MAX_PASSES
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]

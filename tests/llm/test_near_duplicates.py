@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwake.llm import lookups, near_duplicates, queries, simhash
+from logwake.sources.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, signed
+from tests.writes import plan_of
 
 
 def fingerprint(text):
@@ -94,3 +96,10 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, configure, broadcast_by
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_grid_of_a_small_stored_table_is_not_broadcast(spark):
+    fingerprints = materialize(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    buckets = near_duplicates.grid_buckets(fingerprints, 2, 16)
+    for how in ("left_semi", "inner"):
+        assert "Broadcast" not in plan_of(simhash.near_mates(buckets, 2, how))

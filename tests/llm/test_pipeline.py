@@ -8,6 +8,7 @@ from logwake.sources.scratch import materialize
 from logwake.sources.tables import table_path
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows, prose, sentence
+from tests.writes import parquet_writes
 
 ITEM = sentence("item", 20)
 STORY = prose("story", 200)
@@ -55,6 +56,18 @@ def test_every_planted_case_is_caught_by_its_own_stage(spark, tmp_path, encode):
     assert ids.tolist() == [*encode(sentence("second", 40)), 1]
 
 
+def test_line_removal_stores_no_table_of_all_pairs_that_quote_one_passage(spark, tmp_path):
+    # Made-up lines that share a passage, but too little of their length to be near copies.
+    rows = [
+        (n, f"{sentence(f'before {n}', 10)} {sentence('quote', 60)} {sentence(f'after {n}', 10)}")
+        for n in range(300)
+    ]
+    with parquet_writes() as tables:
+        kept = corpus_pipeline.deduplicate_lines(spark, documents(spark, rows), str(tmp_path))
+    assert corpora.bag(kept.collect()) == corpora.bag(rows)
+    assert max(spark.read.parquet(folder).count() for folder in tables) < 20 * len(rows)
+
+
 @pytest.mark.parametrize(("rows", "n_packed"), [([], 0), (RATED, 60)])
 def test_the_whole_run(spark, tmp_path, monkeypatch, rows, n_packed):
     write_corpus(spark, tmp_path, rows)

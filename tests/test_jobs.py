@@ -21,12 +21,14 @@ from logwake.jobs import (
 )
 from logwake.jobs.ledger import COUNTED_LINES, near_ids_of
 from logwake.plans.catalog import all_sql
+from logwake.primitives import joins
 from logwake.sources.log_files import write_log_files
 from logwake.sources.store import Store
 from logwake.sources.tables import read_table
 from tests.builders import at, frame, line, lines_of, write_tables
 from tests.compare import assert_matches_sql, assert_rows, exact_rows
 from tests.stops import stopped_at_commit
+from tests.writes import parquet_writes
 
 SQL = all_sql()
 FIRST_DATE, SECOND_DATE = date(2024, 3, 4), date(2024, 3, 5)
@@ -237,6 +239,34 @@ def test_warehouse_keys_are_gapless_and_last_across_loads(spark, awkward_dir, tm
             assert None not in dict(members)
 
 
+def test_popular_paths_are_looked_up_in_a_dimension_too_large_to_broadcast(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "POPULAR_KEYS", 1)
+    requests = [(f"host{n % 7}", "/" if n % 4 else f"/rare{n}") for n in range(400)]
+    lines = lines_of(spark, [line(host, path=path) for host, path in requests])
+    with parquet_writes() as plans:
+        warehouse.load_archive(lines, str(tmp_path))
+    (plan,) = (plan for folder, plan in plans.items() if "/facts/" in folder)
+    assert "BroadcastHashJoin [path" in plan and "SortMergeJoin" not in plan
+    stored = warehouse.read_requests(spark, str(tmp_path)).select("host", "path")
+    assert sorted(stored.collect()) == sorted(requests)
+
+
+@pytest.mark.parametrize("copies, message", [(0, "resolves 0 facts"), (2, "two hosts one key")])
+def test_a_load_with_a_lost_or_doubled_key_is_refused(
+    spark, tmp_path, monkeypatch, copies, message
+):
+    members = warehouse._new_members
+    monkeypatch.setattr(
+        warehouse, "_new_members", lambda *args: members(*args).crossJoin(spark.range(copies))
+    )
+    with pytest.raises(ValueError, match=message):
+        warehouse.load_archive(lines_of(spark, [line("a")]), str(tmp_path))
+    assert Store(spark, str(tmp_path)).version == 0
+
+
 def test_expiry_can_be_stopped_and_repeated_and_lists_every_old_copy(spark, tmp_path):
     folder, cutoff = str(tmp_path), at(days=1, hours=1)
     values = [
