@@ -22,7 +22,7 @@ from logwake.llm.packing import assemble_sequences, pack_documents
 from logwake.llm.tables import read_benchmark, read_documents, read_labels
 from logwake.primitives.filters import computed_once
 from logwake.session import build_session
-from logwake.sources.scratch import materialize
+from logwake.sources.scratch import materialize, short_lived_shuffles
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +76,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last_stage) = STAGES
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = stage(spark, docs, sf_dir)
+        # A stage may shuffle all texts, and those files must not weigh on the stages after it.
+        with short_lived_shuffles(spark):
+            docs = materialize(kept)
     return last_stage(spark, docs, sf_dir)
 
 

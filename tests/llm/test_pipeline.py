@@ -1,5 +1,8 @@
 """Each stage acts on what the one before kept, and its decisions last to the end."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -75,3 +78,20 @@ def test_the_whole_run(spark, tmp_path, monkeypatch, rows, n_packed):
     corpus_pipeline.main()
     pieces = spark.read.parquet(f"{tmp_path}/output").selectExpr("inline(boundaries)")
     assert pieces.where("start = 0").count() == n_packed
+
+
+def test_a_finished_stage_leaves_no_shuffle_files(spark, tmp_path, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    write_corpus(spark, tmp_path, RATED)
+    stage = ("shuffle", lambda spark, docs, folder: docs.repartition("doc_id"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage, stage])
+    before = shuffle_files()
+    corpus_pipeline.run(spark, str(tmp_path))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
