@@ -127,6 +127,18 @@ def test_lines_around_one_passage_are_searched_in_passes_and_tiles(spark, monkey
     assert sum("lag(n_words" in plan for plan in plans.values()) == line_dedup.MAX_PASSES
 
 
+def test_a_crowd_unlike_its_shortest_lines_is_not_stored_in_pairs(spark):
+    # Made-up lines. The two shortest start with a passage, and the near copies end with it.
+    passage = prose("passage", 50)
+    lines = [passage + prose(f"after {n}", 8 + n) for n in range(2)]
+    lines += [prose(f"before {n}", 10) + passage for n in range(300)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)]
+    with parquet_writes() as tables:
+        result = cleaned(spark, rows)
+    assert sorted(doc_id for doc_id, text, _ in result if text) == [0, 2]
+    assert max(spark.read.parquet(folder).count() for folder in tables) < 20 * len(rows)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
