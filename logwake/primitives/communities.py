@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.primitives.components import connected_components
-from logwake.primitives.joins import shuffled
+from logwake.primitives.joins import shuffled, skew_join
 from logwake.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 3
@@ -57,21 +57,22 @@ def _level(links: DataFrame, total: int, depth: int) -> DataFrame:
 def _swept(links: DataFrame, state: DataFrame, total: int, seed: int) -> DataFrame:
     for sweep in range(SWEEPS_PER_LEVEL):
         moves = F.pmod(F.xxhash64("source", F.lit(seed), F.lit(sweep)), 100) < MOVING_PERCENT
-        neighbours = state.selectExpr("node AS target", "community AS offer")
+        # Sizes are looked up once per node. Looking them up per offer would shuffle all offers.
+        sizes = materialize(state.groupBy("community").agg(F.sum("degree").alias("size")))
+        homes = state.join(shuffled(sizes), "community").select("node", "community", "size")
         offers = (
             links.where(moves & (F.col("source") != F.col("target")))
-            .join(shuffled(neighbours), "target")
-            .selectExpr("source AS node", "offer", "weight")
-            .union(state.selectExpr("node", "community", "0"))
-            .groupBy("node", "offer")
+            .join(shuffled(homes.toDF("target", "offer", "size")), "target")
+            .selectExpr("source AS node", "offer", "size", "weight")
+            .union(homes.selectExpr("*", "0"))
+            .groupBy("node", "offer", "size")
             .agg(F.sum("weight").alias("weight"))
         )
-        sizes = state.groupBy("community").sum("degree").toDF("offer", "size")
         stays = F.col("offer") == F.col("community")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("weight") - F.col("degree") * (others / total)
         best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "offer")).offer
-        choices = offers.join(shuffled(state), "node").join(shuffled(materialize(sizes)), "offer")
+        choices = skew_join(offers, shuffled(state), "node")
         state = materialize(choices.groupBy("node", "degree").agg(best.alias("community")))
     return state
 

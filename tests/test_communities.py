@@ -18,3 +18,4 @@ def test_no_table_of_pages_passes_through_the_driver(spark):
         ("/y", "/y/1"),
     }
     assert not any("Broadcast" in plan for plan in plans.values())
+    assert not any("hashpartitioning(offer" in plan for plan in plans.values())
