@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwake.jobs.ledger import near_ids_of
 from logwake.operators.ingest import first_deliveries, prepare_requests
-from logwake.primitives.joins import popular_join, shuffled
+from logwake.primitives.joins import popular_rows, shuffled
 from logwake.primitives.ranking import with_rank
 from logwake.sources.scratch import materialize
 from logwake.sources.store import Store, Table
@@ -39,10 +39,7 @@ def load_archive(lines: DataFrame, folder: str) -> None:
     requests = materialize(prepare_requests(lines))
     for name, dimension in DIMENSIONS.items():
         store.append(dimension, _new_members(store.read(dimension), requests, name))
-    facts = _with_members(store, requests, "host", "path", "left")
-    for name in DIMENSIONS:
-        key = F.when(F.isnull(name), NULL_KEY).otherwise(F.col(f"{name}_key"))
-        facts = facts.withColumn(f"{name}_key", key)
+    facts = _with_keys(store, requests)
     store.append(FACTS, facts.withColumn("load_no", F.lit(load_no)), shuffle=False)
     _check(store, load_no, requests.count())
     store.commit()
@@ -56,7 +53,7 @@ def load_feed(feed: DataFrame, folder: str) -> None:
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact with its host and path."""
     store = Store(spark, folder)
-    facts = _with_members(store, store.read(FACTS), "host_key", "path_key")
+    facts = _with_values(store, store.read(FACTS))
     members = (column for dimension in DIMENSIONS.values() for column in dimension.columns)
     return facts.select("line_id", "load_no", *members, "status", "content_size", "time")
 
@@ -68,12 +65,28 @@ def _new_members(known: DataFrame, requests: DataFrame, name: str) -> DataFrame:
     return with_rank(values, [], [F.asc_nulls_last(name)]).withColumn(f"{name}_key", key)
 
 
-def _with_members(
-    store: Store, rows: DataFrame, host: str, path: str, how: str = "inner"
-) -> DataFrame:
-    """Join stored rows to both dimensions by the named columns. Few paths take most requests."""
-    rows = popular_join(rows, store.read(DIMENSIONS["path"]), path, how)
-    return rows.join(shuffled(store.read(DIMENSIONS["host"])), host, how)
+def _with_keys(store: Store, requests: DataFrame) -> DataFrame:
+    """Put keys in place of hosts and paths. Popular paths get theirs before any shuffle."""
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        key = F.when(F.isnull(name), NULL_KEY).otherwise(F.col(f"{name}_key"))
+        return rows.withColumn(f"{name}_key", key).drop(name)
+
+    hosts, paths = map(store.read, DIMENSIONS.values())
+    popular = popular_rows(paths, requests, "path")
+    rare = requests.join(popular, "path", "left_anti").join(shuffled(paths), "path", "left")
+    facts = keyed(requests.join(popular, "path").unionByName(rare), "path")
+    return keyed(facts.join(shuffled(hosts), "host", "left"), "host")
+
+
+def _with_values(store: Store, facts: DataFrame) -> DataFrame:
+    """Add each fact's host and path. Popular paths are added after the last shuffle."""
+    hosts, paths = map(store.read, DIMENSIONS.values())
+    popular = popular_rows(paths, facts, "path_key").toDF("path_key", "popular_path")
+    rare = facts.join(popular, "path_key", "left_anti").join(shuffled(paths), "path_key")
+    facts = facts.join(popular, "path_key", "left_semi").unionByName(rare, allowMissingColumns=True)
+    facts = facts.join(shuffled(hosts), "host_key").join(popular, "path_key", "left")
+    return facts.withColumn("path", F.coalesce("path", "popular_path"))
 
 
 def _check(store: Store, load_no: int, n_requests: int) -> None:

@@ -29,14 +29,12 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash")
 
 
-def popular_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of stored ``rows`` to a stored table of one row per ``key``.
+def popular_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table of one row per ``key`` that a sample of stored ``rows`` asks for most.
 
-    The table's rows for the most frequent keys of a sample are broadcast, however large the table
-    is, so only the rows with other keys are shuffled. The sample changes the cost, not the result.
+    It is marked for broadcast, which is safe however large the table is, so only the rows with
+    other keys need a shuffle. The sample changes the cost of such a join, not its result.
     """
     counts = rows.select(key).sample(POPULARITY_SAMPLE, seed=0).groupBy(key).count()
     keys = counts.orderBy(F.desc("count")).limit(POPULAR_KEYS)
-    popular = F.broadcast(materialize(table.join(F.broadcast(keys), key, "left_semi")))
-    others = rows.join(popular, key, "left_anti").join(shuffled(table), key, how)
-    return rows.join(popular, key).unionByName(others)
+    return F.broadcast(materialize(table.join(F.broadcast(keys), key, "left_semi")))

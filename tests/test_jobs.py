@@ -28,7 +28,7 @@ from logwake.sources.tables import read_table
 from tests.builders import at, frame, line, lines_of, write_tables
 from tests.compare import assert_matches_sql, assert_rows, exact_rows
 from tests.stops import stopped_at_commit
-from tests.writes import parquet_writes
+from tests.writes import parquet_writes, plan_of
 
 SQL = all_sql()
 FIRST_DATE, SECOND_DATE = date(2024, 3, 4), date(2024, 3, 5)
@@ -251,7 +251,11 @@ def test_popular_paths_are_looked_up_in_a_dimension_too_large_to_broadcast(
     (plan,) = (plan for folder, plan in plans.items() if "/facts/" in folder)
     assert "BroadcastHashJoin [path" in plan and "SortMergeJoin" not in plan
     stored = warehouse.read_requests(spark, str(tmp_path)).select("host", "path")
+    reading = plan_of(stored)
     assert sorted(stored.collect()) == sorted(requests)
+    # The text of a popular path is not carried through the shuffle by host.
+    assert "path#" not in plan[: plan.index("ShuffledHashJoin [host")]
+    assert reading.index("BroadcastHashJoin [path_key") < reading.index("ShuffledHashJoin [host")
 
 
 @pytest.mark.parametrize("copies, message", [(0, "resolves 0 facts"), (2, "two hosts one key")])
