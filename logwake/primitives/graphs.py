@@ -51,9 +51,11 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     if they are few, which spares the edges a shuffle; no others pass through the driver.
     """
     edges = materialize(edges.select(F.col("source").alias("node"), "target"))
-    frontier = edges.sparkSession.sql(
+    origin = edges.sparkSession.sql(
         "SELECT :start AS node, 0 AS depth, CAST(NULL AS STRING) AS previous", {"start": start}
     )
+    # A constant would be folded into the join condition, which leaves only a nested loop join.
+    frontier = checkpoint(origin)
     reached, n_found = frontier, 1
     for depth in itertools.count(1):
         spread = F.broadcast if n_found <= MAX_BROADCAST_FRONTIER else shuffled
