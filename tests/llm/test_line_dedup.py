@@ -139,6 +139,43 @@ def test_a_crowd_unlike_its_shortest_lines_is_not_stored_in_pairs(spark):
     assert max(spark.read.parquet(folder).count() for folder in tables) < 20 * len(rows)
 
 
+@pytest.fixture
+def joins(monkeypatch):
+    """The joins in which lines are compared during the test."""
+    made, mates = [], line_dedup._mates
+
+    def noted(*args):
+        made.append(mates(*args))
+        return made[-1]
+
+    monkeypatch.setattr(line_dedup, "_mates", noted)
+    return made
+
+
+def test_a_line_like_a_whole_crowd_is_not_paired_with_all_of_it(spark, joins):
+    # Made-up lines. The shortest links the crowd, and the late ones are like the crowd alone.
+    passage = prose("passage", 40)
+    longer = passage + prose("sequel", 8)
+    lines = [passage, edited(passage, 1)]
+    lines += [longer + prose(f"crowd {n}", 1) for n in range(200)]
+    lines += [longer + prose(f"late {n}", 10) for n in range(50)]
+    result = cleaned(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)])
+    assert [doc_id for doc_id, text, _ in result if text] == [0]
+    assert 50 <= max(join.count() for join in joins) < len(lines)
+
+
+def test_groups_beyond_a_blocks_largest_are_linked_too(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWDS_PER_BLOCK", 2)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 2)
+    # Made-up lines around one passage. Each is like its neighbours, but for one gap in the chain.
+    passage, ribbon = prose("passage", 30), prose("ribbon", 200)
+    starts = [4 * step for step in range(40) if step != 25]
+    rows = [(start, " ".join(passage + ribbon[start : start + 20])) for start in starts]
+    result = cleaned(spark, rows)
+    assert result == bag(brute_force(rows))
+    assert sorted(doc_id for doc_id, text, _ in result if text) == [0, 104]
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
