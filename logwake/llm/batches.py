@@ -56,7 +56,11 @@ def text_slices(texts: pa.Array, share: float = 1) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
-    # A worker outlives its task, and would otherwise keep its peak memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

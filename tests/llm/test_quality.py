@@ -1,5 +1,7 @@
 """The ordinal fit recovers known parameters, and the classifier is right on unseen documents."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,21 @@ def test_odd_rows_and_ratings(spark):
     corpora.assert_keeps_clashing_columns(kept)
 
 
+def test_fitting_costs_the_caller_little_more_memory_than_the_model(spark):
+    docs = documents(spark, [(n, sentence(n, 30) + " spam spam" * (n % 2)) for n in range(60)])
+    rated = ratings(spark, [(n, 2 * (1 - n % 2)) for n in range(60)])
+    # The first fit loads modules, which are not to be counted.
+    expected = quality.fit_quality_model(docs, rated)
+    tracemalloc.start()
+    try:
+        model = quality.fit_quality_model(docs, rated)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and np.array_equal(model.weights, expected.weights)
+    assert peak < 2 * model.weights.nbytes
+
+
 def test_one_example_or_none(spark):
     docs, rated = documents(spark, [(1, "a"), (2, "b")]), ratings(spark, [(1, 2), (2, 2), (3, 0)])
     single = quality.fit_quality_model(docs, rated, max_examples=1)
