@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.llm import quality
+from logwake.llm.batches import small_batches
 from logwake.llm.decontamination import drop_contaminated, with_item_lines
 from logwake.llm.line_dedup import remove_repeated_lines
 from logwake.llm.lookups import boxed, unboxed
@@ -28,7 +29,9 @@ from logwake.sources.scratch import materialize, short_lived_shuffles
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk or toxic than clean. Without ratings, none."""
     model = quality.fit_quality_model(docs, quality.graded(read_labels(spark, sf_dir)))
-    return quality.drop_low_quality(docs, model)
+    # The size of a batch is set when the scoring runs, so it has to run here.
+    with small_batches(spark):
+        return materialize(quality.drop_low_quality(docs, model))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +72,7 @@ STAGES = [
     ("benchmark_decontamination", decontaminate),
     ("packing", pack),
 ]
+_STORE_THEIR_RESULT = {filter_by_quality}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         kept = stage(spark, docs, sf_dir)
         # A stage may shuffle all texts, and those files must not weigh on the stages after it.
         with short_lived_shuffles(spark):
-            docs = materialize(kept)
+            docs = kept if stage in _STORE_THEIR_RESULT else materialize(kept)
     return last_stage(spark, docs, sf_dir)
 
 

@@ -4,9 +4,11 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from logwake.llm import batches, near_duplicates, quality
 from logwake.sources.scratch import materialize
 from logwake.sources.tables import table_path
 from tests.llm import corpora
@@ -71,6 +73,27 @@ def test_line_removal_stores_no_table_of_all_pairs_that_quote_one_passage(spark,
     assert max(spark.read.parquet(folder).count() for folder in tables) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "simhash_near_dedup"])
+def test_a_stage_hands_python_little_text_at_a_time(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 5000)
+    slices, lower = batches.text_slices, near_duplicates._ascii_lower
+
+    def small(texts):
+        if texts.nbytes > 10_000:
+            raise MemoryError(f"{texts.nbytes} bytes in one batch")
+        return texts
+
+    def lower_small(texts: pa.Array) -> pa.Array:
+        return lower(small(texts))
+
+    monkeypatch.setattr(quality, "text_slices", lambda texts, share: slices(small(texts), share))
+    monkeypatch.setattr(near_duplicates, "_ascii_lower", lower_small)
+    docs = materialize(write_corpus(spark, tmp_path, RATED).coalesce(1))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    # The twenty texts full of spam are junk, and near copies of one another.
+    assert len(kept.collect()) == (60 if name == "quality_classifier" else 61)
+
+
 @pytest.mark.parametrize(("rows", "n_packed"), [([], 0), (RATED, 60)])
 def test_the_whole_run(spark, tmp_path, monkeypatch, rows, n_packed):
     write_corpus(spark, tmp_path, rows)

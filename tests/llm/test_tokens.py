@@ -1,9 +1,13 @@
 """Counts, packed pieces and stored ids all agree with the tokenizers library on whole texts."""
 
 import os
+import subprocess
+import sys
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate, chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,21 @@ from tests.llm.corpora import bag, documents, odd_rows, sentence
 # Pieces around which the pre-tokenizer's rules change.
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé×ЖÿĠ9.,'|<-漢", "'s", "'ll", "<|endoftext|>"]
 
+# Encodes made-up words in five jobs, and prints the process's kilobytes after each.
+REPEATED_JOBS = """
+import random, re, sys
+from pathlib import Path
+import pyarrow as pa
+from logwake.llm import batches, bpe
+
+draw = random.Random(1)
+words = pa.array([" " + "".join(draw.choices("qxzjkvw", k=8)) for _ in range(160_000)])
+for _ in range(5):
+    bpe.ChunkedTokenizer(Path(sys.argv[1]).read_text("utf-8")).encode_chunks(words)
+    batches.release_memory()
+    print(re.search("RssAnon:(.*)kB", Path("/proc/self/status").read_text())[1])
+"""
+
 
 def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
@@ -50,6 +69,37 @@ def test_no_cut_changes_an_id(chunked, encode, texts):
     ] == list(map(encode, texts))
 
 
+def test_a_worker_does_not_grow_with_each_tokenizer_that_it_loads():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER)
+    command = [sys.executable, "-c", REPEATED_JOBS, os.path.abspath(path)]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[2])
+    first, *_, last = map(int, printed.split())
+    assert last - first < 40_000
+
+
+def test_remembered_chunks_take_little_more_than_their_text():
+    chunks = pa.array([f" word{n}" for n in range(100_000)])
+    asked = []
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        memo = bpe.ChunkMemo(lambda new: asked.append(len(new)) or new.is_valid())
+        memo(chunks)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    memo(chunks)
+    assert sum(asked) == len(chunks)
+    assert held < 3 * chunks.nbytes
+
+
+def test_chunks_with_one_hash_keep_their_own_answers(monkeypatch):
+    monkeypatch.setattr(bpe, "distinct_hashes", lambda chunks: np.zeros(len(chunks), np.uint64))
+    memo = bpe.ChunkMemo(lambda chunks: chunks)
+    for chunks in (["a", "b", "a"], [], ["c", "b", "a"], ["b", "d", "c"]):
+        assert memo(pa.array(chunks, pa.string())).to_pylist() == chunks
+
+
 def test_small_batches_hold_within_their_block_only(spark):
     def sizes(received):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in received)
