@@ -176,6 +176,24 @@ def test_groups_beyond_a_blocks_largest_are_linked_too(spark, monkeypatch):
     assert sorted(doc_id for doc_id, text, _ in result if text) == [0, 104]
 
 
+def test_only_linked_lines_are_grouped_to_find_the_first(spark, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    group_by = frame.groupBy
+
+    def noted(rows, *keys):
+        if {"group", "place"} <= set(rows.columns):
+            sizes.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", noted)
+    # Made-up lines that are all unlike, and twice the same near copy of the first.
+    lines = [prose(f"own {n}", 10) for n in range(200)]
+    lines += [edited(lines[0], 1)] * 2
+    result = cleaned(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(lines)])
+    assert sorted(doc_id for doc_id, _, removed in result if removed) == [200, 201]
+    assert sizes == [2]
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
