@@ -4,8 +4,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from logwake.llm import line_dedup, lookups, queries, simhash
+from logwake.llm import columns, line_dedup, lookups, queries, simhash
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, odd_rows, plain_words, prose, signed
 from tests.writes import parquet_writes
@@ -194,6 +195,15 @@ def test_only_linked_lines_are_grouped_to_find_the_first(spark, monkeypatch):
     assert sizes == [2]
 
 
+def test_plain_text_has_the_plain_words_in_every_script(spark):
+    # Made-up texts that put every character inside a word, between spaces and at both ends.
+    points = [*range(0xD800), *range(0xE000, 0x20100), *range(0xE0000, 0xE0200)]
+    texts = ["{0}a{0}b {0}  é{0}{0}".format(chr(point)) for point in points] + corpora.ODD_TEXTS
+    docs = documents(spark, list(enumerate(texts)))
+    joined = F.array_join(columns.plain_words(docs.text), " ")
+    assert docs.where(~columns.plain_text(docs.text).eqNullSafe(joined)).take(3) == []
+
+
 def test_very_long_lines_are_compared_whole(spark):
     vast, long = prose("vast", 100_000), prose("long", 3000)
     lines = [vast, edited(vast, 1, 5), long, long[200:] + long[:200], long[1000:] + long[:1000]]
